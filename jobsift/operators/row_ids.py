@@ -66,3 +66,41 @@ def with_row_id(
     rest = [c for c in df.columns if c != name]
     cols = [name, *rest] if first else [*rest, name]
     return numbered.select(*cols)
+
+
+def with_running_total(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    name: str = "running_total",
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows up to and including
+    this one in the global ``order``.
+
+    Same plan as :func:`with_row_id`: range partitions sorted on the order and
+    checkpointed, running sums inside each partition (one partition per task,
+    bounded by the range partitioning), and per-partition totals turned into
+    broadcast offsets.  ``order`` should be unique per row for a repeatable
+    result.
+    """
+    checkpoint_dir(df.sparkSession)
+    tie, pos = "__run_tie", "__run_pos"
+    keys = list(order) + [F.col(tie).asc()]
+    tagged = (
+        df.withColumn(tie, F.monotonically_increasing_id())
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(pos, F.monotonically_increasing_id())
+        .drop(tie)
+        .withColumn("__part", F.shiftright(F.col(pos), _ROW_BITS))
+        .checkpoint(eager=True)
+    )
+    in_part = Window.partitionBy("__part").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("__local", F.sum(weight).over(in_part))
+    totals = tagged.groupBy("__part").agg(F.sum(weight).alias("__total"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__part", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    if tagged.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
+        offsets = F.broadcast(offsets)
+    out = local.join(offsets, "__part").withColumn(name, F.col("__offset") + F.col("__local"))
+    return out.select(*df.columns, name)

@@ -152,42 +152,42 @@ def _save_and_read(report: DataFrame, table: str, database: str) -> DataFrame:
     return load_table(report.sparkSession, table, database)
 
 
-def web_postings_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def run_web_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly 'web' from the main input into table web."""
     return _save_and_read(category(read_postings(spark, data_dir, "all"), WEB), "web", database)
 
 
-def java_postings_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def run_java_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly 'Java' from the main input into table java."""
     return _save_and_read(category(read_postings(spark, data_dir, "all"), JAVA), "java", database)
 
 
-def bigdata_postings_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def run_bigdata_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly '大数据' from the second input into table bigdata."""
     return _save_and_read(category(read_postings(spark, data_dir, "demo"), BIGDATA), "bigdata", database)
 
 
-def avg_salary_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def run_avg_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Mean salary per job category, saved as avg_salary."""
     return _save_and_read(avg_salary(read_postings(spark, data_dir, "all")), "avg_salary", database)
 
 
-def max_min_salary_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def run_max_min_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Highest and lowest salary per location and job, saved as max_min_salary."""
     return _save_and_read(max_min_salary(read_postings(spark, data_dir, "all")), "max_min_salary", database)
 
 
-def job_count_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def run_job_count(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Postings per location and job, saved as job_count."""
     return _save_and_read(job_count(read_postings(spark, data_dir, "all")), "job_count", database)
 
 
-def job_order_salary_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def run_job_order_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every posting numbered from the highest salary, saved as job_order_salary."""
     return _save_and_read(job_order_salary(read_postings(spark, data_dir, "all")), "job_order_salary", database)
 
 
-def category_postings_job(
+def run_category_postings(
     spark: SparkSession,
     data_dir: str,
     source: str = "all",
@@ -203,12 +203,12 @@ def category_postings_job(
     return _save_and_read(report, table, database) if table else report
 
 
-def top_salary_preview_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def run_top_salary_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` highest-paid postings, numbered as in job_order_salary."""
     return top_salary_preview(read_postings(spark, data_dir, "all"), n)
 
 
-def refresh_all_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven reports from the Parquet inputs, saved in the default database."""
     return refresh_all_reports(spark, data_dir)
 

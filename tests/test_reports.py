@@ -10,13 +10,13 @@ from jobsift.sources.tables import read_postings
 from tests.conftest import assert_same_rows
 
 CASES = [
-    ("web", reports.web_postings_job, reports_sql.WEB_POSTINGS_SQL),
-    ("java", reports.java_postings_job, reports_sql.JAVA_POSTINGS_SQL),
-    ("bigdata", reports.bigdata_postings_job, reports_sql.BIGDATA_POSTINGS_SQL),
-    ("avg_salary", reports.avg_salary_job, reports_sql.AVG_SALARY_SQL),
-    ("max_min_salary", reports.max_min_salary_job, reports_sql.MAX_MIN_SALARY_SQL),
-    ("job_count", reports.job_count_job, reports_sql.JOB_COUNT_SQL),
-    ("job_order_salary", reports.job_order_salary_job, reports_sql.JOB_ORDER_SALARY_SQL),
+    ("web", reports.run_web_postings, reports_sql.WEB_POSTINGS_SQL),
+    ("java", reports.run_java_postings, reports_sql.JAVA_POSTINGS_SQL),
+    ("bigdata", reports.run_bigdata_postings, reports_sql.BIGDATA_POSTINGS_SQL),
+    ("avg_salary", reports.run_avg_salary, reports_sql.AVG_SALARY_SQL),
+    ("max_min_salary", reports.run_max_min_salary, reports_sql.MAX_MIN_SALARY_SQL),
+    ("job_count", reports.run_job_count, reports_sql.JOB_COUNT_SQL),
+    ("job_order_salary", reports.run_job_order_salary, reports_sql.JOB_ORDER_SALARY_SQL),
 ]
 
 
@@ -28,7 +28,7 @@ def test_report_matches_reference_sql(spark, sf01, table, job, sql):
 
 
 def test_top_salary_preview(spark, sf01):
-    assert_same_rows(reports.top_salary_preview_job(spark, sf01), sf01, reports_sql.TOP_SALARY_PREVIEW_SQL)
+    assert_same_rows(reports.run_top_salary_preview(spark, sf01), sf01, reports_sql.TOP_SALARY_PREVIEW_SQL)
 
 
 def test_job_order_salary_ids_dense_without_coalescing(spark, sf01):
