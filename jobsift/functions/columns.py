@@ -30,7 +30,7 @@ def null_safe_row_key(columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def _normalise_text(value: str | None) -> str | None:
+def normalise_text(value: str | None) -> str | None:
     if value is None:
         return None
     return unicodedata.normalize("NFKC", value).strip().lower()
@@ -38,7 +38,7 @@ def _normalise_text(value: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def _text_key_udf(values: pd.Series) -> pd.Series:
-    return values.map(_normalise_text, na_action="ignore")
+    return values.map(normalise_text, na_action="ignore")
 
 
 def text_key(column: Column | str) -> Column:
