@@ -68,26 +68,27 @@ def with_row_id(
     return numbered.select(*cols)
 
 
-def with_running_total(
+def with_running_totals(
     df: DataFrame,
     order: Sequence[Column],
-    weight: str,
-    name: str = "running_total",
+    weights: dict[str, Column | str],
 ) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over all rows up to and including
-    this one in the global ``order``.
+    """Add one column per entry of ``weights``: the sum of that weight over all
+    rows up to and including this one in the global ``order``.
 
     Same plan as :func:`with_row_id`: range partitions sorted on the order and
-    checkpointed, running sums inside each partition (one partition per task,
-    bounded by the range partitioning), and per-partition totals turned into
-    broadcast offsets.  ``order`` should be unique per row for a repeatable
-    result.
+    checkpointed, running sums inside each partition (one range partition per
+    task), and per-partition totals turned into broadcast offsets.  ``order``
+    should be unique per row for a repeatable result; a weight of ``F.lit(1)``
+    gives the row number.
     """
     checkpoint_dir(df.sparkSession)
     tie, pos = "__run_tie", "__run_pos"
     keys = list(order) + [F.col(tie).asc()]
+    w_cols = {name: f"__w_{i}" for i, name in enumerate(weights)}
     tagged = (
-        df.withColumn(tie, F.monotonically_increasing_id())
+        df.withColumns({w_cols[n]: (F.col(w) if isinstance(w, str) else w) for n, w in weights.items()})
+        .withColumn(tie, F.monotonically_increasing_id())
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn(pos, F.monotonically_increasing_id())
@@ -96,11 +97,21 @@ def with_running_total(
         .checkpoint(eager=True)
     )
     in_part = Window.partitionBy("__part").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumn("__local", F.sum(weight).over(in_part))
-    totals = tagged.groupBy("__part").agg(F.sum(weight).alias("__total"))
+    local = tagged.withColumns({f"__local{c}": F.sum(c).over(in_part) for c in w_cols.values()})
+    totals = tagged.groupBy("__part").agg(*[F.sum(c).alias(f"__total{c}") for c in w_cols.values()])
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__part", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    offsets = totals.select(
+        "__part",
+        *[F.coalesce(F.sum(f"__total{c}").over(before), F.lit(0)).alias(f"__offset{c}") for c in w_cols.values()],
+    )
     if tagged.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
         offsets = F.broadcast(offsets)
-    out = local.join(offsets, "__part").withColumn(name, F.col("__offset") + F.col("__local"))
-    return out.select(*df.columns, name)
+    out = local.join(offsets, "__part")
+    return out.select(
+        *df.columns, *[(F.col(f"__offset{c}") + F.col(f"__local{c}")).alias(n) for n, c in w_cols.items()]
+    )
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running_total") -> DataFrame:
+    """Running sum of the ``weight`` column over the global ``order``."""
+    return with_running_totals(df, order, {name: weight})
