@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the change-stream jobs.  Timestamps are turned
 into UTC wall-clock values so they compare with Spark's."""
 
-from jobsift.plans.reports_sql import JOB_COUNT_SQL
+from jobsift.plans.reports_sql import JOB_COUNT_SQL, rounded_mean_sql
 from jobsift.schema import PAYLOAD_COLUMNS, POSTING_COLUMNS
 
 _PAYLOAD = ", ".join(PAYLOAD_COLUMNS)
@@ -61,3 +61,34 @@ GROUP BY 1, 2
 """
 
 JOB_COUNT_CURRENT_SQL = JOB_COUNT_SQL.replace("FROM job_postings", f"FROM ({MERGE_EVENTS_INTO_POSTINGS_SQL})")
+
+# The streaming jobs end in the same state as these batch queries.
+STREAM_CURRENT_POSTINGS_SQL = CURRENT_POSTINGS_FROM_EVENTS_SQL
+
+STREAM_JOB_COUNT_SQL = f"""
+SELECT company_local, job_name, COUNT(*) AS job_count FROM ({CURRENT_POSTINGS_FROM_EVENTS_SQL})
+GROUP BY company_local, job_name
+"""
+
+STREAM_SALARY_STATS_SQL = f"""
+SELECT job_name, COUNT(*) AS postings, {rounded_mean_sql("job_salary")} AS avg_salary,
+       MAX(job_salary) AS max_salary, MIN(job_salary) AS min_salary
+FROM ({CURRENT_POSTINGS_FROM_EVENTS_SQL}) GROUP BY job_name
+"""
+
+STREAM_CATEGORY_EXTRACT_SQL = f"""
+SELECT event_id, posting_id, job_name, event_time, job_salary, company_local FROM ({DISTINCT_EVENTS})
+WHERE op = 'upsert' AND job_name IN ('web', 'Java')
+"""
+
+STREAM_LATE_EVENT_LOG_SQL = f"""
+SELECT event_id, posting_id, op, event_time, arrival_time,
+       (epoch_us(arrival_time) - epoch_us(event_time)) / 1000000.0 AS delay_seconds
+FROM ({DISTINCT_EVENTS}) WHERE epoch_us(arrival_time) - epoch_us(event_time) > 3600000000
+"""
+
+STREAM_DAILY_JOB_COUNTS_SQL = f"""
+SELECT date_trunc('day', event_time) AS window_start, date_trunc('day', event_time) + INTERVAL 1 DAY AS window_end,
+       job_name, COUNT(*) AS upserts
+FROM ({DISTINCT_EVENTS}) WHERE op = 'upsert' GROUP BY 1, 2, 3
+"""

@@ -138,3 +138,21 @@ def test_landed_files_load_once_across_restart(spark, data_root, tmp_path):
         spark.read.parquet(quarantine_target).drop("batch_id"),
         run_quarantine_posting_lines(spark, f"{data_root}/odd"),
     )
+
+
+@pytest.mark.parametrize(
+    "job,sql_name",
+    [
+        (streams.run_stream_current_postings, "STREAM_CURRENT_POSTINGS_SQL"),
+        (streams.run_stream_job_count, "STREAM_JOB_COUNT_SQL"),
+        (streams.run_stream_salary_stats, "STREAM_SALARY_STATS_SQL"),
+        (streams.run_stream_category_extract, "STREAM_CATEGORY_EXTRACT_SQL"),
+        (streams.run_stream_late_event_log, "STREAM_LATE_EVENT_LOG_SQL"),
+        (streams.run_stream_daily_job_counts, "STREAM_DAILY_JOB_COUNTS_SQL"),
+    ],
+)
+def test_streams_match_reference_sql(spark, sf01, job, sql_name):
+    from jobsift.plans import events_sql
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(job(spark, sf01), sf01, getattr(events_sql, sql_name))
