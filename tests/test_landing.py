@@ -156,3 +156,16 @@ def test_csv_file_reader_edge_file(spark, tmp_path):
     assert avg["Java"] == 16.13 and avg["java"] is None and avg["web"] == 16.83
     ids = [r.id for r in reports.job_order_salary(df).orderBy("id").collect()]
     assert ids == list(range(1, 14))
+
+
+def test_load_summary_brute_force(spark, data_root, odd_lines):
+    _, quarantined = reference_parse(odd_lines)
+    bad = pd.Series([q[0] for q in quarantined]).value_counts()
+    want = []
+    for path, g in odd_lines.groupby("file_path"):
+        blank = int(((g["line"] == "") & (g["line_no"] != 1)).sum())
+        data = int(((g["line"] != "") & (g["line_no"] != 1)).sum())
+        source = "demo" if path.rsplit("/", 1)[-1] == "demo.csv" else "all"
+        want.append((path, source, len(g), blank, data, int(bad.get(path, 0))))
+    got = [tuple(r) for r in landing.run_load_summary(spark, f"{data_root}/odd").collect()]
+    assert normalise(got) == normalise(want)

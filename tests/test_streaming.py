@@ -156,3 +156,22 @@ def test_streams_match_reference_sql(spark, sf01, job, sql_name):
     from tests.conftest import assert_same_rows
 
     assert_same_rows(job(spark, sf01), sf01, getattr(events_sql, sql_name))
+
+
+def test_windowed_counts_single_batch_brute_force(spark, sf01):
+    """With the whole topic in one micro-batch nothing is late; afterwards the
+    watermark (latest change time minus two days) finalises every window that
+    ends at or before it, and those windows are emitted with full counts."""
+    ev = pq.read_table(f"{sf01}/posting_events.parquet").to_pandas()
+    ev = ev.drop_duplicates("event_id")
+    watermark = ev["event_time"].max() - pd.Timedelta(days=2)
+    ups = ev[ev["op"] == "upsert"].copy()
+    ups["window_start"] = ups["event_time"].dt.floor("D")
+    counts = ups.groupby(["window_start", "job_name"], dropna=False).size()
+    want = {
+        (start.tz_localize(None).to_pydatetime(), job if isinstance(job, str) else None): n
+        for (start, job), n in counts.items()
+        if start + pd.Timedelta(days=1) <= watermark
+    }
+    got = {(r.window_start, r.job_name): r.upserts for r in streams.run_stream_windowed_counts_watermark(spark, sf01).collect()}
+    assert got == want
