@@ -8,6 +8,7 @@ same name and return the saved table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,9 +115,11 @@ def build_reports(
     demo: DataFrame,
     database: str = DEFAULT_DATABASE,
     reports: Iterable[str] | None = None,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Build the chosen reports (default all seven), save each as a catalog
-    table of its name, and return (table_name, row_count) of the saved tables."""
+    table of its name, and return (table_name, row_count) of the saved tables.
+    Up to ``parallel_jobs`` reports are written at the same time."""
     chosen = list(REPORT_TABLES if reports is None else reports)
     unknown = set(chosen) - set(REPORT_TABLES)
     if unknown:
@@ -125,13 +128,17 @@ def build_reports(
     shared = None
     if any(t in MAIN_REPORTS for t in chosen):
         shared = _shared_main_input(main, chosen)
-    counts = []
-    for table in REPORT_TABLES:
-        if table not in chosen:
-            continue
+
+    def build_and_save(table: str) -> tuple[str, int]:
         report = category(demo, BIGDATA) if table == "bigdata" else MAIN_REPORTS[table](shared)
         save_table(report, table, database)
-        counts.append((table, load_table(spark, table, database).count()))
+        return table, load_table(spark, table, database).count()
+
+    ordered = [t for t in REPORT_TABLES if t in chosen]
+    # The reports are independent jobs; submitting them together keeps the
+    # cluster busy while each one's last tasks finish.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(ordered)))) as pool:
+        counts = list(pool.map(build_and_save, ordered))
     return spark.createDataFrame(counts, SAVED_COUNTS_SCHEMA)
 
 
