@@ -45,3 +45,13 @@ FROM job_postings
 """
 
 TOP_SALARY_PREVIEW_SQL = f"SELECT * FROM ({JOB_ORDER_SALARY_SQL}) WHERE id <= 20"
+
+REFRESH_ALL_REPORTS_SQL = f"""
+SELECT 'web' AS table_name, COUNT(*) AS row_count FROM ({WEB_POSTINGS_SQL})
+UNION ALL SELECT 'java', COUNT(*) FROM ({JAVA_POSTINGS_SQL})
+UNION ALL SELECT 'bigdata', COUNT(*) FROM ({BIGDATA_POSTINGS_SQL})
+UNION ALL SELECT 'avg_salary', COUNT(*) FROM ({AVG_SALARY_SQL})
+UNION ALL SELECT 'max_min_salary', COUNT(*) FROM ({MAX_MIN_SALARY_SQL})
+UNION ALL SELECT 'job_count', COUNT(*) FROM ({JOB_COUNT_SQL})
+UNION ALL SELECT 'job_order_salary', COUNT(*) FROM ({JOB_ORDER_SALARY_SQL})
+"""
