@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from jobsift.operators.aggregates import group_count, group_max_min, rounded_mean
 from jobsift.operators.basic import filter_equals
 from jobsift.operators.row_ids import with_row_id
-from jobsift.schema import POSTING_COLUMNS, POSTING_SCHEMA
+from jobsift.schema import POSTING_COLUMNS
 from jobsift.session import DEFAULT_DATABASE
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import read_postings
@@ -27,8 +27,8 @@ WEB, JAVA, BIGDATA = "web", "Java", "大数据"
 EXTRACTS = {"web": ("all", WEB), "java": ("all", JAVA), "bigdata": ("demo", BIGDATA)}
 REPORT_TABLES = ["web", "java", "bigdata", "avg_salary", "max_min_salary", "job_count", "job_order_salary"]
 
-# Key order of the numbered reports: ascending code points, NULL first.
 def location_job_order() -> list:
+    """Key order of the numbered location reports: ascending code points, NULL first."""
     return [F.col("company_local").asc_nulls_first(), F.col("job_name").asc_nulls_first()]
 
 
@@ -37,10 +37,6 @@ def salary_order() -> list:
     return [F.col("job_salary").desc_nulls_last(), F.col("job_name").asc_nulls_first()]
 
 
-AVG_SALARY_SCHEMA = "id bigint, job_name string, average_job_salary double"
-MAX_MIN_SCHEMA = "id bigint, company_local string, job_name string, max_salary float, min_salary float"
-JOB_COUNT_SCHEMA = "id bigint, company_local string, job_name string, job_count bigint"
-JOB_ORDER_SCHEMA = "id bigint, job_name string, job_salary float"
 SAVED_COUNTS_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )

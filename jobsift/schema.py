@@ -60,3 +60,19 @@ PARSED_LINE_SCHEMA = T.StructType(
     ]
     + list(POSTING_SCHEMA.fields)
 )
+
+_POSTINGS_DDL = (
+    "id string, job_name string, work_demand string, company_local string, company_name string, "
+    "guimo string, job_salary float, job_salary_fif boolean, demand string"
+)
+
+# Column names, order and types of the seven saved report tables.
+REPORT_SCHEMAS = {
+    "web": _POSTINGS_DDL,
+    "java": _POSTINGS_DDL,
+    "bigdata": _POSTINGS_DDL,
+    "avg_salary": "id bigint, job_name string, average_job_salary double",
+    "max_min_salary": "id bigint, company_local string, job_name string, max_salary float, min_salary float",
+    "job_count": "id bigint, company_local string, job_name string, job_count bigint",
+    "job_order_salary": "id bigint, job_name string, job_salary float",
+}

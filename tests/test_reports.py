@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift.plans import reports, reports_sql
+from jobsift.schema import REPORT_SCHEMAS
 from jobsift.sources.tables import read_postings
 from tests.conftest import assert_same_rows
 
@@ -54,8 +55,10 @@ def test_refresh_all_reports_counts(spark, sf001):
 
 def test_empty_input_keeps_report_schemas(spark, sf001):
     empty = read_postings(spark, sf001, "all").limit(0)
-    reports.build_reports(empty, empty, "test_empty")
-    assert spark.table("test_empty.avg_salary").schema.simpleString() == (
-        "struct<id:bigint,job_name:string,average_job_salary:double>"
-    )
-    assert spark.table("test_empty.job_order_salary").count() == 0
+    counts = reports.build_reports(empty, empty, "test_empty").collect()
+    assert all(r.row_count == 0 for r in counts)
+    for table, ddl in REPORT_SCHEMAS.items():
+        saved = spark.table(f"test_empty.{table}").schema
+        assert [(f.name, f.dataType) for f in saved] == [
+            (f.name, f.dataType) for f in spark.createDataFrame([], ddl).schema
+        ], table
