@@ -195,15 +195,13 @@ def run_category_postings(
     data_dir: str,
     source: str = "all",
     value: str | None = JAVA,
-    table: str | None = None,
+    table: str = "category_extract",
     database: str = DEFAULT_DATABASE,
 ) -> DataFrame:
-    """Extract one job category, matched exactly, from either input.
-
-    With ``table`` set the extract is saved under that name and read back.
-    """
-    report = category(read_postings(spark, data_dir, source), value)
-    return _save_and_read(report, table, database) if table else report
+    """Extract one job category, matched exactly, from either input
+    (``source`` 'all' or 'demo'), save it as catalog table ``table`` and
+    return the saved rows."""
+    return _save_and_read(category(read_postings(spark, data_dir, source), value), table, database)
 
 
 def run_top_salary_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

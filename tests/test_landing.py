@@ -117,8 +117,15 @@ def test_refresh_reports_from_csv(spark, data_root):
     counts = {r.table_name: r.row_count for r in landing.run_refresh_reports_from_csv(spark, f"{data_root}/odd", "test_csv_reports").collect()}
     assert set(counts) == set(reports.REPORT_TABLES)
     loaded = landing.run_load_postings_csv(spark, f"{data_root}/odd", database="test_csv_loaded")
-    assert counts["job_order_salary"] == loaded.where("input = 'all'").count()
-    assert counts["bigdata"] == loaded.where("input = 'demo' AND job_name = '大数据'").count()
+    main = loaded.where("input = 'all'").select(*POSTING_COLUMNS)
+    demo = loaded.where("input = 'demo'").select(*POSTING_COLUMNS)
+    assert counts["job_order_salary"] == main.count()
+    expected = {name: build(main) for name, build in reports.MAIN_REPORTS.items()}
+    expected["bigdata"] = reports.category(demo, reports.BIGDATA)
+    for table, want in expected.items():
+        saved = spark.table(f"test_csv_reports.{table}")
+        assert saved.columns == want.columns
+        assert normalise(tuple(r) for r in saved.collect()) == normalise(tuple(r) for r in want.collect()), table
 
 
 # Made-up rows for the test: wrong header names, quoting, escapes, a bad salary,
