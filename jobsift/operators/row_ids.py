@@ -3,20 +3,22 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here the rows are range-partitioned on the order (plus a unique tiebreaker, so
 even one hot key value spreads over many partitions), sorted within each
-partition, and tagged with their partition and position.  That tagged frame is
-checkpointed to the shared checkpoint folder, which fixes the partition
-contents once; per-partition row counts (one row per partition, a proven size
-bound) become running offsets that are broadcast back.
+partition, and tagged with their partition and position.  The tagged frame
+is stored once as Parquet in the shared checkpoint folder (see
+``jobsift.session.materialize``), which fixes every row's position and lets
+the counting pass read only the position column.  Per-partition row counts
+(one row per range partition, a proven size bound) become running offsets
+that are broadcast back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.session import checkpoint_dir
+from jobsift.session import materialize
 
 # The position tag is monotonically_increasing_id(): partition index in the
 # upper 31 bits, row index within the partition in the lower 33 bits.
@@ -25,6 +27,15 @@ _ROW_BITS = 33
 MAX_BROADCAST_PARTITIONS = 200_000
 
 
+def planned_partitions(spark: SparkSession) -> int:
+    """Upper bound on the partitions of a range repartition without an explicit
+    count (adaptive execution may only coalesce them), hence on the rows of an
+    offsets table."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, int(initial)) if initial else shuffle
+
+
 def with_row_id(
     df: DataFrame,
     order: Sequence[Column],
@@ -37,16 +48,13 @@ def with_row_id(
     so callers add keys until tied rows are interchangeable.  The new column
     comes first when ``first`` is true, else last.
     """
-    checkpoint_dir(df.sparkSession)
     tie, pos = "__row_tie", "__row_pos"
     keys = list(order) + [F.col(tie).asc()]
-    tagged = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(pos, F.monotonically_increasing_id())
-        .drop(tie)
-        .checkpoint(eager=True)
+    ranged = df.withColumn(tie, F.monotonically_increasing_id()).repartitionByRange(*keys)
+    parts = planned_partitions(df.sparkSession)
+    tagged = materialize(
+        ranged.sortWithinPartitions(*keys).withColumn(pos, F.monotonically_increasing_id()).drop(tie),
+        "row-ids",
     )
     part = F.shiftright(F.col(pos), _ROW_BITS)
     counts = tagged.groupBy(part.alias("__part")).agg(
@@ -58,7 +66,7 @@ def with_row_id(
         "__first",
         F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
     )
-    if tagged.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
+    if parts <= MAX_BROADCAST_PARTITIONS:
         offsets = F.broadcast(offsets)
     numbered = tagged.join(offsets, part == F.col("__part")).withColumn(
         name, (F.col("__offset") + F.col(pos) - F.col("__first") + 1).cast("bigint")
@@ -77,24 +85,26 @@ def with_running_totals(
     rows up to and including this one in the global ``order``.
 
     Same plan as :func:`with_row_id`: range partitions sorted on the order and
-    checkpointed, running sums inside each partition (one range partition per
+    stored once, running sums inside each partition (one range partition per
     task), and per-partition totals turned into broadcast offsets.  ``order``
     should be unique per row for a repeatable result; a weight of ``F.lit(1)``
     gives the row number.
     """
-    checkpoint_dir(df.sparkSession)
     tie, pos = "__run_tie", "__run_pos"
     keys = list(order) + [F.col(tie).asc()]
     w_cols = {name: f"__w_{i}" for i, name in enumerate(weights)}
-    tagged = (
+    ranged = (
         df.withColumns({w_cols[n]: (F.col(w) if isinstance(w, str) else w) for n, w in weights.items()})
         .withColumn(tie, F.monotonically_increasing_id())
         .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+    )
+    parts = planned_partitions(df.sparkSession)
+    tagged = materialize(
+        ranged.sortWithinPartitions(*keys)
         .withColumn(pos, F.monotonically_increasing_id())
         .drop(tie)
-        .withColumn("__part", F.shiftright(F.col(pos), _ROW_BITS))
-        .checkpoint(eager=True)
+        .withColumn("__part", F.shiftright(F.col(pos), _ROW_BITS)),
+        "running-totals",
     )
     in_part = Window.partitionBy("__part").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumns({f"__local{c}": F.sum(c).over(in_part) for c in w_cols.values()})
@@ -104,7 +114,7 @@ def with_running_totals(
         "__part",
         *[F.coalesce(F.sum(f"__total{c}").over(before), F.lit(0)).alias(f"__offset{c}") for c in w_cols.values()],
     )
-    if tagged.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
+    if parts <= MAX_BROADCAST_PARTITIONS:
         offsets = F.broadcast(offsets)
     out = local.join(offsets, "__part")
     return out.select(

@@ -18,7 +18,7 @@ from jobsift.operators.aggregates import group_count, group_max_min, rounded_mea
 from jobsift.operators.basic import filter_equals
 from jobsift.operators.row_ids import with_row_id
 from jobsift.schema import POSTING_COLUMNS
-from jobsift.session import DEFAULT_DATABASE
+from jobsift.session import DEFAULT_DATABASE, materialize
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import read_postings
 
@@ -96,14 +96,15 @@ def _shared_main_input(postings: DataFrame, wanted: Iterable[str]) -> DataFrame:
 
     The aggregate reports need only job_name, company_local and job_salary;
     full rows are kept only for the extracted categories.  The projection is
-    checkpointed, so each report reads it instead of the source.
+    stored once in the checkpoint folder, so each report reads it (only the
+    columns it needs) instead of the source.
     """
     wanted = set(wanted)
     names = [EXTRACTS[t][1] for t in ("web", "java") if t in wanted]
     keep = F.col("job_name").isin(names) if names else F.lit(False)
     narrow = {"job_name", "company_local", "job_salary"}
     cols = [F.col(c) if c in narrow else F.when(keep, F.col(c)).alias(c) for c in POSTING_COLUMNS]
-    return postings.select(*cols).checkpoint(eager=True)
+    return materialize(postings.select(*cols), "shared-postings")
 
 
 def build_reports(

@@ -46,3 +46,18 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> st
         location = f"{warehouse}/{database}-{uuid.uuid4().hex[:12]}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     return database
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the checkpoint
+    directory and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` and survives lost executors,
+    but the copy is columnar and compressed, and later reads prune columns and
+    push filters into it.  The folder stays for the lifetime of the returned
+    DataFrame; the checkpoint directory's retention policy removes it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from jobsift.operators.joins import join_on_keys
+from jobsift.session import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -54,7 +55,7 @@ def upsert_by_key(
         kept = join_on_keys(old.where(F.col("bucket").isin(touched)), staged.select(*keys), keys, "left_anti")
         merged = kept.unionByName(staged)
     # Materialise before overwriting the buckets the merge was read from.
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "bucket-merge")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
