@@ -2,10 +2,9 @@
 
 from jobsift.functions.columns import (
     is_nan_safe,
-    null_safe_row_key,
     round_half_up,
     salary_desc,
     text_key,
 )
 
-__all__ = ["is_nan_safe", "null_safe_row_key", "round_half_up", "salary_desc", "text_key"]
+__all__ = ["is_nan_safe", "round_half_up", "salary_desc", "text_key"]

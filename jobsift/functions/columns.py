@@ -25,11 +25,6 @@ def is_nan_safe(column: str = "job_salary") -> Column:
     return F.coalesce(F.isnan(F.col(column)), F.lit(False))
 
 
-def null_safe_row_key(columns: list[str]) -> Column:
-    """One struct of the given columns; grouping on it treats NULL = NULL and NaN = NaN."""
-    return F.struct(*[F.col(c) for c in columns])
-
-
 def normalise_text(value: str | None) -> str | None:
     if value is None:
         return None

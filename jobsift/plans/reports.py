@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsift.operators.aggregates import group_count, group_max_min, rounded_mean
+from jobsift.functions import salary_desc
+from jobsift.operators.aggregates import group_avg, group_count, group_max_min
 from jobsift.operators.basic import filter_equals
 from jobsift.operators.row_ids import with_row_id
 from jobsift.schema import POSTING_COLUMNS
@@ -34,7 +35,7 @@ def location_job_order() -> list:
 
 def salary_order() -> list:
     """Salary from the highest (NaN first, NULL last), ties by job_name."""
-    return [F.col("job_salary").desc_nulls_last(), F.col("job_name").asc_nulls_first()]
+    return [salary_desc("job_salary"), F.col("job_name").asc_nulls_first()]
 
 
 SAVED_COUNTS_SCHEMA = T.StructType(
@@ -49,7 +50,7 @@ def category(postings: DataFrame, value: str | None) -> DataFrame:
 
 def avg_salary(postings: DataFrame) -> DataFrame:
     """Rounded mean salary per job_name, numbered 1..N by job_name."""
-    groups = postings.groupBy("job_name").agg(rounded_mean("job_salary").alias("average_job_salary"))
+    groups = group_avg(postings, ["job_name"], "job_salary", "average_job_salary")
     return with_row_id(groups, [F.col("job_name").asc_nulls_first()])
 
 
