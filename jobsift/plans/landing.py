@@ -46,9 +46,13 @@ def run_load_postings_csv(spark: SparkSession, data_dir: str, database: str = DE
     return load_landed_lines(read_lines(spark, data_dir), database)
 
 
-def run_quarantine_posting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed data lines that do not fit the posting schema, with the reason."""
-    return quarantine(parse_posting_lines(read_lines(spark, data_dir)))
+def run_quarantine_posting_lines(
+    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, table: str = QUARANTINE_TABLE
+) -> DataFrame:
+    """Landed data lines that do not fit the posting schema, with the reason,
+    saved as the quarantine side table."""
+    save_table(quarantine(parse_posting_lines(read_lines(spark, data_dir))), table, database)
+    return load_table(spark, table, database)
 
 
 def run_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
