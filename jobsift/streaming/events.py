@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobsift.plans.events import delay_seconds
 from jobsift.schema import EVENT_SCHEMA, PAYLOAD_COLUMNS
-from jobsift.session import scratch_path
+from jobsift.streaming.runner import job_paths, run_available
 from jobsift.streaming.sinks import DEFAULT_BUCKETS, read_batches, read_live, upsert_by_key, write_batch_partition
 
 TOPIC_PATTERN = "posting_events*.parquet"
@@ -44,19 +44,6 @@ def event_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: int
     )
 
 
-def _run(writer, checkpoint: str) -> None:
-    """Run a stream over everything available now and wait for it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _paths(spark: SparkSession, name: str, target: str | None, checkpoint: str | None) -> tuple[str, str]:
-    base = scratch_path(spark, name) if target is None or checkpoint is None else None
-    return target or f"{base}/table", checkpoint or f"{base}/checkpoint"
-
-
 # --- current postings ---------------------------------------------------------
 
 LATEST_FIELDS = ["event_time", "event_id", "op", *PAYLOAD_COLUMNS]
@@ -83,13 +70,13 @@ def stream_current_postings(
     """Maintain the current posting table at ``target`` from the change topic
     and return its live rows.  Each micro-batch upserts the postings it
     touched; deleted postings become tombstones that readers skip."""
-    target, checkpoint = _paths(spark, "current-postings", target, checkpoint)
+    target, checkpoint = job_paths(spark, "current-postings", target, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, target, ["posting_id"], F.col("op") == "upsert", buckets)
 
     latest = latest_per_posting(event_stream(spark, topic_dir, max_files_per_trigger))
-    _run(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    run_available(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return read_current_postings(spark, target)
 
 
@@ -106,7 +93,7 @@ def _once_per_event(events: DataFrame) -> DataFrame:
 
 
 def _append_to_parquet(df: DataFrame, target: str, checkpoint: str) -> None:
-    _run(df.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+    run_available(df.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
 
 
 def stream_category_extract(
@@ -118,7 +105,7 @@ def stream_category_extract(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Append each upsert message of the chosen categories (exact names) once."""
-    target, checkpoint = _paths(spark, "category-extract", target, checkpoint)
+    target, checkpoint = job_paths(spark, "category-extract", target, checkpoint)
     events = event_stream(spark, topic_dir, max_files_per_trigger)
     chosen = events.where((F.col("op") == "upsert") & F.col("job_name").isin(list(categories)))
     out = _once_per_event(chosen).select(
@@ -137,7 +124,7 @@ def stream_late_event_log(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Side log of every message delivered more than ``threshold_seconds`` after its change time."""
-    target, checkpoint = _paths(spark, "late-events", target, checkpoint)
+    target, checkpoint = job_paths(spark, "late-events", target, checkpoint)
     events = event_stream(spark, topic_dir, max_files_per_trigger)
     late = events.where(delay_seconds() > F.lit(float(threshold_seconds)))
     out = _once_per_event(late).select(
@@ -178,13 +165,13 @@ def stream_daily_job_counts(
     """Upserts per UTC day of change time and job_name, late messages included:
     updated windows are upserted into the table each micro-batch.  The state
     is one count per (day, job_name), so no watermark is needed to bound it."""
-    target, checkpoint = _paths(spark, "daily-job-counts", target, checkpoint)
+    target, checkpoint = job_paths(spark, "daily-job-counts", target, checkpoint)
     counts = _daily_upserts(event_stream(spark, topic_dir, max_files_per_trigger), None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, target, ["window_start", "job_name"], F.lit(True), buckets=8)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return read_live(spark, target)
 
 
@@ -199,7 +186,7 @@ def stream_windowed_counts_watermark(
     """Daily upsert counts per job_name with a watermark of ``delay``:
     messages later than the watermark are dropped and each window is appended
     once, when the watermark passes its end."""
-    target, checkpoint = _paths(spark, "windowed-counts", target, checkpoint)
+    target, checkpoint = job_paths(spark, "windowed-counts", target, checkpoint)
     counts = _daily_upserts(event_stream(spark, topic_dir, max_files_per_trigger), delay)
     _append_to_parquet(counts, target, checkpoint)
     return spark.read.parquet(target)
@@ -299,7 +286,7 @@ def _stream_changes(
         net = batch.groupBy(*keys).agg(F.sum("sign").cast("long").alias("delta")).where(F.col("delta") != 0)
         write_batch_partition(net, batch_id, target)
 
-    _run(changes.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
+    run_available(changes.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
 
 
 def stream_job_count(
@@ -312,7 +299,7 @@ def stream_job_count(
     """Current postings per (company_local, job_name), maintained from the
     stream: each micro-batch logs net count changes per pair; the table is
     their sum."""
-    target, checkpoint = _paths(spark, "job-count-changes", target, checkpoint)
+    target, checkpoint = job_paths(spark, "job-count-changes", target, checkpoint)
     keys = ["company_local", "job_name"]
     _stream_changes(spark, topic_dir, keys, target, checkpoint, max_files_per_trigger)
     return read_job_count(spark, target)
@@ -335,7 +322,7 @@ def stream_salary_stats(
     """Salary statistics per job_name over current postings: each micro-batch
     logs net changes per (job_name, salary); statistics come from the salary
     multiset, so changed and deleted postings stop counting."""
-    target, checkpoint = _paths(spark, "salary-changes", target, checkpoint)
+    target, checkpoint = job_paths(spark, "salary-changes", target, checkpoint)
     _stream_changes(spark, topic_dir, ["job_name", "job_salary"], target, checkpoint, max_files_per_trigger)
     return read_salary_stats(spark, target)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsift.schema import LINE_SCHEMA, PARSED_LINE_SCHEMA
 from jobsift.session import scratch_path
 from jobsift.sources.csv import load_postings, parse_posting_lines, quarantine
-from jobsift.streaming.events import _run
+from jobsift.streaming.runner import run_available
 from jobsift.streaming.sinks import read_batches, write_batch_partition
 
 LINES_PATTERN = "posting_lines*.parquet"
@@ -55,7 +55,7 @@ def stream_load_landed_files(
         finally:
             parsed.unpersist()
 
-    _run(line_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
+    run_available(line_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
     return read_batches(spark, target, PARSED_LINE_SCHEMA)
 
 

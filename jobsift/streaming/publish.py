@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from jobsift.schema import PAYLOAD_COLUMNS
 from jobsift.session import scratch_path
 from jobsift.sources.jdbc import JdbcTarget, read_jdbc, write_jdbc
-from jobsift.streaming.events import _run, event_stream, latest_per_posting
+from jobsift.streaming.events import event_stream, latest_per_posting
+from jobsift.streaming.runner import run_available
 
 CURRENT_COLUMNS = ["posting_id", *PAYLOAD_COLUMNS, "last_event_time"]
 
@@ -79,5 +80,5 @@ def stream_publish_current_postings(
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, target, table)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    run_available(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return read_jdbc(spark, target, table)
