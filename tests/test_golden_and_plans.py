@@ -101,3 +101,32 @@ def test_salary_ranking_spreads_over_partitions(spark, sf01):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(sizes) > 1
     assert max(r["count"] for r in sizes) < out.count()
+
+
+def test_header_only_file_gives_empty_typed_reports(spark, tmp_path):
+    path = tmp_path / "empty.csv"
+    path.write_text("id,job_name,work_demand,company_local,company_name,guimo,job_salary,job_salary_fif,demand\n")
+    postings = read_postings_csv(spark, str(path))
+    assert postings.count() == 0
+    reports.build_reports(postings, postings, "test_header_only", ["avg_salary", "job_order_salary"])
+    assert spark.table("test_header_only.avg_salary").columns == ["id", "job_name", "average_job_salary"]
+    assert spark.table("test_header_only.job_order_salary").count() == 0
+
+
+def test_missing_path_fails(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_postings_csv(spark, str(tmp_path / "nowhere.csv")).count()
+
+
+def test_nan_and_number_in_one_group(spark):
+    from jobsift.schema import POSTING_SCHEMA
+
+    rows = [("1", "web", None, "北京", None, None, float("nan"), None, None), ("2", "web", None, "北京", None, None, 1.0, None, None)]
+    df = spark.createDataFrame(rows, POSTING_SCHEMA)
+    avg = reports.avg_salary(df).first()
+    rng = reports.max_min_salary(df).first()
+    assert avg.average_job_salary != avg.average_job_salary
+    assert rng.max_salary != rng.max_salary and rng.min_salary == 1.0
