@@ -23,7 +23,7 @@ from jobsift.schema import POSTING_COLUMNS, POSTING_SCHEMA
 # One cell after a separating comma: a quoted cell (escaped quotes allowed)
 # that ends at a comma or the end of the line, else everything to the next comma.
 _CELL = r',("(?:[^"\\]|\\.)*"(?=,|$)|[^,]*)'
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _SPECIAL_FLOATS = ["NaN", "Infinity", "+Infinity", "-Infinity"]
 SECOND_INPUT_FILE = "demo.csv"
 

@@ -14,7 +14,7 @@ from jobsift.schema import POSTING_COLUMNS
 from jobsift.sources.csv import read_postings_csv
 from tests.conftest import normalise
 
-DECIMAL = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)")
+DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 
 
 def split_line(line: str) -> list[str]:
