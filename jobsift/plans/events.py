@@ -63,18 +63,19 @@ def merge_events(postings: DataFrame, events: DataFrame) -> DataFrame:
 
     Rows whose id has any event are replaced as a whole by that posting's
     latest upsert (or removed if it is a delete); rows with a NULL id or no
-    event stay, repeated rows included.  NULL-id rows bypass the join, so they
-    never pile into one join partition.
+    event stay, repeated rows included.  The table is read once: NULL ids get
+    distinct salted join keys that can never match a posting id, so they keep
+    their rows and spread over all join partitions instead of piling into one.
     """
     latest = latest_events(events)
-    touched = latest.select(F.col("posting_id").alias("id"))
-    base = postings.select(*POSTING_COLUMNS)
-    untouched = base.where(F.col("id").isNotNull()).join(touched, "id", "left_anti")
-    null_ids = base.where(F.col("id").isNull())
+    touched = latest.select(F.col("posting_id").alias("__key"))
+    salted = F.concat(F.lit("\u0000null:"), F.monotonically_increasing_id().cast("string"))
+    base = postings.select(*POSTING_COLUMNS).withColumn("__key", F.coalesce(F.col("id"), salted))
+    untouched = base.join(touched, "__key", "left_anti").drop("__key")
     upserts = latest.where(F.col("op") == "upsert").select(
         F.col("posting_id").alias("id"), *PAYLOAD_COLUMNS
     )
-    return untouched.unionByName(null_ids).unionByName(upserts)
+    return untouched.unionByName(upserts)
 
 
 def _numbered_events(events: DataFrame) -> DataFrame:
