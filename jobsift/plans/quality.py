@@ -76,14 +76,13 @@ def category_near_miss_report(main: DataFrame, demo: DataFrame) -> DataFrame:
     Names are counted first, so the normalising UDF sees distinct names only.
     """
     inputs = {"all": main, "demo": demo}
+    names = {
+        source: df.where(F.col("job_name").isNotNull()).groupBy("job_name").agg(F.count(F.lit(1)).alias("postings"))
+        for source, df in inputs.items()
+    }
     parts = []
     for category, source in CATEGORY_SOURCES:
-        names = (
-            inputs[source].where(F.col("job_name").isNotNull())
-            .groupBy("job_name")
-            .agg(F.count(F.lit(1)).alias("postings"))
-        )
-        matched = names.where(text_key("job_name") == F.lit(normalise_text(category)))
+        matched = names[source].where(text_key("job_name") == F.lit(normalise_text(category)))
         parts.append(
             matched.select(
                 F.lit(category).alias("category"),
@@ -123,17 +122,21 @@ def avg_salary_normalized_jobs(postings: DataFrame) -> DataFrame:
 
 def demo_all_reconciliation(main: DataFrame, demo: DataFrame) -> DataFrame:
     """Count second-input rows that are 'same' (an identical main row exists),
-    'changed' (a main row has the same non-NULL id) or 'only_demo'."""
+    'changed' (a main row has the same non-NULL id) or 'only_demo'.
+
+    One grouping of the two inputs' union by all nine columns (NULL equals
+    NULL, NaN equals NaN) gives each distinct row's presence in the main input
+    and its count in the second; the main input's distinct ids come from a scan
+    of its id column alone.
+    """
     tagged = main.select(*POSTING_COLUMNS, F.lit(1).alias("__main"), F.lit(0).alias("__demo")).unionByName(
         demo.select(*POSTING_COLUMNS, F.lit(0).alias("__main"), F.lit(1).alias("__demo"))
     )
-    rows = (
-        tagged.groupBy(*POSTING_COLUMNS)
-        .agg(F.max("__main").alias("__in_main"), F.sum("__demo").alias("__demo_rows"))
-        .where(F.col("__demo_rows") > 0)
+    grouped = tagged.groupBy(*POSTING_COLUMNS).agg(
+        F.max("__main").alias("__in_main"), F.sum("__demo").alias("__demo_rows")
     )
     main_ids = main.where(F.col("id").isNotNull()).select("id").distinct().withColumn("__id_in_main", F.lit(True))
-    classified = rows.join(main_ids, "id", "left").select(
+    classified = grouped.where(F.col("__demo_rows") > 0).join(main_ids, "id", "left").select(
         F.when(F.col("__in_main") == 1, "same")
         .when(F.col("__id_in_main"), "changed")
         .otherwise("only_demo")
