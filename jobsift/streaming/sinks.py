@@ -45,7 +45,9 @@ def upsert_by_key(
     the bucketed table at ``path``; rows where ``live`` is false become
     tombstones.  Applying the same changes twice leaves the same table."""
     spark = changes.sparkSession
-    staged = changes.withColumn("live", live).withColumn("bucket", _bucket(keys, buckets))
+    # Store the batch once: a micro-batch's plan would otherwise run again for
+    # every action below.
+    staged = materialize(changes.withColumn("live", live).withColumn("bucket", _bucket(keys, buckets)), "upsert-batch")
     touched = sorted(r.bucket for r in staged.select("bucket").distinct().collect())
     if not touched:
         return
