@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobsift.operators.row_ids import with_running_totals
 from jobsift.plans.reports import job_count
 from jobsift.schema import PAYLOAD_COLUMNS, POSTING_COLUMNS
-from jobsift.session import DEFAULT_DATABASE
+from jobsift.session import DEFAULT_DATABASE, scratch_scope
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import read_events, read_postings
 
@@ -180,8 +180,8 @@ def run_merge_events_into_postings(
     spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, table: str = "postings_merged"
 ) -> DataFrame:
     """Merge the change stream into the main posting table and save the result."""
-    merged = merge_events(read_postings(spark, data_dir, "all"), read_events(spark, data_dir))
-    save_table(merged, table, database)
+    with scratch_scope(spark):
+        save_table(merge_events(read_postings(spark, data_dir, "all"), read_events(spark, data_dir)), table, database)
     return load_table(spark, table, database)
 
 
@@ -189,7 +189,8 @@ def run_posting_history(
     spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, table: str = "posting_history"
 ) -> DataFrame:
     """Versioned posting history, saved as a table."""
-    save_table(posting_history(read_events(spark, data_dir)), table, database)
+    with scratch_scope(spark):
+        save_table(posting_history(read_events(spark, data_dir)), table, database)
     return load_table(spark, table, database)
 
 

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.plans.reports import build_reports
+from jobsift.plans.reports import SAVED_COUNTS_SCHEMA, build_reports
 from jobsift.schema import POSTING_COLUMNS
-from jobsift.session import DEFAULT_DATABASE, materialize
+from jobsift.session import DEFAULT_DATABASE, materialize, scratch_scope
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.csv import load_postings, load_summary, parse_posting_lines, quarantine
 from jobsift.sources.tables import read_lines
@@ -25,9 +25,10 @@ def load_landed_lines(
 ) -> DataFrame:
     """Parse landed lines once (stored in the checkpoint folder), save the typed postings and the
     quarantined lines as tables, and return the saved postings."""
-    parsed = materialize(parse_posting_lines(lines), "parsed-lines")
-    save_table(load_postings(parsed), table, database)
-    save_table(quarantine(parsed), quarantine_table, database)
+    with scratch_scope(lines.sparkSession):
+        parsed = materialize(parse_posting_lines(lines), "parsed-lines")
+        save_table(load_postings(parsed), table, database)
+        save_table(quarantine(parsed), quarantine_table, database)
     return load_table(lines.sparkSession, table, database)
 
 
@@ -35,10 +36,12 @@ def refresh_reports_from_lines(lines: DataFrame, database: str = DEFAULT_DATABAS
     """Build and save the seven reports from landed files: files named
     demo.csv are the second input, all others the main input.  Files are
     parsed once; returns (table_name, row_count)."""
-    parsed = materialize(load_postings(parse_posting_lines(lines)), "parsed-postings")
-    main = parsed.where(F.col("input") == "all").select(*POSTING_COLUMNS)
-    demo = parsed.where(F.col("input") == "demo").select(*POSTING_COLUMNS)
-    return build_reports(main, demo, database)
+    with scratch_scope(lines.sparkSession):
+        parsed = materialize(load_postings(parse_posting_lines(lines)), "parsed-postings")
+        main = parsed.where(F.col("input") == "all").select(*POSTING_COLUMNS)
+        demo = parsed.where(F.col("input") == "demo").select(*POSTING_COLUMNS)
+        counts = build_reports(main, demo, database).collect()
+    return lines.sparkSession.createDataFrame(counts, SAVED_COUNTS_SCHEMA)
 
 
 def run_load_postings_csv(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:

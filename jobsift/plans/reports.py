@@ -19,7 +19,7 @@ from jobsift.operators.aggregates import group_avg, group_count, group_max_min
 from jobsift.operators.basic import filter_equals
 from jobsift.operators.row_ids import with_row_id
 from jobsift.schema import POSTING_COLUMNS
-from jobsift.session import DEFAULT_DATABASE, materialize
+from jobsift.session import DEFAULT_DATABASE, materialize, scratch_scope
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import read_postings
 
@@ -123,21 +123,30 @@ def build_reports(
     if unknown:
         raise ValueError(f"unknown reports: {sorted(unknown)}")
     spark = main.sparkSession
+    with scratch_scope(spark):
+        counts = _build_and_save_all(main, demo, database, chosen, parallel_jobs)
+    return spark.createDataFrame(counts, SAVED_COUNTS_SCHEMA)
+
+
+def _build_and_save_all(
+    main: DataFrame, demo: DataFrame, database: str, chosen: list[str], parallel_jobs: int
+) -> list[tuple[str, int]]:
+    spark = main.sparkSession
     shared = None
     if any(t in MAIN_REPORTS for t in chosen):
         shared = _shared_main_input(main, chosen)
 
     def build_and_save(table: str) -> tuple[str, int]:
-        report = category(demo, BIGDATA) if table == "bigdata" else MAIN_REPORTS[table](shared)
-        save_table(report, table, database)
+        with scratch_scope(spark):
+            report = category(demo, BIGDATA) if table == "bigdata" else MAIN_REPORTS[table](shared)
+            save_table(report, table, database)
         return table, load_table(spark, table, database).count()
 
     ordered = [t for t in REPORT_TABLES if t in chosen]
     # The reports are independent jobs; submitting them together keeps the
     # cluster busy while each one's last tasks finish.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(ordered)))) as pool:
-        counts = list(pool.map(build_and_save, ordered))
-    return spark.createDataFrame(counts, SAVED_COUNTS_SCHEMA)
+        return list(pool.map(build_and_save, ordered))
 
 
 def refresh_all_reports(
@@ -152,44 +161,49 @@ def refresh_all_reports(
     )
 
 
-def _save_and_read(report: DataFrame, table: str, database: str) -> DataFrame:
-    save_table(report, table, database)
-    return load_table(report.sparkSession, table, database)
+def _save_and_read(
+    spark: SparkSession, build: Callable[[], DataFrame], table: str, database: str
+) -> DataFrame:
+    """Build and save a report, drop the intermediate folders it made, and
+    return the saved table."""
+    with scratch_scope(spark):
+        save_table(build(), table, database)
+    return load_table(spark, table, database)
 
 
 def run_web_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly 'web' from the main input into table web."""
-    return _save_and_read(category(read_postings(spark, data_dir, "all"), WEB), "web", database)
+    return _save_and_read(spark, lambda: category(read_postings(spark, data_dir, "all"), WEB), "web", database)
 
 
 def run_java_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly 'Java' from the main input into table java."""
-    return _save_and_read(category(read_postings(spark, data_dir, "all"), JAVA), "java", database)
+    return _save_and_read(spark, lambda: category(read_postings(spark, data_dir, "all"), JAVA), "java", database)
 
 
 def run_bigdata_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly '大数据' from the second input into table bigdata."""
-    return _save_and_read(category(read_postings(spark, data_dir, "demo"), BIGDATA), "bigdata", database)
+    return _save_and_read(spark, lambda: category(read_postings(spark, data_dir, "demo"), BIGDATA), "bigdata", database)
 
 
 def run_avg_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Mean salary per job category, saved as avg_salary."""
-    return _save_and_read(avg_salary(read_postings(spark, data_dir, "all")), "avg_salary", database)
+    return _save_and_read(spark, lambda: avg_salary(read_postings(spark, data_dir, "all")), "avg_salary", database)
 
 
 def run_max_min_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Highest and lowest salary per location and job, saved as max_min_salary."""
-    return _save_and_read(max_min_salary(read_postings(spark, data_dir, "all")), "max_min_salary", database)
+    return _save_and_read(spark, lambda: max_min_salary(read_postings(spark, data_dir, "all")), "max_min_salary", database)
 
 
 def run_job_count(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Postings per location and job, saved as job_count."""
-    return _save_and_read(job_count(read_postings(spark, data_dir, "all")), "job_count", database)
+    return _save_and_read(spark, lambda: job_count(read_postings(spark, data_dir, "all")), "job_count", database)
 
 
 def run_job_order_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every posting numbered from the highest salary, saved as job_order_salary."""
-    return _save_and_read(job_order_salary(read_postings(spark, data_dir, "all")), "job_order_salary", database)
+    return _save_and_read(spark, lambda: job_order_salary(read_postings(spark, data_dir, "all")), "job_order_salary", database)
 
 
 def run_category_postings(
@@ -203,7 +217,7 @@ def run_category_postings(
     """Extract one job category, matched exactly, from either input
     (``source`` 'all' or 'demo'), save it as catalog table ``table`` and
     return the saved rows."""
-    return _save_and_read(category(read_postings(spark, data_dir, source), value), table, database)
+    return _save_and_read(spark, lambda: category(read_postings(spark, data_dir, source), value), table, database)
 
 
 def run_top_salary_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

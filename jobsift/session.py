@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,16 +49,60 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> st
     return database
 
 
+# Open scratch scopes of the current thread, innermost last.
+_local = threading.local()
+
+
+def _scopes() -> list[list[str]]:
+    if not hasattr(_local, "scopes"):
+        _local.scopes = []
+    return _local.scopes
+
+
+class scratch_scope:
+    """Delete, on exit, the folders ``materialize`` creates inside the block.
+
+    Use it around work whose results are saved elsewhere before the block
+    ends; DataFrames that still read a deleted folder must not be used after.
+    Only folders made by this run are removed, never caller paths.  Scopes
+    belong to the thread that opens them, so concurrent jobs keep theirs.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> scratch_scope:
+        _scopes().append(self.paths)
+        return self
+
+    def __exit__(self, *exc) -> None:
+        _scopes().remove(self.paths)
+        for path in self.paths:
+            _delete_folder(self.spark, path)
+
+
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder through the Hadoop file system of its URI (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
 def materialize(df, purpose: str):
     """Write ``df`` as a Parquet table in a fresh folder under the checkpoint
     directory and return it read back.
 
     This cuts the lineage like ``checkpoint()`` and survives lost executors,
     but the copy is columnar and compressed, and later reads prune columns and
-    push filters into it.  The folder stays for the lifetime of the returned
-    DataFrame; the checkpoint directory's retention policy removes it.
+    push filters into it.  Inside a :class:`scratch_scope` the folder is
+    removed when the scope ends; otherwise it stays for the lifetime of the
+    returned DataFrame and the checkpoint folder's retention removes it.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    if _scopes():
+        _scopes()[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

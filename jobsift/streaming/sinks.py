@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from jobsift.operators.joins import join_on_keys
-from jobsift.session import materialize
+from jobsift.session import materialize, scratch_scope
 
 DEFAULT_BUCKETS = 64
 
@@ -45,25 +45,28 @@ def upsert_by_key(
     the bucketed table at ``path``; rows where ``live`` is false become
     tombstones.  Applying the same changes twice leaves the same table."""
     spark = changes.sparkSession
-    # Store the batch once: a micro-batch's plan would otherwise run again for
-    # every action below.
-    staged = materialize(changes.withColumn("live", live).withColumn("bucket", _bucket(keys, buckets)), "upsert-batch")
-    touched = sorted(r.bucket for r in staged.select("bucket").distinct().collect())
-    if not touched:
-        return
-    old = _read_or_none(spark, path)
-    merged = staged
-    if old is not None:
-        kept = join_on_keys(old.where(F.col("bucket").isin(touched)), staged.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(staged)
-    # Materialise before overwriting the buckets the merge was read from.
-    merged = materialize(merged, "bucket-merge")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    with scratch_scope(spark):
+        # Store the batch once: a micro-batch's plan would otherwise run again
+        # for every action below.
+        staged = materialize(
+            changes.withColumn("live", live).withColumn("bucket", _bucket(keys, buckets)), "upsert-batch"
+        )
+        touched = sorted(r.bucket for r in staged.select("bucket").distinct().collect())
+        if not touched:
+            return
+        old = _read_or_none(spark, path)
+        merged = staged
+        if old is not None:
+            kept = join_on_keys(old.where(F.col("bucket").isin(touched)), staged.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(staged)
+        # Materialise before overwriting the buckets the merge was read from.
+        merged = materialize(merged, "bucket-merge")
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(path)
+        )
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:

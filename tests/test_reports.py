@@ -62,3 +62,16 @@ def test_empty_input_keeps_report_schemas(spark, sf001):
         assert [(f.name, f.dataType) for f in saved] == [
             (f.name, f.dataType) for f in spark.createDataFrame([], ddl).schema
         ], table
+
+
+def test_saved_report_leaves_no_scratch_folders(spark, sf001):
+    import os
+    from urllib.parse import urlparse
+
+    from jobsift.session import checkpoint_dir
+
+    root = urlparse(checkpoint_dir(spark)).path
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    reports.run_job_order_salary(spark, sf001, database="test_scratch").count()
+    after = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert not [p for p in after - before if p.startswith("row-ids-")]
