@@ -26,6 +26,7 @@ def is_nan_safe(column: str = "job_salary") -> Column:
 
 
 def normalise_text(value: str | None) -> str | None:
+    """Matching key of one text, as :func:`text_key` computes it; None stays None."""
     if value is None:
         return None
     return unicodedata.normalize("NFKC", value).strip().lower()
