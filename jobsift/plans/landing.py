@@ -40,7 +40,7 @@ def refresh_reports_from_lines(lines: DataFrame, database: str = DEFAULT_DATABAS
         parsed = materialize(load_postings(parse_posting_lines(lines)), "parsed-postings")
         main = parsed.where(F.col("input") == "all").select(*POSTING_COLUMNS)
         demo = parsed.where(F.col("input") == "demo").select(*POSTING_COLUMNS)
-        counts = build_reports(main, demo, database).collect()
+        counts = build_reports(main, demo, database, main_is_stored=True).collect()
     return lines.sparkSession.createDataFrame(counts, SAVED_COUNTS_SCHEMA)
 
 

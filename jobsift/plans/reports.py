@@ -114,26 +114,34 @@ def build_reports(
     database: str = DEFAULT_DATABASE,
     reports: Iterable[str] | None = None,
     parallel_jobs: int = 4,
+    main_is_stored: bool = False,
 ) -> DataFrame:
     """Build the chosen reports (default all seven), save each as a catalog
     table of its name, and return (table_name, row_count) of the saved tables.
-    Up to ``parallel_jobs`` reports are written at the same time."""
+    Up to ``parallel_jobs`` reports are written at the same time.  Pass
+    ``main_is_stored`` when ``main`` already reads a stored copy, so it is used
+    as is instead of being stored again."""
     chosen = list(REPORT_TABLES if reports is None else reports)
     unknown = set(chosen) - set(REPORT_TABLES)
     if unknown:
         raise ValueError(f"unknown reports: {sorted(unknown)}")
     spark = main.sparkSession
     with scratch_scope(spark):
-        counts = _build_and_save_all(main, demo, database, chosen, parallel_jobs)
+        counts = _build_and_save_all(main, demo, database, chosen, parallel_jobs, main_is_stored)
     return spark.createDataFrame(counts, SAVED_COUNTS_SCHEMA)
 
 
 def _build_and_save_all(
-    main: DataFrame, demo: DataFrame, database: str, chosen: list[str], parallel_jobs: int
+    main: DataFrame,
+    demo: DataFrame,
+    database: str,
+    chosen: list[str],
+    parallel_jobs: int,
+    main_is_stored: bool,
 ) -> list[tuple[str, int]]:
     spark = main.sparkSession
-    shared = None
-    if any(t in MAIN_REPORTS for t in chosen):
+    shared = main
+    if not main_is_stored and any(t in MAIN_REPORTS for t in chosen):
         shared = _shared_main_input(main, chosen)
 
     def build_and_save(table: str) -> tuple[str, int]:
