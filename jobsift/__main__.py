@@ -7,7 +7,8 @@
         --checkpoint /data/checkpoints/current
 
 The Spark session comes from the environment (master, checkpoint folder,
-warehouse); each command prints the rows it returns.
+warehouse); partition sizes are set from the input's size unless --no-tune is
+given (see ``jobsift.tuning``).  Each command prints the rows it returns.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from jobsift.session import DEFAULT_DATABASE
 from jobsift.sources.jdbc import JdbcTarget
 from jobsift.streaming import events as stream_events
 from jobsift.streaming import landing as stream_landing
+from jobsift.tuning import tune_for_input
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobsift", description=__doc__.split("\n\n")[0])
+    parser.add_argument(
+        "--no-tune", action="store_true", help="keep the session's partition settings instead of sizing them to the input"
+    )
     sub = parser.add_subparsers(dest="command", required=True)
 
     refresh = sub.add_parser("refresh", help="build and save the seven reports from Parquet inputs")
@@ -59,6 +64,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"jobsift-{args.command}").getOrCreate()
+    source = getattr(args, "data_dir", None) or getattr(args, "topic_dir", None) or getattr(args, "landing_dir", None)
+    if source and not args.no_tune:
+        tune_for_input(spark, source)
     if args.command == "refresh":
         result = reports.refresh_all_reports(spark, args.data_dir, args.database, args.reports)
     elif args.command == "csv":

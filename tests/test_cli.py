@@ -6,7 +6,7 @@ from jobsift.__main__ import main
 
 
 def test_refresh_command(spark, sf001, capsys):
-    main(["refresh", "--data-dir", sf001, "--database", "test_cli", "--reports", "web", "avg_salary"])
+    main(["--no-tune", "refresh", "--data-dir", sf001, "--database", "test_cli", "--reports", "web", "avg_salary"])
     out = capsys.readouterr().out
     assert "avg_salary" in out and "web" in out
     assert spark.catalog.tableExists("test_cli.avg_salary")
