@@ -19,3 +19,18 @@ def test_settings_measure_the_folder(spark, sf001):
     settings = tuning.settings_for(size)
     assert settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(tuning.MIN_PARTITIONS)
     assert settings["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
+
+
+def test_tune_for_input_applies_settings(spark, sf001):
+    keys = list(tuning.settings_for(0))
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        applied = tuning.tune_for_input(spark, sf001)
+        for key, value in applied.items():
+            assert spark.conf.get(key) == value
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
