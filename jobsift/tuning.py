@@ -57,8 +57,8 @@ def settings_for(size_bytes: int) -> dict[str, str]:
 def tune_for_input(spark: SparkSession, path: str) -> dict[str, str]:
     """Apply :func:`settings_for` for the size of ``path`` and return the settings.
 
-    The state store provider is left alone once a stream has run in this
-    session, since a checkpoint must keep the provider it was written with.
+    The state store provider is left alone while a stream is running; a
+    stream restarted from a checkpoint keeps the provider recorded there.
     """
     settings = settings_for(input_bytes(spark, path))
     for key, value in settings.items():
