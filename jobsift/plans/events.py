@@ -78,18 +78,25 @@ def merge_events(postings: DataFrame, events: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts)
 
 
-def _numbered_events(events: DataFrame) -> DataFrame:
-    """Distinct events in global (posting_id, event_time, event_id) order with
-    ``__n`` (row number) and ``__ups`` (upserts so far, this row included)."""
+def _numbered_events(distinct: DataFrame) -> DataFrame:
+    """Distinct events' keys in global (posting_id, event_time, event_id) order
+    with ``__n`` (row number) and ``__ups`` (upserts so far, this row
+    included).  Only the narrow key columns are sorted and stored."""
     order = [F.col("posting_id").asc(), F.col("event_time").asc(), F.col("event_id").asc()]
     is_upsert = (F.col("op") == "upsert").cast("long")
-    return with_running_totals(distinct_events(events), order, {"__n": F.lit(1).cast("long"), "__ups": is_upsert})
+    keys = distinct.select("event_id", "posting_id", "event_time", "op")
+    return with_running_totals(keys, order, {"__n": F.lit(1).cast("long"), "__ups": is_upsert})
 
 
 def _history(events: DataFrame) -> DataFrame:
     """posting_history rows plus ``__ups``, the global upsert number: two
-    versions of one posting are consecutive exactly when their numbers are."""
-    numbered = _numbered_events(events)
+    versions of one posting are consecutive exactly when their numbers are.
+
+    The payload joins back on event_id at the end; the de-duplicated events
+    are already partitioned by event_id, so the wide columns move only once.
+    """
+    distinct = distinct_events(events)
+    numbered = _numbered_events(distinct)
     nxt = numbered.select(
         (F.col("__n") - 1).alias("__n"),
         F.col("posting_id").alias("__next_posting"),
@@ -101,15 +108,19 @@ def _history(events: DataFrame) -> DataFrame:
     upserts = numbered.where(F.col("op") == "upsert")
     with_next = upserts.join(nxt, "__n", "left")
     valid_to = F.when(F.col("__next_posting") == F.col("posting_id"), F.col("__next_time"))
-    return with_next.join(starts, "posting_id").select(
+    versions = with_next.join(starts, "posting_id").select(
+        "event_id",
         "posting_id",
         (F.col("__ups") - F.col("__base")).cast("bigint").alias("version"),
         F.col("event_time").alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
-        *PAYLOAD_COLUMNS,
         "__ups",
     )
+    payload = distinct.where(F.col("op") == "upsert").select("event_id", *PAYLOAD_COLUMNS)
+    return versions.join(payload, "event_id").select(
+        "posting_id", "version", "valid_from", "valid_to", "is_current", *PAYLOAD_COLUMNS, "__ups"
+    )
 
 
 def posting_history(events: DataFrame) -> DataFrame:
