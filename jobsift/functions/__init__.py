@@ -3,8 +3,9 @@
 from jobsift.functions.columns import (
     is_nan_safe,
     round_half_up,
+    row_digest,
     salary_desc,
     text_key,
 )
 
-__all__ = ["is_nan_safe", "round_half_up", "salary_desc", "text_key"]
+__all__ = ["is_nan_safe", "round_half_up", "row_digest", "salary_desc", "text_key"]

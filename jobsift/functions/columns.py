@@ -25,6 +25,22 @@ def is_nan_safe(column: str = "job_salary") -> Column:
     return F.coalesce(F.isnan(F.col(column)), F.lit(False))
 
 
+def row_digest(columns: list[str], schema) -> Column:
+    """SHA-256 of a canonical text of the given columns: equal exactly when
+    the rows are equal with NULL equal to NULL and NaN equal to NaN (and -0.0
+    equal to 0.0, as Spark's equality has it).  Grouping or joining on the
+    digest moves 64 characters per row through a shuffle instead of the whole
+    row; a SHA-256 collision is not a practical concern.
+    """
+    parts = []
+    for name in columns:
+        col = F.col(name)
+        if isinstance(schema[name].dataType, (T.FloatType, T.DoubleType)):
+            col = F.when(col == F.lit(0.0), F.lit(0.0).cast(schema[name].dataType)).otherwise(col)
+        parts.append(col.alias(name))
+    return F.sha2(F.to_json(F.struct(*parts)), 256)
+
+
 def normalise_text(value: str | None) -> str | None:
     """Matching key of one text, as :func:`text_key` computes it; None stays None."""
     if value is None:

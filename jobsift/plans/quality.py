@@ -7,9 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.functions.columns import normalise_text, is_nan_safe, round_half_up, text_key
+from jobsift.functions.columns import is_nan_safe, normalise_text, round_half_up, row_digest, text_key
 from jobsift.plans.reports import BIGDATA, JAVA, WEB
-from jobsift.schema import POSTING_COLUMNS
+from jobsift.schema import POSTING_COLUMNS, POSTING_SCHEMA
 from jobsift.session import DEFAULT_DATABASE
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import POSTING_SOURCES, read_postings
@@ -26,12 +26,14 @@ def dedup_postings(postings: DataFrame) -> DataFrame:
 def duplicate_id_report(postings: DataFrame) -> DataFrame:
     """Non-NULL ids on two or more rows, with row and distinct-version counts.
 
-    Rows are first reduced to distinct versions (a partial aggregate combines
-    exact copies map-side), then versions are counted per id.
+    Rows are first reduced to distinct versions, compared by a digest of the
+    whole row so only (id, digest) pairs are shuffled (a partial aggregate
+    combines exact copies map-side), then versions are counted per id.
     """
+    digest = row_digest(POSTING_COLUMNS, POSTING_SCHEMA)
     versions = (
         postings.where(F.col("id").isNotNull())
-        .groupBy(*POSTING_COLUMNS)
+        .groupBy("id", digest.alias("__digest"))
         .agg(F.count(F.lit(1)).alias("__copies"))
     )
     per_id = versions.groupBy("id").agg(
@@ -124,15 +126,17 @@ def demo_all_reconciliation(main: DataFrame, demo: DataFrame) -> DataFrame:
     """Count second-input rows that are 'same' (an identical main row exists),
     'changed' (a main row has the same non-NULL id) or 'only_demo'.
 
-    One grouping of the two inputs' union by all nine columns (NULL equals
-    NULL, NaN equals NaN) gives each distinct row's presence in the main input
-    and its count in the second; the main input's distinct ids come from a scan
+    Rows are compared by (id, digest of the whole row), NULL equal to NULL and
+    NaN equal to NaN: one grouping of both inputs' pairs gives each distinct
+    row's presence in the main input and its count in the second, and only the
+    narrow pairs are shuffled.  The main input's distinct ids come from a scan
     of its id column alone.
     """
-    tagged = main.select(*POSTING_COLUMNS, F.lit(1).alias("__main"), F.lit(0).alias("__demo")).unionByName(
-        demo.select(*POSTING_COLUMNS, F.lit(0).alias("__main"), F.lit(1).alias("__demo"))
+    digest = row_digest(POSTING_COLUMNS, POSTING_SCHEMA).alias("__digest")
+    tagged = main.select("id", digest, F.lit(1).alias("__main"), F.lit(0).alias("__demo")).unionByName(
+        demo.select("id", digest, F.lit(0).alias("__main"), F.lit(1).alias("__demo"))
     )
-    grouped = tagged.groupBy(*POSTING_COLUMNS).agg(
+    grouped = tagged.groupBy("id", "__digest").agg(
         F.max("__main").alias("__in_main"), F.sum("__demo").alias("__demo_rows")
     )
     main_ids = main.where(F.col("id").isNotNull()).select("id").distinct().withColumn("__id_in_main", F.lit(True))
