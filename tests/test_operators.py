@@ -52,3 +52,23 @@ def test_report_laws(spark, rows):
     assert [r.id for r in order] == list(range(1, len(rows) + 1))
     numbers = [r.job_salary for r in order if r.job_salary is not None and r.job_salary == r.job_salary]
     assert numbers == sorted(numbers, reverse=True)
+
+
+def test_row_digest_equality_rules(spark):
+    from jobsift.functions import row_digest
+    from jobsift.schema import POSTING_COLUMNS
+
+    nan = float("nan")
+    rows = [
+        ("1", "web", None, None, None, None, nan, None, "a,b"),
+        ("1", "web", None, None, None, None, nan, None, "a,b"),
+        ("1", "web", None, None, None, None, 0.0, None, "a,b"),
+        ("1", "web", None, None, None, None, -0.0, None, "a,b"),
+        ("1", "web", "", None, None, None, 0.0, None, "a,b"),
+        ("1", "web", None, None, None, None, None, None, "a,b"),
+    ]
+    df = spark.createDataFrame(rows, POSTING_SCHEMA)
+    digests = [r[0] for r in df.select(row_digest(POSTING_COLUMNS, POSTING_SCHEMA)).collect()]
+    assert digests[0] == digests[1]
+    assert digests[2] == digests[3]
+    assert len({digests[0], digests[2], digests[4], digests[5]}) == 4
