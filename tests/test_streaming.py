@@ -175,3 +175,15 @@ def test_windowed_counts_single_batch_brute_force(spark, sf01):
     }
     got = {(r.window_start, r.job_name): r.upserts for r in streams.run_stream_windowed_counts_watermark(spark, sf01).collect()}
     assert got == want
+
+
+def test_salary_stats_with_restart(spark, topic, batch_events, tmp_path):
+    out = _restartable(tmp_path, topic, lambda d, t, c: streams.stream_salary_stats(spark, d, t, c))
+    want = analytics.salary_stats(events.current_postings(batch_events), "job_name").drop("salaried")
+    _same(out, want)
+
+
+def test_daily_job_counts_with_restart(spark, topic, batch_events, tmp_path):
+    out = _restartable(tmp_path, topic, lambda d, t, c: streams.stream_daily_job_counts(spark, d, t, c))
+    full = streams.stream_daily_job_counts(spark, topic)
+    _same(out, full)
