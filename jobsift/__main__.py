@@ -28,7 +28,9 @@ from jobsift.tuning import tune_for_input
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobsift", description=__doc__.split("\n\n")[0])
     parser.add_argument(
-        "--no-tune", action="store_true", help="keep the session's partition settings instead of sizing them to the input"
+        "--no-tune",
+        action="store_true",
+        help="keep the session's partition settings instead of sizing them to the input",
     )
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -179,39 +179,51 @@ def _save_and_read(
     return load_table(spark, table, database)
 
 
+def _run_report(
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    build: Callable[[DataFrame], DataFrame],
+    table: str,
+    database: str,
+) -> DataFrame:
+    """Build a report from one posting input, save it as ``table`` and return the saved rows."""
+    return _save_and_read(spark, lambda: build(read_postings(spark, data_dir, source)), table, database)
+
+
 def run_web_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly 'web' from the main input into table web."""
-    return _save_and_read(spark, lambda: category(read_postings(spark, data_dir, "all"), WEB), "web", database)
+    return _run_report(spark, data_dir, "all", MAIN_REPORTS["web"], "web", database)
 
 
 def run_java_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly 'Java' from the main input into table java."""
-    return _save_and_read(spark, lambda: category(read_postings(spark, data_dir, "all"), JAVA), "java", database)
+    return _run_report(spark, data_dir, "all", MAIN_REPORTS["java"], "java", database)
 
 
 def run_bigdata_postings(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Extract postings named exactly '大数据' from the second input into table bigdata."""
-    return _save_and_read(spark, lambda: category(read_postings(spark, data_dir, "demo"), BIGDATA), "bigdata", database)
+    return _run_report(spark, data_dir, "demo", lambda p: category(p, BIGDATA), "bigdata", database)
 
 
 def run_avg_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Mean salary per job category, saved as avg_salary."""
-    return _save_and_read(spark, lambda: avg_salary(read_postings(spark, data_dir, "all")), "avg_salary", database)
+    return _run_report(spark, data_dir, "all", avg_salary, "avg_salary", database)
 
 
 def run_max_min_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Highest and lowest salary per location and job, saved as max_min_salary."""
-    return _save_and_read(spark, lambda: max_min_salary(read_postings(spark, data_dir, "all")), "max_min_salary", database)
+    return _run_report(spark, data_dir, "all", max_min_salary, "max_min_salary", database)
 
 
 def run_job_count(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Postings per location and job, saved as job_count."""
-    return _save_and_read(spark, lambda: job_count(read_postings(spark, data_dir, "all")), "job_count", database)
+    return _run_report(spark, data_dir, "all", job_count, "job_count", database)
 
 
 def run_job_order_salary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every posting numbered from the highest salary, saved as job_order_salary."""
-    return _save_and_read(spark, lambda: job_order_salary(read_postings(spark, data_dir, "all")), "job_order_salary", database)
+    return _run_report(spark, data_dir, "all", job_order_salary, "job_order_salary", database)
 
 
 def run_category_postings(
@@ -225,7 +237,7 @@ def run_category_postings(
     """Extract one job category, matched exactly, from either input
     (``source`` 'all' or 'demo'), save it as catalog table ``table`` and
     return the saved rows."""
-    return _save_and_read(spark, lambda: category(read_postings(spark, data_dir, source), value), table, database)
+    return _run_report(spark, data_dir, source, lambda p: category(p, value), table, database)
 
 
 def run_top_salary_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

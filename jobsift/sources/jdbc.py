@@ -53,7 +53,9 @@ class JdbcTarget:
         return opts
 
 
-def write_jdbc(df: DataFrame, target: JdbcTarget, table: str, mode: str = "overwrite", truncate: bool = False) -> None:
+def write_jdbc(
+    df: DataFrame, target: JdbcTarget, table: str, mode: str = "overwrite", truncate: bool = False
+) -> None:
     """Write ``df`` to a database table.  ``overwrite`` replaces the table
     (``truncate=True`` keeps its definition and indexes); ``append`` adds rows
     and creates the table when it is missing."""

@@ -227,6 +227,10 @@ def _cell(value):
     return value
 
 
+def _event_key(row) -> tuple[int, int]:
+    return int(row["event_us"]), int(row["event_id"])
+
+
 def _posting_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterable[pd.DataFrame]:
     """Per posting: keep its latest (event_time, event_id) event; when a batch
     brings a newer one, retract the old upsert's values and add the new ones."""
@@ -234,10 +238,10 @@ def _posting_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     best = None
     for pdf in batches:
         top = pdf.sort_values(["event_us", "event_id"]).iloc[-1]
-        if best is None or (int(top["event_us"]), int(top["event_id"])) > (int(best["event_us"]), int(best["event_id"])):
+        if best is None or _event_key(top) > _event_key(best):
             best = top
     old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (int(best["event_us"]), int(best["event_id"])):
+    if old is not None and (old[0], old[1]) >= _event_key(best):
         return
     new_values = tuple(_cell(best[c]) for c in _VALUES)
     rows = []

@@ -52,7 +52,8 @@ def test_golden_reports_on_edge_csv(spark, tmp_path):
     for name, build in builders.items():
         got = [tuple(r) for r in build(postings).orderBy("id").collect()]
         assert got == GOLDEN[name], name
-    ids = {name: sorted(r.id for r in reports.category(postings, v).collect()) for name, v in [("web", "web"), ("java", "Java"), ("bigdata", "大数据")]}
+    names = [("web", "web"), ("java", "Java"), ("bigdata", "大数据")]
+    ids = {name: sorted(r.id for r in reports.category(postings, v).collect()) for name, v in names}
     assert ids == {"web": ["1", "2", "2"], "java": ["5", "6", "7"], "bigdata": ["10", "12", "9"]}
 
 
@@ -124,7 +125,10 @@ def test_missing_path_fails(spark, tmp_path):
 def test_nan_and_number_in_one_group(spark):
     from jobsift.schema import POSTING_SCHEMA
 
-    rows = [("1", "web", None, "北京", None, None, float("nan"), None, None), ("2", "web", None, "北京", None, None, 1.0, None, None)]
+    rows = [
+        ("1", "web", None, "北京", None, None, float("nan"), None, None),
+        ("2", "web", None, "北京", None, None, 1.0, None, None),
+    ]
     df = spark.createDataFrame(rows, POSTING_SCHEMA)
     avg = reports.avg_salary(df).first()
     rng = reports.max_min_salary(df).first()

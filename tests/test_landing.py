@@ -72,7 +72,12 @@ def reference_parse(lines: pd.DataFrame):
         fif = None if flag is None or not flag_ok(flag) else flag.lower() == "true"
         source = "demo" if path.rsplit("/", 1)[-1] == "demo.csv" else "all"
         loaded.append((path, no, source, *padded[:6], salary, fif, padded[8]))
-        reason = "cell_count" if len(cells) != 9 else ("salary" if not salary_ok(sal) else ("flag" if not flag_ok(flag) else None))
+        if len(cells) != 9:
+            reason = "cell_count"
+        elif not salary_ok(sal):
+            reason = "salary"
+        else:
+            reason = None if flag_ok(flag) else "flag"
         if reason:
             quarantined.append((path, no, line, reason))
     return loaded, quarantined
@@ -114,7 +119,8 @@ def test_load_summary_laws(spark, data_root, odd_lines):
 
 
 def test_refresh_reports_from_csv(spark, data_root):
-    counts = {r.table_name: r.row_count for r in landing.run_refresh_reports_from_csv(spark, f"{data_root}/odd", "test_csv_reports").collect()}
+    saved = landing.run_refresh_reports_from_csv(spark, f"{data_root}/odd", "test_csv_reports")
+    counts = {r.table_name: r.row_count for r in saved.collect()}
     assert set(counts) == set(reports.REPORT_TABLES)
     loaded = landing.run_load_postings_csv(spark, f"{data_root}/odd", database="test_csv_loaded")
     main = loaded.where("input = 'all'").select(*POSTING_COLUMNS)

@@ -14,9 +14,10 @@ def _rows(df):
 
 def test_upsert_by_key_is_idempotent_and_deletes(spark, tmp_path):
     path = str(tmp_path / "current")
-    first = spark.createDataFrame([("a", "upsert", 1.0), ("b", "upsert", 2.0), (None, "upsert", 3.0)], "k string, op string, v double")
+    schema = "k string, op string, v double"
+    first = spark.createDataFrame([("a", "upsert", 1.0), ("b", "upsert", 2.0), (None, "upsert", 3.0)], schema)
     upsert_by_key(first, path, ["k"], F.col("op") == "upsert", buckets=4)
-    second = spark.createDataFrame([("a", "delete", None), ("b", "upsert", 5.0), (None, "upsert", 4.0)], "k string, op string, v double")
+    second = spark.createDataFrame([("a", "delete", None), ("b", "upsert", 5.0), (None, "upsert", 4.0)], schema)
     upsert_by_key(second, path, ["k"], F.col("op") == "upsert", buckets=4)
     once = _rows(read_live(spark, path))
     upsert_by_key(second, path, ["k"], F.col("op") == "upsert", buckets=4)
