@@ -1,7 +1,7 @@
 """Command line: run a job with ``spark-submit`` or ``python -m jobsift``.
 
     python -m jobsift refresh   --data-dir /data/postings --database job_market
-    python -m jobsift csv       --data-dir /data/landing  --database job_market
+    python -m jobsift csv       --data-dir /data/landing  --database job_market [--files]
     python -m jobsift publish   --database job_market      (JDBC settings from JOBSIFT_JDBC_*)
     python -m jobsift stream-current --topic-dir /data/topic --target /data/current \\
         --checkpoint /data/checkpoints/current
@@ -39,9 +39,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--database", default=DEFAULT_DATABASE)
     refresh.add_argument("--reports", nargs="*", choices=reports.REPORT_TABLES)
 
-    csv = sub.add_parser("csv", help="build and save the seven reports from landed CSV lines")
+    csv = sub.add_parser("csv", help="build and save the seven reports from landed CSV files or lines")
     csv.add_argument("--data-dir", required=True)
     csv.add_argument("--database", default=DEFAULT_DATABASE)
+    csv.add_argument(
+        "--files", action="store_true", help="data-dir holds the landed CSV files themselves, not a lines table"
+    )
 
     publish = sub.add_parser("publish", help="copy the seven report tables to a database over JDBC")
     publish.add_argument("--database", default=DEFAULT_DATABASE)
@@ -71,6 +74,8 @@ def main(argv: list[str] | None = None) -> None:
         tune_for_input(spark, source)
     if args.command == "refresh":
         result = reports.refresh_all_reports(spark, args.data_dir, args.database, args.reports)
+    elif args.command == "csv" and args.files:
+        result = landing.run_refresh_reports_from_files(spark, args.data_dir, args.database)
     elif args.command == "csv":
         result = landing.run_refresh_reports_from_csv(spark, args.data_dir, args.database)
     elif args.command == "publish":

@@ -11,6 +11,7 @@ from jobsift.schema import POSTING_COLUMNS
 from jobsift.session import DEFAULT_DATABASE, materialize, scratch_scope
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.csv import load_postings, load_summary, parse_posting_lines, quarantine
+from jobsift.sources.landed_files import read_landed_files
 from jobsift.sources.tables import read_lines
 
 LOADED_TABLE = "postings_loaded"
@@ -66,3 +67,8 @@ def run_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_refresh_reports_from_csv(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The seven reports rebuilt from the landed posting files."""
     return refresh_reports_from_lines(read_lines(spark, data_dir), database)
+
+
+def run_refresh_reports_from_files(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The seven reports rebuilt from landed CSV files under ``folder``."""
+    return refresh_reports_from_lines(read_landed_files(spark, folder), database)
