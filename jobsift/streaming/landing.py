@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsift.schema import LINE_SCHEMA, PARSED_LINE_SCHEMA
 from jobsift.session import scratch_path
 from jobsift.sources.csv import load_postings, parse_posting_lines, quarantine
+from jobsift.sources.landed_files import stream_landed_files
 from jobsift.streaming.runner import run_available
 from jobsift.streaming.sinks import read_batches, write_batch_partition
 
@@ -31,17 +32,13 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     )
 
 
-def stream_load_landed_files(
+def _load_stream(
     spark: SparkSession,
-    landing_dir: str,
-    target: str | None = None,
-    quarantine_target: str | None = None,
-    checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    lines: DataFrame,
+    target: str | None,
+    quarantine_target: str | None,
+    checkpoint: str | None,
 ) -> DataFrame:
-    """Parse newly landed lines into the typed posting table at ``target``
-    (quarantined lines also go to ``quarantine_target``) and return all
-    loaded rows."""
     base = scratch_path(spark, "landed-postings")
     target = target or f"{base}/postings"
     quarantine_target = quarantine_target or f"{base}/quarantine"
@@ -55,10 +52,38 @@ def stream_load_landed_files(
         finally:
             parsed.unpersist()
 
-    run_available(line_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
+    run_available(lines.writeStream.foreachBatch(apply), checkpoint)
     return read_batches(spark, target, PARSED_LINE_SCHEMA)
 
 
+def stream_load_landed_files(
+    spark: SparkSession,
+    landing_dir: str,
+    target: str | None = None,
+    quarantine_target: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int = 1,
+) -> DataFrame:
+    """Parse newly landed lines into the typed posting table at ``target``
+    (quarantined lines also go to ``quarantine_target``) and return all
+    loaded rows."""
+    lines = line_stream(spark, landing_dir, max_files_per_trigger)
+    return _load_stream(spark, lines, target, quarantine_target, checkpoint)
+
+
+def stream_load_csv_files(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    quarantine_target: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int = 100,
+) -> DataFrame:
+    """The same load for the landed CSV files themselves, as they arrive in ``folder``."""
+    lines = stream_landed_files(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    return _load_stream(spark, lines, target, quarantine_target, checkpoint)
+
+
 def run_stream_load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines in the data folder loaded as a stream."""
     return stream_load_landed_files(spark, data_dir)

@@ -67,3 +67,16 @@ def test_refresh_from_files_matches_refresh_from_lines(spark, data_root, tmp_pat
     assert normalise(tuple(r) for r in spark.table("t_files.avg_salary").collect()) == normalise(
         tuple(r) for r in spark.table("t_lines.avg_salary").collect()
     )
+
+
+def test_stream_load_csv_files(spark, data_root, tmp_path):
+    from jobsift.streaming.landing import stream_load_csv_files
+
+    lines = pd.read_parquet(f"{data_root}/odd/posting_lines.parquet")
+    paths = _write_files(lines, tmp_path / "in")
+    folder = str(tmp_path / "in" / "landing" / "postings" / "*" / "*")
+    target, quarantine, checkpoint = (str(tmp_path / n) for n in ("out", "rejected", "cp"))
+    stream_load_csv_files(spark, folder, target, quarantine, checkpoint)
+    out = stream_load_csv_files(spark, folder, target, quarantine, checkpoint)
+    want = load_postings(parse_posting_lines(read_lines(spark, f"{data_root}/odd"))).collect()
+    assert normalise((_original(paths, r[0]), *r[1:]) for r in out.collect()) == normalise(tuple(r) for r in want)
