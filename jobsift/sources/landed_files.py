@@ -30,7 +30,8 @@ def _with_path(df: DataFrame) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Physical lines of the landed files under ``folder`` (searched recursively)."""
-    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
+    files = reader.text(folder, wholetext=True)
     return lines_of_files(_with_path(files))
 
 
