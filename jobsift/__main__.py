@@ -63,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     landed.add_argument("--target", required=True)
     landed.add_argument("--quarantine", required=True)
     landed.add_argument("--checkpoint", required=True)
+    landed.add_argument(
+        "--files", action="store_true", help="landing-dir receives the CSV files themselves, not line tables"
+    )
     return parser
 
 
@@ -86,9 +89,8 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.topic_dir, args.target, args.checkpoint, args.buckets, args.files_per_trigger
         ).groupBy().count()
     else:
-        result = stream_landing.stream_load_landed_files(
-            spark, args.landing_dir, args.target, args.quarantine, args.checkpoint
-        ).groupBy("input").count()
+        load = stream_landing.stream_load_csv_files if args.files else stream_landing.stream_load_landed_files
+        result = load(spark, args.landing_dir, args.target, args.quarantine, args.checkpoint).groupBy("input").count()
     result.show(truncate=False)
 
 
