@@ -115,8 +115,8 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def load_summary(parsed: DataFrame) -> DataFrame:
     """Per file: lines, blank lines, data lines and quarantined lines (one pass)."""
-    return parsed.groupBy("file_path").agg(
-        F.first("input").alias("input"),
+    # input is a function of file_path, so grouping by both keeps one row per file.
+    return parsed.groupBy("file_path", "input").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == "blank").alias("blank_lines"),
         F.count_if(F.col("kind") == "data").alias("data_lines"),
