@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions import round_half_up
+from jobsift.operators.joins import join_on_keys
+from jobsift.operators.quantiles import exact_median, usable
 from jobsift.operators.row_ids import with_running_totals
 from jobsift.plans.reports import job_count
 from jobsift.schema import PAYLOAD_COLUMNS, POSTING_COLUMNS
@@ -177,6 +180,29 @@ def first_seen_postings_by_day(events: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("new_postings"))
 
 
+def week_start(date_column: Column) -> Column:
+    """Monday of the ISO week holding a date (pure date arithmetic, no time zone)."""
+    return F.date_sub(date_column, (F.dayofweek(date_column) + F.lit(5)) % F.lit(7))
+
+
+def salary_trend_by_week(events: DataFrame) -> DataFrame:
+    """Per ISO week (UTC, starting Monday) of change time and job_name: the
+    distinct upsert messages, how many carry a numeric salary (neither NULL
+    nor NaN), and those salaries' rounded mean and exact median."""
+    ups = distinct_events(events).where(F.col("op") == "upsert").withColumn(
+        "week_start", week_start(utc_date("event_time"))
+    )
+    keys = ["week_start", "job_name"]
+    counts = ups.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("upserts"),
+        round_half_up(F.avg(usable("job_salary")), 2).alias("avg_salary"),
+    )
+    medians = exact_median(ups, keys, "job_salary", "median_salary")
+    return join_on_keys(counts, medians, keys).select(
+        *keys, "upserts", "salaried", "avg_salary", "median_salary"
+    )
+
+
 def run_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change message once."""
     return distinct_events(read_events(spark, data_dir))
@@ -220,6 +246,11 @@ def run_first_seen_postings_by_day(spark: SparkSession, data_dir: str) -> DataFr
     return first_seen_postings_by_day(read_events(spark, data_dir))
 
 
+def run_salary_trend_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly upserts and salary mean and median per job category."""
+    return salary_trend_by_week(read_events(spark, data_dir))
+
+
 def run_job_count_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job_count report over the merged, current posting table."""
     return job_count(merge_events(read_postings(spark, data_dir, "all"), read_events(spark, data_dir)))

@@ -92,3 +92,12 @@ SELECT date_trunc('day', event_time) AS window_start, date_trunc('day', event_ti
        job_name, COUNT(*) AS upserts
 FROM ({DISTINCT_EVENTS}) WHERE op = 'upsert' GROUP BY 1, 2, 3
 """
+
+_NUMERIC_SALARY = "CASE WHEN NOT isnan(job_salary) THEN job_salary END"
+
+SALARY_TREND_BY_WEEK_SQL = f"""
+SELECT CAST(date_trunc('week', event_time) AS DATE) AS week_start, job_name, COUNT(*) AS upserts,
+       COUNT({_NUMERIC_SALARY}) AS salaried, {rounded_mean_sql(_NUMERIC_SALARY)} AS avg_salary,
+       MEDIAN(CAST({_NUMERIC_SALARY} AS DOUBLE)) AS median_salary
+FROM ({DISTINCT_EVENTS}) WHERE op = 'upsert' GROUP BY 1, 2
+"""
