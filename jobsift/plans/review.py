@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobsift.functions import row_digest
 from jobsift.operators.joins import join_on_keys
 from jobsift.plans.events import merge_events
 from jobsift.plans.reports import BIGDATA, MAIN_REPORTS, REPORT_TABLES, category
@@ -53,11 +54,12 @@ def _keyed_diff(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFra
 
 
 def _multiset_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows are grouped by a digest of their values, so only digests are shuffled."""
     cols = [c for c in before.columns if c != "id"]
-    tagged = before.select(*cols, F.lit(1).alias("__old"), F.lit(0).alias("__new")).unionByName(
-        after.select(*cols, F.lit(0).alias("__old"), F.lit(1).alias("__new"))
-    )
-    per_row = tagged.groupBy(*cols).agg(F.sum("__old").alias("__o"), F.sum("__new").alias("__n"))
+    old = before.select(row_digest(cols, before.schema).alias("__digest"), F.lit(1).alias("__old"))
+    new = after.select(row_digest(cols, after.schema).alias("__digest"), F.lit(0).alias("__old"))
+    tagged = old.withColumn("__new", 1 - F.col("__old")).unionByName(new.withColumn("__new", 1 - F.col("__old")))
+    per_row = tagged.groupBy("__digest").agg(F.sum("__old").alias("__o"), F.sum("__new").alias("__n"))
     return per_row.agg(
         F.coalesce(F.sum(F.greatest(F.col("__n") - F.col("__o"), F.lit(0))), F.lit(0)).alias("added"),
         F.coalesce(F.sum(F.greatest(F.col("__o") - F.col("__n"), F.lit(0))), F.lit(0)).alias("removed"),
