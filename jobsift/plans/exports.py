@@ -37,6 +37,20 @@ def export_table(
     return read_jdbc(spark, target, target_table or table)
 
 
+def export_append(
+    spark: SparkSession,
+    table: str,
+    target: JdbcTarget,
+    target_table: str | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """Append catalog table ``table`` to the database table (created when
+    missing; nothing is updated or removed) and return the rows read back."""
+    if table not in REPORT_TABLES:
+        raise ValueError(f"{table!r} is not one of the report tables {REPORT_TABLES}")
+    return export_table(spark, table, target, target_table, mode="append", database=database)
+
+
 def publish_all_reports(
     spark: SparkSession, target: JdbcTarget, database: str = DEFAULT_DATABASE
 ) -> DataFrame:

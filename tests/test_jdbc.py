@@ -70,7 +70,7 @@ def test_publish_all_reports_overwrites_each_table(spark, sf001, monkeypatch):
         published = {r.table_name: r.row_count for r in exports.publish_all_reports(spark, target, "test_publish").collect()}
         assert published == saved
     assert {mode for _, mode in fake.writes} == {"overwrite"}
-    back = exports.export_table(spark, "job_count", target, mode="append", database="test_publish")
+    back = exports.export_append(spark, "job_count", target, database="test_publish")
     assert back.count() == 2 * saved["job_count"]
 
 
