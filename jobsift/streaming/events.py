@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,6 +219,7 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 _VALUES = ["company_local", "job_name", "salary_kind", "salary_value"]
+_CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
 
 
 def _cell(value):
@@ -237,7 +239,8 @@ def _posting_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     (posting_id,) = key
     best = None
     for pdf in batches:
-        top = pdf.sort_values(["event_us", "event_id"]).iloc[-1]
+        last = int(np.lexsort((pdf["event_id"].to_numpy(), pdf["event_us"].to_numpy()))[-1])
+        top = pdf.iloc[last]
         if best is None or _event_key(top) > _event_key(best):
             best = top
     old = state.get if state.exists else None
@@ -251,7 +254,7 @@ def _posting_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         rows.append((posting_id, 1, *new_values))
     state.update((int(best["event_us"]), int(best["event_id"]), best["op"], *new_values))
     if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
+        yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
 
 
 def posting_changes(events: DataFrame) -> DataFrame:
