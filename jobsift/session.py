@@ -16,16 +16,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or a directory already set on the
     SparkContext).  Only where neither is set does it fall back to a
     ``_checkpoints`` folder under the catalog warehouse, which on a cluster
-    lives on shared storage like the tables themselves.
+    lives on shared storage like the tables themselves.  Jobs here only
+    write Parquet into this folder, so a session without a SparkContext
+    (Spark Connect) works from the configuration alone.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_checkpoints"
+    if sc is None:
+        return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -83,8 +90,13 @@ class scratch_scope:
 
 
 def _delete_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder through the Hadoop file system of its URI (local, HDFS, object stores)."""
-    jvm = spark.sparkContext._jvm
+    """Remove a folder through the Hadoop file system of its URI (local, HDFS,
+    object stores).  Without a local JVM (Spark Connect) the folder is left to
+    the checkpoint folder's retention."""
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:
+        return
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
