@@ -10,3 +10,15 @@ def test_refresh_command(spark, sf001, capsys):
     out = capsys.readouterr().out
     assert "avg_salary" in out and "web" in out
     assert spark.catalog.tableExists("test_cli.avg_salary")
+
+
+def test_csv_files_command(spark, data_root, tmp_path, capsys):
+    import pandas as pd
+
+    from tests.test_landed_files import _write_files
+
+    _write_files(pd.read_parquet(f"{data_root}/odd/posting_lines.parquet"), tmp_path)
+    main(["--no-tune", "csv", "--files", "--data-dir", str(tmp_path), "--database", "test_cli_files"])
+    out = capsys.readouterr().out
+    assert "job_order_salary" in out
+    assert spark.table("test_cli_files.bigdata").count() > 0
