@@ -134,3 +134,25 @@ def test_nan_and_number_in_one_group(spark):
     rng = reports.max_min_salary(df).first()
     assert avg.average_job_salary != avg.average_job_salary
     assert rng.max_salary != rng.max_salary and rng.min_salary == 1.0
+
+
+def test_merge_reads_the_posting_table_once(spark, sf001):
+    from jobsift.plans.events import merge_events
+    from jobsift.sources.tables import read_events
+
+    plan = _plan(merge_events(read_postings(spark, sf001, "all"), read_events(spark, sf001)))
+    scans = [line for line in plan.splitlines() if line.startswith("Location:") and "job_postings.parquet" in line]
+    assert len(scans) == 1
+
+
+def test_duplicate_id_shuffle_carries_no_posting_text(spark, sf001):
+    from jobsift.plans.quality import duplicate_id_report
+
+    plan = _plan(duplicate_id_report(read_postings(spark, sf001, "all")))
+    # In the formatted plan each operator's details list its input columns;
+    # no aggregate key or exchange input may hold the posting text.
+    aggregate_keys = [line for line in plan.splitlines() if line.strip().startswith("Keys [")]
+    assert aggregate_keys and all("demand" not in line for line in aggregate_keys)
+    sections = plan.split("\n\n")
+    exchange_inputs = [sec for sec in sections if ") Exchange" in sec]
+    assert exchange_inputs and all("demand" not in sec for sec in exchange_inputs)
