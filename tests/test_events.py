@@ -35,3 +35,34 @@ def test_merge_is_idempotent(spark, data_root):
     once = events.merge_events(read_postings(spark, data_dir, "all"), ev)
     twice = events.merge_events(once, ev.unionByName(ev))
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+
+
+def test_latest_event_rules_on_hand_built_messages(spark):
+    from datetime import datetime
+
+    from jobsift.schema import EVENT_SCHEMA
+
+    def msg(event_id, posting, op, minute, salary=None, arrival=None):
+        t = datetime(2026, 1, 1, 0, minute)
+        payload = ("job", None, "北京", None, None, salary, None, None) if op == "upsert" else (None,) * 8
+        return (event_id, posting, op, t, arrival or t, *payload)
+
+    # Made-up change messages for the test.
+    rows = [
+        msg(1, "P", "upsert", 1, 10.0),
+        msg(2, "P", "upsert", 2, 20.0),
+        msg(3, "P", "upsert", 0, 5.0, arrival=datetime(2026, 1, 3)),  # late and older: never the latest
+        msg(1, "P", "upsert", 1, 10.0),  # a redelivery
+        msg(4, "Q", "upsert", 1, 7.0),
+        msg(5, "Q", "delete", 1),  # same change time, greater id: wins
+    ]
+    ev = spark.createDataFrame(rows, EVENT_SCHEMA)
+    current = [(r.posting_id, r.job_salary) for r in events.current_postings(ev).collect()]
+    assert current == [("P", 20.0)]
+    history = {(r.posting_id, r.version): r for r in events.posting_history(ev).collect()}
+    assert [history[("P", v)].job_salary for v in (1, 2, 3)] == [5.0, 10.0, 20.0]
+    assert history[("P", 3)].is_current and not history[("P", 2)].is_current
+    assert history[("Q", 1)].valid_to == history[("Q", 1)].valid_from and not history[("Q", 1)].is_current
+    changes = [(r.version, r.old_salary, r.new_salary) for r in events.salary_change_log(ev).orderBy("version").collect()]
+    assert changes == [(2, 5.0, 10.0), (3, 10.0, 20.0)]
+    assert events.distinct_events(ev).count() == 5
