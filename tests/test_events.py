@@ -9,7 +9,11 @@ from tests.conftest import assert_same_rows
 
 CASES = [
     ("dedup_events", events.run_dedup_events, events_sql.DEDUP_EVENTS_SQL),
-    ("current_postings_from_events", events.run_current_postings_from_events, events_sql.CURRENT_POSTINGS_FROM_EVENTS_SQL),
+    (
+        "current_postings_from_events",
+        events.run_current_postings_from_events,
+        events_sql.CURRENT_POSTINGS_FROM_EVENTS_SQL,
+    ),
     ("merge_events_into_postings", events.run_merge_events_into_postings, events_sql.MERGE_EVENTS_INTO_POSTINGS_SQL),
     ("posting_history", events.run_posting_history, events_sql.POSTING_HISTORY_SQL),
     ("salary_change_log", events.run_salary_change_log, events_sql.SALARY_CHANGE_LOG_SQL),
@@ -63,6 +67,7 @@ def test_latest_event_rules_on_hand_built_messages(spark):
     assert [history[("P", v)].job_salary for v in (1, 2, 3)] == [5.0, 10.0, 20.0]
     assert history[("P", 3)].is_current and not history[("P", 2)].is_current
     assert history[("Q", 1)].valid_to == history[("Q", 1)].valid_from and not history[("Q", 1)].is_current
-    changes = [(r.version, r.old_salary, r.new_salary) for r in events.salary_change_log(ev).orderBy("version").collect()]
+    log = events.salary_change_log(ev).orderBy("version").collect()
+    changes = [(r.version, r.old_salary, r.new_salary) for r in log]
     assert changes == [(2, 5.0, 10.0), (3, 10.0, 20.0)]
     assert events.distinct_events(ev).count() == 5
