@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from jobsift.plans import exports, landing, reports
 from jobsift.session import DEFAULT_DATABASE
 from jobsift.sources.jdbc import JdbcTarget
+from jobsift.sources.tables import read_postings
 from jobsift.streaming import events as stream_events
 from jobsift.streaming import landing as stream_landing
 from jobsift.tuning import tune_for_input
@@ -38,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--data-dir", required=True)
     refresh.add_argument("--database", default=DEFAULT_DATABASE)
     refresh.add_argument("--reports", nargs="*", choices=reports.REPORT_TABLES)
+    refresh.add_argument("--parallel-jobs", type=int, default=4, help="report writes submitted at the same time")
 
     csv = sub.add_parser("csv", help="build and save the seven reports from landed CSV files or lines")
     csv.add_argument("--data-dir", required=True)
@@ -76,7 +78,13 @@ def main(argv: list[str] | None = None) -> None:
     if source and not args.no_tune:
         tune_for_input(spark, source)
     if args.command == "refresh":
-        result = reports.refresh_all_reports(spark, args.data_dir, args.database, args.reports)
+        result = reports.build_reports(
+            read_postings(spark, args.data_dir, "all"),
+            read_postings(spark, args.data_dir, "demo"),
+            args.database,
+            args.reports,
+            args.parallel_jobs,
+        )
     elif args.command == "csv" and args.files:
         result = landing.run_refresh_reports_from_files(spark, args.data_dir, args.database)
     elif args.command == "csv":
