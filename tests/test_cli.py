@@ -22,3 +22,18 @@ def test_csv_files_command(spark, data_root, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "job_order_salary" in out
     assert spark.table("test_cli_files.bigdata").count() > 0
+
+
+def test_publish_command_uses_environment_settings(spark, sf001, monkeypatch, capsys):
+    from jobsift.plans import exports
+    from tests.test_jdbc import _FakeDatabase
+
+    fake = _FakeDatabase()
+    monkeypatch.setattr(exports, "write_jdbc", fake.write)
+    monkeypatch.setattr(exports, "read_jdbc", fake.read)
+    # Made-up connection settings for the test.
+    monkeypatch.setenv("JOBSIFT_JDBC_URL", "jdbc:mysql://db.example:3306/jobs")
+    main(["--no-tune", "refresh", "--data-dir", sf001, "--database", "test_cli_publish"])
+    main(["publish", "--database", "test_cli_publish"])
+    assert set(fake.tables) == {"web", "java", "bigdata", "avg_salary", "max_min_salary", "job_count", "job_order_salary"}
+    assert "job_order_salary" in capsys.readouterr().out
