@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from jobsift.operators.joins import join_on_keys
 from jobsift.schema import POSTING_COLUMNS
-from jobsift.session import DEFAULT_DATABASE
+from jobsift.session import DEFAULT_DATABASE, materialize, scratch_scope
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import read_postings
 
@@ -119,7 +119,12 @@ def baseline_predict(training: DataFrame, rows: DataFrame, name: str = "baseline
 
 def evaluate(postings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Held-out mean absolute error of the model and of the per-job mean baseline."""
-    training, holdout = split_holdout(labelled(postings), seed)
+    return evaluate_labelled(labelled(postings), seed)
+
+
+def evaluate_labelled(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """:func:`evaluate` over rows already reduced by :func:`labelled`."""
+    training, holdout = split_holdout(rows, seed)
     scored = baseline_predict(training, predict(fit(training), holdout))
     return scored.agg(
         F.count(F.lit(1)).alias("holdout_rows"),
@@ -142,8 +147,12 @@ def run_salary_imputation(
     """Predict salaries for postings without one; the held-out evaluation is
     saved as table ``<table>_evaluation`` and the predictions as ``table``."""
     postings = read_postings(spark, data_dir, "all").select(*POSTING_COLUMNS)
-    save_table(evaluate(postings), f"{table}_evaluation", database)
-    save_table(impute_salaries(postings), table, database)
+    with scratch_scope(spark):
+        # The labelled rows feed the evaluation and the final fit: store them once.
+        rows = materialize(labelled(postings), "labelled-salaries")
+        save_table(evaluate_labelled(rows), f"{table}_evaluation", database)
+        targets = unlabelled(postings).select("id", "job_name", "company_local", "guimo", "work_demand")
+        save_table(predict(fit(rows), targets), table, database)
     return load_table(spark, table, database)
 
 
