@@ -48,6 +48,11 @@ def _parser() -> argparse.ArgumentParser:
         "--files", action="store_true", help="data-dir holds the landed CSV files themselves, not a lines table"
     )
 
+    tables = sub.add_parser("csv-tables", help="build and save the seven reports from headered CSV of any size")
+    tables.add_argument("--main", required=True, help="main input: a CSV file or a folder of them")
+    tables.add_argument("--second", required=True, help="second input, likewise")
+    tables.add_argument("--database", default=DEFAULT_DATABASE)
+
     publish = sub.add_parser("publish", help="copy the seven report tables to a database over JDBC")
     publish.add_argument("--database", default=DEFAULT_DATABASE)
     publish.add_argument("--url", help="JDBC URL (default: JOBSIFT_JDBC_URL)")
@@ -57,8 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     current.add_argument("--topic-dir", required=True)
     current.add_argument("--target", required=True)
     current.add_argument("--checkpoint", required=True)
-    current.add_argument("--buckets", type=int, default=64)
-    current.add_argument("--files-per-trigger", type=int, default=1)
+    current.add_argument("--files-per-trigger", type=int, help="files per micro-batch (default: all available)")
 
     landed = sub.add_parser("stream-landed", help="load landed posting files as they arrive")
     landed.add_argument("--landing-dir", required=True)
@@ -74,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"jobsift-{args.command}").getOrCreate()
-    source = getattr(args, "data_dir", None) or getattr(args, "topic_dir", None) or getattr(args, "landing_dir", None)
+    source = getattr(args, "data_dir", None) or getattr(args, "main", None) or getattr(args, "topic_dir", None) or getattr(args, "landing_dir", None)
     if source and not args.no_tune:
         tune_for_input(spark, source)
     if args.command == "refresh":
@@ -85,6 +89,8 @@ def main(argv: list[str] | None = None) -> None:
             args.reports,
             args.parallel_jobs,
         )
+    elif args.command == "csv-tables":
+        result = reports.build_reports_from_csv(spark, args.main, args.second, args.database)
     elif args.command == "csv" and args.files:
         result = landing.run_refresh_reports_from_files(spark, args.data_dir, args.database)
     elif args.command == "csv":
@@ -94,7 +100,7 @@ def main(argv: list[str] | None = None) -> None:
         result = exports.publish_all_reports(spark, target, args.database)
     elif args.command == "stream-current":
         result = stream_events.stream_current_postings(
-            spark, args.topic_dir, args.target, args.checkpoint, args.buckets, args.files_per_trigger
+            spark, args.topic_dir, args.target, args.checkpoint, args.files_per_trigger
         ).groupBy().count()
     else:
         load = stream_landing.stream_load_csv_files if args.files else stream_landing.stream_load_landed_files

@@ -18,28 +18,3 @@ def filter_equals(df: DataFrame, column: str, value: str | None) -> DataFrame:
     if value is None:
         return df.filter(F.lit(False))
     return df.filter(F.col(column) == F.lit(value))
-
-
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the named columns in the given order; repeated rows stay."""
-    return df.select(*columns)
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns (old name -> new name)."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def move_first(df: DataFrame, column: str = "id") -> DataFrame:
-    """Move ``column`` to the front and keep the other columns in order."""
-    return df.select(column, *[c for c in df.columns if c != column])
-
-
-def sort_by(df: DataFrame, order: Iterable[Column]) -> DataFrame:
-    """Global sort by the given sort expressions (range-partitioned by Spark)."""
-    return df.orderBy(*order)
-
-
-def preview(df: DataFrame, order: Iterable[Column], n: int = 20) -> DataFrame:
-    """The first ``n`` rows in ``order``: a top-k, planned as TakeOrderedAndProject."""
-    return df.orderBy(*order).limit(n)

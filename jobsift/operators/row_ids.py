@@ -8,14 +8,14 @@ is stored once as Parquet in the shared checkpoint folder (see
 ``jobsift.session.materialize``), which fixes every row's position and lets
 the counting pass read only the position column.  Per-partition row counts
 (one row per range partition, a proven size bound) become running offsets
-that are broadcast back.
+that are joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.session import materialize
@@ -23,17 +23,6 @@ from jobsift.session import materialize
 # The position tag is monotonically_increasing_id(): partition index in the
 # upper 31 bits, row index within the partition in the lower 33 bits.
 _ROW_BITS = 33
-# Offsets are broadcast only while the partition count stays under this bound.
-MAX_BROADCAST_PARTITIONS = 200_000
-
-
-def planned_partitions(spark: SparkSession) -> int:
-    """Upper bound on the partitions of a range repartition without an explicit
-    count (adaptive execution may only coalesce them), hence on the rows of an
-    offsets table."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, int(initial)) if initial else shuffle
 
 
 def with_row_id(
@@ -51,7 +40,6 @@ def with_row_id(
     tie, pos = "__row_tie", "__row_pos"
     keys = list(order) + [F.col(tie).asc()]
     ranged = df.withColumn(tie, F.monotonically_increasing_id()).repartitionByRange(*keys)
-    parts = planned_partitions(df.sparkSession)
     tagged = materialize(
         ranged.sortWithinPartitions(*keys).withColumn(pos, F.monotonically_increasing_id()).drop(tie),
         "row-ids",
@@ -66,8 +54,6 @@ def with_row_id(
         "__first",
         F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
     )
-    if parts <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     numbered = tagged.join(offsets, part == F.col("__part")).withColumn(
         name, (F.col("__offset") + F.col(pos) - F.col("__first") + 1).cast("bigint")
     )
@@ -86,7 +72,7 @@ def with_running_totals(
 
     Same plan as :func:`with_row_id`: range partitions sorted on the order and
     stored once, running sums inside each partition (one range partition per
-    task), and per-partition totals turned into broadcast offsets.  ``order``
+    task), and per-partition totals turned into offsets.  ``order``
     should be unique per row for a repeatable result; a weight of ``F.lit(1)``
     gives the row number.
     """
@@ -98,7 +84,6 @@ def with_running_totals(
         .withColumn(tie, F.monotonically_increasing_id())
         .repartitionByRange(*keys)
     )
-    parts = planned_partitions(df.sparkSession)
     tagged = materialize(
         ranged.sortWithinPartitions(*keys)
         .withColumn(pos, F.monotonically_increasing_id())
@@ -114,8 +99,6 @@ def with_running_totals(
         "__part",
         *[F.coalesce(F.sum(f"__total{c}").over(before), F.lit(0)).alias(f"__offset{c}") for c in w_cols.values()],
     )
-    if parts <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     out = local.join(offsets, "__part")
     return out.select(
         *df.columns, *[(F.col(f"__offset{c}") + F.col(f"__local{c}")).alias(n) for n, c in w_cols.items()]

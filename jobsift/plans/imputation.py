@@ -1,16 +1,15 @@
 """Salary imputation for postings without a usable salary.
 
-The model is a back-off chain of group medians: the median salary of the
-posting's (job_name, work_demand) group if that group has enough labelled
-rows, else of (job_name, company_local), else (job_name, guimo), else
-job_name, else all labelled rows.  Medians minimise absolute error and ignore
-the extreme salaries a mean is pulled by.  Each level is one grouped sketch
-aggregate (``percentile_approx``, merged map-side) and prediction is a chain
-of joins against those per-group tables, so fitting and scoring scale with the
-data and no group is gathered into one task.
-
-Evaluation holds out a tenth of the labelled rows, chosen by a hash of the
-row and a seed (repeatable, independent of partitioning), and compares the
+The model is a chain of group medians, from all labelled rows over the
+posting's job_name to (job_name, guimo), (job_name, company_local) and
+(job_name, work_demand).  Each level's median is weighed against the estimate
+so far by its number of rows, so a small group moves it a little and a large one
+decides.  Medians minimise absolute error and ignore the extreme salaries a
+mean is pulled by.  Each level is one grouped sketch aggregate
+(``percentile_approx``, merged map-side) and prediction is a chain of joins
+against those per-group tables, so no group is gathered into one task.
+
+Evaluation holds out a random tenth of the labelled rows and compares the
 held-out mean absolute error with the baseline of predicting the training mean
 salary of the row's job_name (the overall mean for unseen names).
 """
@@ -28,16 +27,19 @@ from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import read_postings
 
 FEATURES = ["job_name", "company_local", "guimo", "work_demand"]
-# Back-off levels, most specific first; the empty level is the overall median.
+# Levels from the most general, the median of all rows, to the most specific.
 LEVELS: list[list[str]] = [
-    ["job_name", "work_demand"],
-    ["job_name", "company_local"],
-    ["job_name", "guimo"],
-    ["job_name"],
     [],
+    ["job_name"],
+    ["job_name", "guimo"],
+    ["job_name", "company_local"],
+    ["job_name", "work_demand"],
 ]
-MIN_SUPPORT = 20
-HOLDOUT_BUCKETS = 10
+# Rows that the estimate so far counts for against a group's own median.
+PRIOR_ROWS = 20
+HOLDOUT_SHARE = 0.1
+# Salaries are 32-bit floats; predictions stay finite where labels are not.
+_LARGEST = 3.4e38
 DEFAULT_SEED = 17
 
 REPORT_SCHEMA = T.StructType(
@@ -51,12 +53,16 @@ REPORT_SCHEMA = T.StructType(
 
 def _label() -> Column:
     s = F.col("job_salary").cast("double")
-    return F.when(s.isNotNull() & ~F.isnan(s) & (F.abs(s) != F.lit(float("inf"))), s)
+    return F.when(s.isNotNull() & ~F.isnan(s), s)
 
 
 def labelled(postings: DataFrame) -> DataFrame:
-    """Rows with a finite salary, as (features..., label)."""
-    return postings.select(*FEATURES, _label().alias("label")).where(F.col("label").isNotNull())
+    """Rows with a salary, infinite ones included, as (features..., label, draw).
+
+    ``draw`` is a random number per row; store the rows before splitting on it.
+    """
+    rows = postings.select(*FEATURES, _label().alias("label")).where(F.col("label").isNotNull())
+    return rows.withColumn("draw", F.rand(DEFAULT_SEED))
 
 
 def unlabelled(postings: DataFrame) -> DataFrame:
@@ -65,14 +71,10 @@ def unlabelled(postings: DataFrame) -> DataFrame:
     return postings.where(s.isNull() | F.isnan(s))
 
 
-def split_holdout(rows: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """(training, held-out): a tenth of rows by a seeded hash of the row."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns], F.lit(seed)), F.lit(HOLDOUT_BUCKETS))
-    tagged = rows.withColumn("__bucket", bucket)
-    return (
-        tagged.where(F.col("__bucket") != 0).drop("__bucket"),
-        tagged.where(F.col("__bucket") == 0).drop("__bucket"),
-    )
+def split_holdout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(training, held-out): a random tenth of stored :func:`labelled` rows, equal
+    rows independently of each other."""
+    return rows.where(F.col("draw") >= HOLDOUT_SHARE), rows.where(F.col("draw") < HOLDOUT_SHARE)
 
 
 def _attach_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
@@ -94,18 +96,16 @@ def fit(training: DataFrame) -> list[DataFrame]:
 
 
 def predict(model: list[DataFrame], rows: DataFrame, name: str = "predicted_salary") -> DataFrame:
-    """Add ``name``: the most specific level's median with enough support."""
-    out = rows
-    choices = []
+    """Add ``name``: the levels' medians, each weighed by its number of rows."""
+    out, value = rows, F.lit(0.0)
     for i, (keys, table) in enumerate(zip(LEVELS, model)):
-        if keys:
-            out = join_on_keys(out, table, keys, "left")
-            choices.append(F.when(F.col(f"__n{i}") >= MIN_SUPPORT, F.col(f"__med{i}")))
-        else:
-            out = _attach_single_row(out, table)
-            choices.append(F.col(f"__med{i}"))
-    value = F.greatest(F.coalesce(*choices, F.lit(0.0)), F.lit(0.0))
-    helper = [c for c in out.columns if c.startswith("__med") or c.startswith("__n")]
+        out = join_on_keys(out, table, keys, "left") if keys else _attach_single_row(out, table)
+        n = F.coalesce(F.col(f"__n{i}"), F.lit(0))
+        prior = PRIOR_ROWS if keys else 0
+        median = F.least(F.greatest(F.col(f"__med{i}"), F.lit(0.0)), F.lit(_LARGEST))
+        out = out.withColumn(f"__value{i}", F.when(n > 0, (median * n + value * prior) / (n + prior)).otherwise(value))
+        value = F.col(f"__value{i}")
+    helper = [c for c in out.columns if c.startswith(("__med", "__n", "__value"))]
     return out.withColumn(name, value.cast("double")).drop(*helper)
 
 
@@ -117,14 +117,10 @@ def baseline_predict(training: DataFrame, rows: DataFrame, name: str = "baseline
     return joined.withColumn(name, F.coalesce("__job_mean", "__all_mean")).drop("__job_mean", "__all_mean")
 
 
-def evaluate(postings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Held-out mean absolute error of the model and of the per-job mean baseline."""
-    return evaluate_labelled(labelled(postings), seed)
-
-
-def evaluate_labelled(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """:func:`evaluate` over rows already reduced by :func:`labelled`."""
-    training, holdout = split_holdout(rows, seed)
+def evaluate(rows: DataFrame) -> DataFrame:
+    """Held-out mean absolute error of the model and of the per-job mean
+    baseline, from stored :func:`labelled` rows."""
+    training, holdout = split_holdout(rows)
     scored = baseline_predict(training, predict(fit(training), holdout))
     return scored.agg(
         F.count(F.lit(1)).alias("holdout_rows"),
@@ -150,7 +146,7 @@ def run_salary_imputation(
     with scratch_scope(spark):
         # The labelled rows feed the evaluation and the final fit: store them once.
         rows = materialize(labelled(postings), "labelled-salaries")
-        save_table(evaluate_labelled(rows), f"{table}_evaluation", database)
+        save_table(evaluate(rows), f"{table}_evaluation", database)
         targets = unlabelled(postings).select("id", "job_name", "company_local", "guimo", "work_demand")
         save_table(predict(fit(rows), targets), table, database)
     return load_table(spark, table, database)
@@ -158,4 +154,4 @@ def run_salary_imputation(
 
 def run_salary_imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out mean absolute error of the imputation model and of the baseline."""
-    return evaluate(read_postings(spark, data_dir, "all"))
+    return evaluate(materialize(labelled(read_postings(spark, data_dir, "all")), "labelled-salaries"))

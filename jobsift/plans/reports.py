@@ -21,6 +21,7 @@ from jobsift.operators.row_ids import with_row_id
 from jobsift.schema import POSTING_COLUMNS
 from jobsift.session import DEFAULT_DATABASE, materialize, scratch_scope
 from jobsift.sources.catalog import load_table, save_table
+from jobsift.sources.csv import read_postings_csv
 from jobsift.sources.tables import read_postings
 
 # Categories the extracts keep, matched exactly, and the input each reads.
@@ -245,6 +246,24 @@ def run_top_salary_preview(spark: SparkSession, data_dir: str, n: int = 20) -> D
     return top_salary_preview(read_postings(spark, data_dir, "all"), n)
 
 
+def build_reports_from_csv(
+    spark: SparkSession, main: str, second: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Build and save the seven reports from headered CSV with one row per line.
+
+    ``main`` and ``second`` are files or folders of files; large files are read
+    in several parts at once.  Returns ``table_name, input_rows, row_count``.
+    """
+    with scratch_scope(spark):
+        # Parsed once: every report reads the stored copies.
+        paths = {"main": main, "second": second}
+        inputs = {name: materialize(read_postings_csv(spark, path), f"{name}-csv") for name, path in paths.items()}
+        rows = {name: df.count() for name, df in inputs.items()}
+        saved = build_reports(inputs["main"], inputs["second"], database, main_is_stored=True).collect()
+    counts = [(r.table_name, rows["second" if r.table_name == "bigdata" else "main"], r.row_count) for r in saved]
+    return spark.createDataFrame(counts, "table_name string, input_rows bigint, row_count bigint")
+
+
 def run_refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven reports from the Parquet inputs, saved in the default database."""
     return refresh_all_reports(spark, data_dir)

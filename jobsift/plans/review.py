@@ -20,6 +20,7 @@ from jobsift.functions import row_digest
 from jobsift.operators.joins import join_on_keys
 from jobsift.plans.events import merge_events
 from jobsift.plans.reports import BIGDATA, MAIN_REPORTS, REPORT_TABLES, category
+from jobsift.session import materialize
 from jobsift.sources.tables import read_events, read_postings
 
 # Natural keys of the keyed reports.
@@ -96,7 +97,7 @@ def _reports_from(main: DataFrame, demo: DataFrame) -> dict[str, DataFrame]:
 def report_changes_after_merge(postings: DataFrame, demo: DataFrame, events: DataFrame) -> DataFrame:
     """How each report would change if the change stream were merged into the
     main posting table before the refresh (the second input is not merged)."""
-    merged = merge_events(postings, events)
+    merged = materialize(merge_events(postings, events), "merged-postings")
     return diff_reports(_reports_from(postings, demo), _reports_from(merged, demo))
 
 

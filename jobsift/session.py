@@ -31,6 +31,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_checkpoints"
+        local = spark.conf.get("spark.master", "").split("[")[0] == "local"
+        if not local and warehouse.partition(":")[0] in ("file", warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if sc is None:
         return configured
     sc.setCheckpointDir(configured)

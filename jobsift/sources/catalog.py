@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.session import DEFAULT_DATABASE, ensure_database
@@ -19,7 +22,16 @@ def save_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> st
     """
     ensure_database(df.sparkSession, database)
     target = qualified(name, database)
-    df.write.mode("overwrite").format("parquet").saveAsTable(target)
+    writer = df.write.mode("overwrite").format("parquet")
+    try:
+        writer.saveAsTable(target)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        # A save that was stopped has left files without a catalog entry.  They
+        # may not be ours to remove, so the table gets a folder of its own.
+        home = df.sparkSession.sql(f"DESCRIBE DATABASE `{database}`").filter("info_name = 'Location'").first()
+        writer.option("path", f"{home.info_value.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}").saveAsTable(target)
     return target
 
 

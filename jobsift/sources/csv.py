@@ -6,11 +6,11 @@ a header line skipped and columns bound by position; unparsable cells become
 NULL (PERMISSIVE), short rows are padded and long rows cut.
 
 Lines: ``parse_posting_lines`` applies the landing rules to a table of
-physical lines (file_path, line_no, line) with built-in string functions only:
+physical lines (file_path, line_no, line) with Spark's own CSV parser:
 line 1 of each file is a header, empty lines are skipped, cells split on commas
 with ``"`` quoting and ``\\"`` as an escaped quote, and an empty cell or ``""``
-is NULL.  A salary is kept only when it is a decimal number, ``NaN`` or
-``Infinity``; a flag only when it is true/false in any case.
+is NULL.  A salary is kept only when it is a decimal number, ``NaN`` or an
+infinity; a flag only when it is true/false in any case.
 """
 
 from __future__ import annotations
@@ -20,19 +20,22 @@ from pyspark.sql import functions as F
 
 from jobsift.schema import POSTING_COLUMNS, POSTING_SCHEMA
 
-# One cell after a separating comma: a quoted cell (escaped quotes allowed)
-# that ends at a comma or the end of the line, else everything to the next comma.
-_CELL = r',("(?:[^"\\]|\\.)*"(?=,|$)|[^,]*)'
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_SPECIAL_FLOATS = ["NaN", "Infinity", "+Infinity", "-Infinity"]
+# Cells of a line as text; a line with other than nine cells also fills the last column.
+_CELLS = ", ".join([*(f"`{c}` string" for c in POSTING_COLUMNS), "__malformed string"])
+_CSV_OPTIONS = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__malformed"}
+# A number or special value as the typed reader accepts it: outer spaces, a
+# sign, an exponent and a final d or f are allowed.
+_SALARY = (
+    r"^[\x00-\x20]*([+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)|-?Inf)[\x00-\x20]*$"
+)
 SECOND_INPUT_FILE = "demo.csv"
 
 
 def read_postings_csv(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
     """Read headered posting CSV files with the declared schema (never inferred).
 
-    Header names are ignored and cells bind by position; extra options (for
-    example ``multiLine`` or ``escape``) pass through to Spark's reader.
+    Header names are ignored and cells bind by position; other ``options`` pass
+    through to Spark's reader.  Without ``multiLine`` files are splittable.
     """
     reader = spark.read.schema(POSTING_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
     for key, value in options.items():
@@ -40,22 +43,9 @@ def read_postings_csv(spark: SparkSession, path: str | list[str], **options: str
     return reader.csv(path)
 
 
-def split_cells(line: Column) -> Column:
-    """Raw cell texts of a CSV line, quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-
-
-def cell_value(raw: Column) -> Column:
-    """Text of a raw cell: quotes removed, ``\\"`` unescaped; NULL when empty."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"$', 1), r'\\"', '"')
-    body = F.when(quoted, inner).otherwise(raw)
-    return F.when(body == F.lit(""), F.lit(None).cast("string")).otherwise(body)
-
-
 def is_valid_salary(text: Column) -> Column:
-    """A decimal number, NaN or Infinity (NULL text counts as valid: it is empty)."""
-    return text.isNull() | text.rlike(_DECIMAL) | text.isin(_SPECIAL_FLOATS)
+    """A decimal number, NaN or an infinity (NULL text counts as valid: it is empty)."""
+    return text.isNull() | text.rlike(_SALARY)
 
 
 def is_valid_flag(text: Column) -> Column:
@@ -78,21 +68,21 @@ def parse_posting_lines(lines: DataFrame) -> DataFrame:
     source = F.when(file_name == SECOND_INPUT_FILE, "demo").otherwise("all")
     staged = lines.select(
         "file_path", "line_no", "line", kind.alias("kind"), source.alias("input"),
-        F.transform(split_cells(F.col("line")), cell_value).alias("__cells"),
+        F.from_csv("line", _CELLS, _CSV_OPTIONS).alias("__cells"),
     )
-    cells = [F.get(F.col("__cells"), i) for i in range(len(POSTING_COLUMNS))]
+    cells = [F.nullif(F.col("__cells")[c], F.lit("")) for c in POSTING_COLUMNS]
     salary_text, flag_text = cells[6], cells[7]
     typed = {}
     for name, cell in zip(POSTING_COLUMNS, cells):
         if name == "job_salary":
-            typed[name] = F.when(is_valid_salary(cell), cell.cast("float"))
+            typed[name] = F.when(is_valid_salary(cell), F.trim(cell).try_cast("float"))
         elif name == "job_salary_fif":
             typed[name] = F.when(F.lower(cell) == "true", True).when(F.lower(cell) == "false", False)
         else:
             typed[name] = cell
     reason = (
         F.when(F.col("kind") != "data", F.lit(None))
-        .when(F.size("__cells") != len(POSTING_COLUMNS), "cell_count")
+        .when(F.col("__cells.__malformed").isNotNull(), "cell_count")
         .when(~is_valid_salary(salary_text), "salary")
         .when(~is_valid_flag(flag_text), "flag")
     )

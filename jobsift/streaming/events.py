@@ -1,8 +1,7 @@
 """Streaming jobs over the posting change topic.
 
-The topic is a folder of Parquet files of change messages (file names
-``posting_events*.parquet``), read in arrival order with a bounded number of
-files per micro-batch.  Messages may be delivered twice and arrive late:
+The topic is a Parquet table of change messages, one file or a folder of files,
+read as they arrive.  Messages may be delivered twice and arrive late:
 
 * current state is the streaming maximum of (event_time, event_id, ...) per
   posting, which copies cannot change and late messages only change when they
@@ -28,21 +27,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobsift.plans.events import delay_seconds
 from jobsift.schema import EVENT_SCHEMA, PAYLOAD_COLUMNS
-from jobsift.streaming.runner import job_paths, run_available
-from jobsift.streaming.sinks import DEFAULT_BUCKETS, read_batches, read_live, upsert_by_key, write_batch_partition
+from jobsift.sources.tables import table_path
+from jobsift.streaming.runner import job_paths, run_available, stream_table
+from jobsift.streaming.sinks import read_batches, read_latest, write_batch_partition
 
-TOPIC_PATTERN = "posting_events*.parquet"
 DEFAULT_CATEGORIES = ("web", "Java")
 
 
-def event_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Change messages as a stream, in file arrival order."""
-    return (
-        spark.readStream.schema(EVENT_SCHEMA)
-        .option("pathGlobFilter", TOPIC_PATTERN)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(topic_dir)
-    )
+    return stream_table(spark, topic, EVENT_SCHEMA, max_files_per_trigger)
 
 
 # --- current postings ---------------------------------------------------------
@@ -62,27 +56,29 @@ def latest_per_posting(events: DataFrame) -> DataFrame:
 
 def stream_current_postings(
     spark: SparkSession,
-    topic_dir: str,
+    topic: str,
     target: str | None = None,
     checkpoint: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Maintain the current posting table at ``target`` from the change topic
-    and return its live rows.  Each micro-batch upserts the postings it
-    touched; deleted postings become tombstones that readers skip."""
+    and return its live rows.  Each micro-batch appends the new state of
+    the postings it touched; readers take the newest and skip deleted ones."""
     target, checkpoint = job_paths(spark, "current-postings", target, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, target, ["posting_id"], F.col("op") == "upsert", buckets)
+        write_batch_partition(batch.withColumn("live", F.col("op") == "upsert"), batch_id, target)
 
-    latest = latest_per_posting(event_stream(spark, topic_dir, max_files_per_trigger))
+    latest = latest_per_posting(event_stream(spark, topic, max_files_per_trigger))
     run_available(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return read_current_postings(spark, target)
 
 
 def read_current_postings(spark: SparkSession, target: str) -> DataFrame:
-    return read_live(spark, target).select("posting_id", *PAYLOAD_COLUMNS, "last_event_time")
+    payload = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA if f.name in PAYLOAD_COLUMNS)
+    schema = f"posting_id string, {payload}, last_event_time timestamp, live boolean"
+    current = read_latest(spark, target, ["posting_id"], schema)
+    return current.select("posting_id", *PAYLOAD_COLUMNS, "last_event_time")
 
 
 # --- append-only logs ---------------------------------------------------------
@@ -93,46 +89,46 @@ def _once_per_event(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def _append_to_parquet(df: DataFrame, target: str, checkpoint: str) -> None:
+def _append_to_parquet(df: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Run the stream into the Parquet table at ``target`` and read it back."""
     run_available(df.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+    return read_batches(df.sparkSession, target, df.schema)
 
 
 def stream_category_extract(
     spark: SparkSession,
-    topic_dir: str,
+    topic: str,
     categories: Sequence[str] = DEFAULT_CATEGORIES,
     target: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append each upsert message of the chosen categories (exact names) once."""
     target, checkpoint = job_paths(spark, "category-extract", target, checkpoint)
-    events = event_stream(spark, topic_dir, max_files_per_trigger)
+    events = event_stream(spark, topic, max_files_per_trigger)
     chosen = events.where((F.col("op") == "upsert") & F.col("job_name").isin(list(categories)))
     out = _once_per_event(chosen).select(
         "event_id", "posting_id", "job_name", "event_time", "job_salary", "company_local"
     )
-    _append_to_parquet(out, target, checkpoint)
-    return spark.read.parquet(target)
+    return _append_to_parquet(out, target, checkpoint)
 
 
 def stream_late_event_log(
     spark: SparkSession,
-    topic_dir: str,
+    topic: str,
     threshold_seconds: float = 3600,
     target: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Side log of every message delivered more than ``threshold_seconds`` after its change time."""
     target, checkpoint = job_paths(spark, "late-events", target, checkpoint)
-    events = event_stream(spark, topic_dir, max_files_per_trigger)
+    events = event_stream(spark, topic, max_files_per_trigger)
     late = events.where(delay_seconds() > F.lit(float(threshold_seconds)))
     out = _once_per_event(late).select(
         "event_id", "posting_id", "op", "event_time", "arrival_time", delay_seconds().alias("delay_seconds")
     )
-    _append_to_parquet(out, target, checkpoint)
-    return spark.read.parquet(target)
+    return _append_to_parquet(out, target, checkpoint)
 
 
 # --- event-time windows -------------------------------------------------------
@@ -158,39 +154,39 @@ def _daily_upserts(events: DataFrame, delay: str | None) -> DataFrame:
 
 def stream_daily_job_counts(
     spark: SparkSession,
-    topic_dir: str,
+    topic: str,
     target: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upserts per UTC day of change time and job_name, late messages included:
-    updated windows are upserted into the table each micro-batch.  The state
+    each micro-batch appends the windows it updated and readers take the newest.  The state
     is one count per (day, job_name), so no watermark is needed to bound it."""
     target, checkpoint = job_paths(spark, "daily-job-counts", target, checkpoint)
-    counts = _daily_upserts(event_stream(spark, topic_dir, max_files_per_trigger), None)
+    counts = _daily_upserts(event_stream(spark, topic, max_files_per_trigger), None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, target, ["window_start", "job_name"], F.lit(True), buckets=8)
+        write_batch_partition(batch.withColumn("live", F.lit(True)), batch_id, target)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    return read_live(spark, target)
+    schema = "window_start timestamp, window_end timestamp, job_name string, upserts bigint, live boolean"
+    return read_latest(spark, target, ["window_start", "job_name"], schema)
 
 
 def stream_windowed_counts_watermark(
     spark: SparkSession,
-    topic_dir: str,
+    topic: str,
     delay: str = "2 days",
     target: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily upsert counts per job_name with a watermark of ``delay``:
     messages later than the watermark are dropped and each window is appended
     once, when the watermark passes its end."""
     target, checkpoint = job_paths(spark, "windowed-counts", target, checkpoint)
-    counts = _daily_upserts(event_stream(spark, topic_dir, max_files_per_trigger), delay)
-    _append_to_parquet(counts, target, checkpoint)
-    return spark.read.parquet(target)
+    counts = _daily_upserts(event_stream(spark, topic, max_files_per_trigger), delay)
+    return _append_to_parquet(counts, target, checkpoint)
 
 
 # --- counts over the current state (with retractions) --------------------------
@@ -285,9 +281,9 @@ def posting_changes(events: DataFrame) -> DataFrame:
 
 
 def _stream_changes(
-    spark: SparkSession, topic_dir: str, keys: list[str], target: str, checkpoint: str, max_files_per_trigger: int
+    spark: SparkSession, topic: str, keys: list[str], target: str, checkpoint: str, max_files_per_trigger: int | None
 ) -> None:
-    changes = posting_changes(event_stream(spark, topic_dir, max_files_per_trigger))
+    changes = posting_changes(event_stream(spark, topic, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         net = batch.groupBy(*keys).agg(F.sum("sign").cast("long").alias("delta")).where(F.col("delta") != 0)
@@ -298,17 +294,17 @@ def _stream_changes(
 
 def stream_job_count(
     spark: SparkSession,
-    topic_dir: str,
+    topic: str,
     target: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Current postings per (company_local, job_name), maintained from the
     stream: each micro-batch logs net count changes per pair; the table is
     their sum."""
     target, checkpoint = job_paths(spark, "job-count-changes", target, checkpoint)
     keys = ["company_local", "job_name"]
-    _stream_changes(spark, topic_dir, keys, target, checkpoint, max_files_per_trigger)
+    _stream_changes(spark, topic, keys, target, checkpoint, max_files_per_trigger)
     return read_job_count(spark, target)
 
 
@@ -321,16 +317,16 @@ def read_job_count(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_salary_stats(
     spark: SparkSession,
-    topic_dir: str,
+    topic: str,
     target: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Salary statistics per job_name over current postings: each micro-batch
     logs net changes per (job_name, salary); statistics come from the salary
     multiset, so changed and deleted postings stop counting."""
     target, checkpoint = job_paths(spark, "salary-changes", target, checkpoint)
-    _stream_changes(spark, topic_dir, ["job_name", "job_salary"], target, checkpoint, max_files_per_trigger)
+    _stream_changes(spark, topic, ["job_name", "job_salary"], target, checkpoint, max_files_per_trigger)
     return read_salary_stats(spark, target)
 
 
@@ -350,34 +346,34 @@ def read_salary_stats(spark: SparkSession, target: str) -> DataFrame:
 
 def run_stream_current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current postings maintained from the change topic in the data folder."""
-    return stream_current_postings(spark, data_dir)
+    return stream_current_postings(spark, table_path(data_dir, "posting_events"))
 
 
 def run_stream_category_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert messages of 'web' and 'Java', each once."""
-    return stream_category_extract(spark, data_dir)
+    return stream_category_extract(spark, table_path(data_dir, "posting_events"))
 
 
 def run_stream_late_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages delivered more than an hour late."""
-    return stream_late_event_log(spark, data_dir)
+    return stream_late_event_log(spark, table_path(data_dir, "posting_events"))
 
 
 def run_stream_daily_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily upsert counts per job, late messages included."""
-    return stream_daily_job_counts(spark, data_dir)
+    return stream_daily_job_counts(spark, table_path(data_dir, "posting_events"))
 
 
 def run_stream_windowed_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily upsert counts per job with a two-day watermark."""
-    return stream_windowed_counts_watermark(spark, data_dir)
+    return stream_windowed_counts_watermark(spark, table_path(data_dir, "posting_events"))
 
 
 def run_stream_job_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current postings per location and job from the stream."""
-    return stream_job_count(spark, data_dir)
+    return stream_job_count(spark, table_path(data_dir, "posting_events"))
 
 
 def run_stream_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary statistics per job over current postings from the stream."""
-    return stream_salary_stats(spark, data_dir)
+    return stream_salary_stats(spark, table_path(data_dir, "posting_events"))

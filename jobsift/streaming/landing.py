@@ -1,7 +1,7 @@
 """Load landed posting files as they arrive.
 
-Landed files are delivered as Parquet files of physical lines
-(``posting_lines*.parquet``: file_path, line_no, line); a landed file's lines
+Landed files are delivered as a Parquet table of physical lines (file_path,
+line_no, line), one file or a folder of files; a landed file's lines
 arrive together.  The file source records which files each micro-batch took
 in the checkpoint, and each batch's output replaces its own ``batch_id``
 partition, so after any stop and restart every file is loaded exactly once.
@@ -16,20 +16,16 @@ from jobsift.schema import LINE_SCHEMA, PARSED_LINE_SCHEMA
 from jobsift.session import scratch_path
 from jobsift.sources.csv import load_postings, parse_posting_lines, quarantine
 from jobsift.sources.landed_files import stream_landed_files
-from jobsift.streaming.runner import run_available
+from jobsift.sources.tables import table_path
+from jobsift.streaming.runner import run_available, stream_table
 from jobsift.streaming.sinks import read_batches, write_batch_partition
 
-LINES_PATTERN = "posting_lines*.parquet"
 QUARANTINE_SCHEMA = "file_path string, line_no bigint, line string, reason string"
 
 
-def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("pathGlobFilter", LINES_PATTERN)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+def line_stream(spark: SparkSession, lines_table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines of the table at ``lines_table`` as a stream."""
+    return stream_table(spark, lines_table, LINE_SCHEMA, max_files_per_trigger)
 
 
 def _load_stream(
@@ -58,16 +54,16 @@ def _load_stream(
 
 def stream_load_landed_files(
     spark: SparkSession,
-    landing_dir: str,
+    lines_table: str,
     target: str | None = None,
     quarantine_target: str | None = None,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parse newly landed lines into the typed posting table at ``target``
     (quarantined lines also go to ``quarantine_target``) and return all
     loaded rows."""
-    lines = line_stream(spark, landing_dir, max_files_per_trigger)
+    lines = line_stream(spark, lines_table, max_files_per_trigger)
     return _load_stream(spark, lines, target, quarantine_target, checkpoint)
 
 
@@ -86,4 +82,4 @@ def stream_load_csv_files(
 
 def run_stream_load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines in the data folder loaded as a stream."""
-    return stream_load_landed_files(spark, data_dir)
+    return stream_load_landed_files(spark, table_path(data_dir, "posting_lines"))

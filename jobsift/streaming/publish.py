@@ -67,15 +67,15 @@ def upsert_batch(batch: DataFrame, target: JdbcTarget, table: str) -> None:
 
 def stream_publish_current_postings(
     spark: SparkSession,
-    topic_dir: str,
+    topic: str,
     target: JdbcTarget,
     table: str = "current_postings",
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the change topic into the database table and return it read back."""
     checkpoint = checkpoint or f"{scratch_path(spark, 'publish-current')}/checkpoint"
-    latest = latest_per_posting(event_stream(spark, topic_dir, max_files_per_trigger))
+    latest = latest_per_posting(event_stream(spark, topic, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, target, table)

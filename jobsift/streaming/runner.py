@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobsift.session import scratch_path
@@ -23,3 +23,20 @@ def job_paths(spark: SparkSession, name: str, target: str | None, checkpoint: st
     checkpoint directory for a one-off run."""
     base = scratch_path(spark, name) if target is None or checkpoint is None else None
     return target or f"{base}/table", checkpoint or f"{base}/checkpoint"
+
+
+def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table at ``path`` as a stream, whether it is a folder of part
+    files or a single file.  A micro-batch takes all files available, or at
+    most ``max_files_per_trigger``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return reader.parquet(path)
+    # Only folders can be streamed: take the parent's one file of this name.
+    name = "".join(f"[{c}]" if c in "*?{}[" else c for c in location.getName())
+    return reader.option("pathGlobFilter", name).parquet(location.getParent().toString())

@@ -1,30 +1,19 @@
 """Idempotent micro-batch sinks for Parquet folders.
 
-``upsert_by_key`` keeps a keyed table partitioned into hash buckets: a batch
-rewrites only the buckets its keys fall in (dynamic partition overwrite), so
-the table is maintained by upsert rather than full rewrite.  Deleted keys
-stay as tombstone rows (``live`` false), which keeps every touched bucket
-non-empty and lets readers skip them.  ``write_batch_partition`` writes one
-micro-batch's rows under ``batch_id=N``; a retried batch replaces its own
-partition, so nothing is written twice.
+``write_batch_partition`` appends one micro-batch's rows under ``batch_id=N``; a
+retried batch replaces its own partition, so nothing is written twice and
+earlier files are never touched.  A keyed table is kept in the same way: every
+batch appends the new rows of the keys it changed, and ``read_latest`` takes
+the newest row of each key, leaving out deleted ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from jobsift.operators.joins import join_on_keys
-from jobsift.session import materialize, scratch_scope
-
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -34,44 +23,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_by_key(
-    changes: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    live: Column,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Replace the rows of ``keys`` found in ``changes`` (one row per key) in
-    the bucketed table at ``path``; rows where ``live`` is false become
-    tombstones.  Applying the same changes twice leaves the same table."""
-    spark = changes.sparkSession
-    with scratch_scope(spark):
-        # Store the batch once: a micro-batch's plan would otherwise run again
-        # for every action below.
-        staged = materialize(
-            changes.withColumn("live", live).withColumn("bucket", _bucket(keys, buckets)), "upsert-batch"
-        )
-        touched = sorted(r.bucket for r in staged.select("bucket").distinct().collect())
-        if not touched:
-            return
-        old = _read_or_none(spark, path)
-        merged = staged
-        if old is not None:
-            kept = join_on_keys(old.where(F.col("bucket").isin(touched)), staged.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(staged)
-        # Materialise before overwriting the buckets the merge was read from.
-        merged = materialize(merged, "bucket-merge")
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
-
-
-def read_live(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of a table kept by :func:`upsert_by_key`."""
-    return spark.read.parquet(path).where(F.col("live")).drop("live", "bucket")
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
+    """The newest row of each key among all batches, without rows whose ``live``
+    is false; ``schema`` (with ``live``) types the table while no batch exists."""
+    log = _read_or_none(spark, path)
+    if log is None:
+        return spark.createDataFrame([], schema).drop("live")
+    values = [c for c in log.columns if c not in {*keys, "batch_id"}]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__row"))
+    rows = newest.where("__row.live").select(*keys, *[F.col("__row")[c].alias(c) for c in values])
+    return rows.select([c for c in log.columns if c not in ("live", "batch_id")])
 
 
 def write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:

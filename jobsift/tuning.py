@@ -7,7 +7,7 @@ Hadoop file system and sets:
 * ``spark.sql.files.maxPartitionBytes`` and the adaptive advisory partition
   size to ``TARGET_PARTITION_BYTES``;
 * the adaptive initial shuffle partition count to the input size (times an
-  expansion factor for decoded rows) divided by that target, within bounds;
+  expansion factor for decoded rows) divided by that target, at least 200;
   adaptive execution then coalesces small partitions;
 * adaptive skew handling for joins, and the RocksDB state store for streams,
   whose state (one key per posting or message) can outgrow memory.
@@ -23,7 +23,6 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 # Decoded rows are larger than compressed Parquet on disk.
 EXPANSION = 3
 MIN_PARTITIONS = 200
-MAX_PARTITIONS = 100_000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,7 +37,7 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 def shuffle_partitions_for(size_bytes: int) -> int:
     """Initial shuffle partitions for an input of ``size_bytes``."""
     wanted = math.ceil(size_bytes * EXPANSION / TARGET_PARTITION_BYTES)
-    return max(MIN_PARTITIONS, min(MAX_PARTITIONS, wanted))
+    return max(MIN_PARTITIONS, wanted)
 
 
 def settings_for(size_bytes: int) -> dict[str, str]:

@@ -5,13 +5,17 @@ from __future__ import annotations
 
 import math
 import re
+import shutil
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from jobsift.plans import landing, reports
-from jobsift.schema import POSTING_COLUMNS
-from jobsift.sources.csv import read_postings_csv
+from jobsift.schema import POSTING_COLUMNS, POSTING_SCHEMA
+from jobsift.sources.catalog import save_table
+from jobsift.sources.csv import load_postings, parse_posting_lines, quarantine, read_postings_csv
+from jobsift.sources.tables import read_postings
 from tests.conftest import normalise
 
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
@@ -182,3 +186,46 @@ def test_load_summary_brute_force(spark, data_root, odd_lines):
         want.append((path, source, len(g), blank, data, int(bad.get(path, 0))))
     got = [tuple(r) for r in landing.run_load_summary(spark, f"{data_root}/odd").collect()]
     assert normalise(got) == normalise(want)
+
+
+def test_long_quoted_cells(spark):
+    cell = 'a,b \\" ' * 20_000
+    lines = [("/x/all.csv", i, f'1,web,,,,,1e1f,TRUE,"{cell}"') for i in (1, 2, 3)]
+    rows = parse_posting_lines(spark.createDataFrame(lines, "file_path string, line_no long, line string"))
+    loaded = load_postings(rows).collect()
+    assert len(loaded) == 2 and quarantine(rows).count() == 0
+    assert loaded[0].demand == cell.replace('\\"', '"') and loaded[0].job_salary == 10 and loaded[0].job_salary_fif
+
+
+def test_reports_from_csv_tables(spark, sf001, tmp_path):
+    types = [(f.name, f.dataType.simpleString()) for f in POSTING_SCHEMA]
+    tidy = [F.regexp_replace(c, r"[\n\r]", " ").alias(c) if t == "string" else F.col(c) for c, t in types]
+    for source, name in (("all", "all.csv"), ("demo", "demo.csv")):
+        postings = read_postings(spark, sf001, source).select(*tidy)
+        postings.write.option("header", True).csv(str(tmp_path / name))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        assert read_postings_csv(spark, str(tmp_path / "all.csv")).rdd.getNumPartitions() > 1
+        got = reports.build_reports_from_csv(
+            spark, str(tmp_path / "all.csv"), str(tmp_path / "demo.csv"), "test_csv_tables"
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = {r.table_name: r.row_count for r in reports.run_refresh_all_reports(spark, sf001).collect()}
+    assert {r.table_name: r.row_count for r in got} == want
+    inputs = {s: read_postings(spark, sf001, s).count() for s in ("all", "demo")}
+    assert all(r.input_rows == inputs["demo" if r.table_name == "bigdata" else "all"] for r in got)
+
+
+def test_save_after_an_interrupted_one(spark, sf001, tmp_path):
+    saved = spark.range(3)
+    save_table(saved, "interrupted", "test_interrupted")
+    folder = spark.table("test_interrupted.interrupted").inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    kept = tmp_path / "kept"
+    shutil.copytree(folder, kept)
+    spark.sql("DROP TABLE test_interrupted.interrupted")
+    shutil.copytree(kept, folder)  # files without a catalog entry
+    for n in (5, 4):
+        save_table(spark.range(n), "interrupted", "test_interrupted")
+        assert spark.table("test_interrupted.interrupted").count() == n

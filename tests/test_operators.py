@@ -22,13 +22,6 @@ def test_basic_operators(spark):
     df = _postings(spark, [("web", "北京", 1.0), ("Web", None, 2.0), (None, "上海", None), ("web", "上海", 3.0)])
     assert basic.filter_equals(df, "job_name", "web").count() == 2
     assert basic.filter_equals(df, "job_name", None).count() == 0
-    assert basic.project(df, ["job_salary", "id"]).columns == ["job_salary", "id"]
-    assert basic.rename(df, {"job_salary": "salary"}).columns[6] == "salary"
-    assert basic.move_first(df, "demand").columns[:2] == ["demand", "id"]
-    ordered = [r.company_local for r in basic.sort_by(df, [F.col("company_local").asc_nulls_first()]).collect()]
-    assert ordered == [None, "上海", "上海", "北京"]
-    top = basic.preview(df, [F.col("job_salary").desc_nulls_last()], 2).collect()
-    assert [r.job_salary for r in top] == [3.0, 2.0]
 
 
 job_names = st.sampled_from(["web", "Web", "web ", "Java", "大数据", None])

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from jobsift.streaming.sinks import read_batches, read_live, upsert_by_key, write_batch_partition
+from jobsift.streaming.sinks import read_batches, read_latest, write_batch_partition
 from tests.conftest import normalise
 
 
@@ -12,17 +10,17 @@ def _rows(df):
     return normalise(tuple(r) for r in df.collect())
 
 
-def test_upsert_by_key_is_idempotent_and_deletes(spark, tmp_path):
-    path = str(tmp_path / "current")
-    schema = "k string, op string, v double"
-    first = spark.createDataFrame([("a", "upsert", 1.0), ("b", "upsert", 2.0), (None, "upsert", 3.0)], schema)
-    upsert_by_key(first, path, ["k"], F.col("op") == "upsert", buckets=4)
-    second = spark.createDataFrame([("a", "delete", None), ("b", "upsert", 5.0), (None, "upsert", 4.0)], schema)
-    upsert_by_key(second, path, ["k"], F.col("op") == "upsert", buckets=4)
-    once = _rows(read_live(spark, path))
-    upsert_by_key(second, path, ["k"], F.col("op") == "upsert", buckets=4)
-    assert _rows(read_live(spark, path)) == once
-    assert once == normalise([("b", "upsert", 5.0), (None, "upsert", 4.0)])
+def test_latest_rows_win_and_earlier_files_stay(spark, tmp_path):
+    path, schema = str(tmp_path / "current"), "k string, live boolean, v double"
+    first = spark.createDataFrame([("a", True, 1.0), ("b", True, 2.0), (None, True, 3.0)], schema)
+    write_batch_partition(first, 0, path)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "current").rglob("*.parquet")}
+    second = spark.createDataFrame([("a", False, None), ("b", True, 5.0), (None, True, 4.0)], schema)
+    for _ in range(2):  # a batch repeated after a stop
+        write_batch_partition(second, 1, path)
+        assert _rows(read_latest(spark, path, ["k"], schema)) == normalise([("b", 5.0), (None, 4.0)])
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+    assert read_latest(spark, str(tmp_path / "none"), ["k"], schema).columns == ["k", "v"]
 
 
 def test_batch_partition_replaced_on_retry(spark, tmp_path):

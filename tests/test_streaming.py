@@ -55,7 +55,7 @@ def _restartable(tmp_path, topic, run):
 
 
 def test_current_postings_with_restart(spark, topic, batch_events, tmp_path):
-    out = _restartable(tmp_path, topic, lambda d, t, c: streams.stream_current_postings(spark, d, t, c, buckets=8))
+    out = _restartable(tmp_path, topic, lambda d, t, c: streams.stream_current_postings(spark, d, t, c, 1))
     _same(out, events.current_postings(batch_events))
 
 
@@ -187,3 +187,27 @@ def test_daily_job_counts_with_restart(spark, topic, batch_events, tmp_path):
     out = _restartable(tmp_path, topic, lambda d, t, c: streams.stream_daily_job_counts(spark, d, t, c))
     full = streams.stream_daily_job_counts(spark, topic)
     _same(out, full)
+
+
+STREAMS = {
+    "current": streams.run_stream_current_postings,
+    "extract": streams.run_stream_category_extract,
+    "count": streams.run_stream_job_count,
+    "daily": streams.run_stream_daily_job_counts,
+    "stats": streams.run_stream_salary_stats,
+    "late": streams.run_stream_late_event_log,
+    "windows": streams.run_stream_windowed_counts_watermark,
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_read_file_folder_and_empty_tables_alike(spark, data_root, tmp_path, name):
+    table = pq.read_table(f"{data_root}/sf0.001/posting_events.parquet")
+    for kind, size in (("folder", table.num_rows // 3), ("empty", 0)):
+        (tmp_path / kind / "posting_events.parquet").mkdir(parents=True)
+        for i in range(4 if size else 0):
+            pq.write_table(table.slice(i * size, size), tmp_path / kind / "posting_events.parquet" / f"part-{i}.parquet")
+    whole = STREAMS[name](spark, f"{data_root}/sf0.001")
+    _same(STREAMS[name](spark, str(tmp_path / "folder")), whole)
+    empty = STREAMS[name](spark, str(tmp_path / "empty"))
+    assert empty.columns == whole.columns and empty.count() == 0

@@ -10,7 +10,7 @@ GIB = 1024**3
 def test_partitions_scale_with_input_within_bounds():
     assert tuning.shuffle_partitions_for(0) == tuning.MIN_PARTITIONS
     assert tuning.shuffle_partitions_for(100 * GIB) == 1200
-    assert tuning.shuffle_partitions_for(100 * 1024 * GIB) == tuning.MAX_PARTITIONS
+    assert tuning.shuffle_partitions_for(100 * 1024 * GIB) == 100 * 1024 * GIB * tuning.EXPANSION // tuning.TARGET_PARTITION_BYTES
 
 
 def test_settings_measure_the_folder(spark, sf001):
