@@ -202,7 +202,7 @@ def test_reports_from_csv_tables(spark, sf001, tmp_path):
     tidy = [F.regexp_replace(c, r"[\n\r]", " ").alias(c) if t == "string" else F.col(c) for c, t in types]
     for source, name in (("all", "all.csv"), ("demo", "demo.csv")):
         postings = read_postings(spark, sf001, source).select(*tidy)
-        postings.write.option("header", True).csv(str(tmp_path / name))
+        postings.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / name))
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
     try:
