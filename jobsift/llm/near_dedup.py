@@ -162,12 +162,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _compare_blocks(percent: int):
-    """Links between texts of different components among up to two blocks of a family."""
+    """Links that connect the components among up to two blocks of a family."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [_unpack(s) for s in rows["shingles"]]
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        component, node = rows["component"].to_numpy(), rows["node"].to_numpy()
+        component, node = rows["component"].to_numpy(copy=True), rows["node"].to_numpy()
         block, both = rows["block"].to_numpy(), rows["low"].iloc[0] != rows["high"].iloc[0]
         # Where each shingle occurs: texts sorted by shingle.
         flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -185,9 +185,11 @@ def _compare_blocks(percent: int):
             similar[:i] = False
             if both:
                 similar &= block != block[i]
-            # One link to each other component is enough.
+            # One link to each other component is enough, and joins them here too.
             others, place = np.unique(component[similar], return_index=True)
-            found += [(node[i], b) for b in node[similar][place]]
+            if len(others):
+                found += [(node[i], b) for b in node[similar][place]]
+                component[np.isin(component, others)] = component[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return compare
@@ -227,14 +229,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
         .filter("pair AND all_seen").select("bucket")
     )
     open_members = materialize(
-        labelled.join(mixed.filter("low <> high").select("bucket"), "bucket").join(settled, "bucket", "left_anti"),
+        labelled.join(mixed.filter("low <> high").select("bucket", "low"), "bucket").join(settled, "bucket", "left_anti"),
         "open-buckets",
     )
-    families = connected_components(open_members.select(F.col("node").alias("a"), F.col("centre").alias("b")))
-    members = (
-        open_members.select("node", "component").distinct().join(families.withColumnRenamed("component", "family"), "node", "left")
-        .withColumn("family", F.coalesce("family", "node"))
-    )
+    # Components that share a bucket form a family.
+    families = connected_components(open_members.select(F.col("component").alias("a"), F.col("low").alias("b")))
+    families = families.select(F.col("node").alias("component"), F.col("component").alias("family"))
+    members = open_members.select("node", "component").distinct().join(families, "component", "left")
+    members = members.withColumn("family", F.coalesce("family", "component"))
     blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     dealt = (
         members.join(blocks, "family")

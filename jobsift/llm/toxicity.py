@@ -34,7 +34,7 @@ SAMPLE_TEXTS = 20_000
 # Context lengths in bytes; those up to SHARED are shared by both classes.
 ORDERS = (0, 1, 2, 3, 5, 7)
 SHARED = 1
-CELL_BITS = 20
+CELL_BITS = 19
 
 _DISCOUNT = 0.75
 _LEVELS = (1, 2, 3, 4, 5)
@@ -71,7 +71,13 @@ def _spelling_counts(texts: DataFrame) -> DataFrame:
     """``slot, cell, context, toxic, ordinary``: in how many words of how many
     texts each byte follows each context; a word counts once per text."""
 
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        keys, toxic, ordinary = np.concatenate(parts, axis=1)
+        keys, at = np.unique(keys, return_inverse=True)
+        return np.stack([keys, *(np.bincount(at, n, len(keys)).astype(np.int64) for n in (toxic, ordinary))])
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [[np.zeros((3, 0), np.int64)] for _ in ORDERS]
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
             for row, offsets, data in text_slices(batch.column(0)):
@@ -86,15 +92,14 @@ def _spelling_counts(texts: DataFrame) -> DataFrame:
                     cell, context = _cells(bytes_, place, begin, size)
                     keys, at = np.unique(cell << CELL_BITS | context, return_inverse=True)
                     toxic = np.bincount(at, label, len(keys)).astype(np.int64)
-                    columns = [
-                        np.full(len(keys), slot),
-                        keys >> CELL_BITS,
-                        keys & ((1 << CELL_BITS) - 1),
-                        toxic,
-                        np.bincount(at, minlength=len(keys)) - toxic,
-                    ]
-                    names = ["slot", "cell", "context", "toxic", "ordinary"]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                    seen[slot].append(np.stack([keys, toxic, np.bincount(at, minlength=len(keys)) - toxic]))
+                    if sum(part.shape[1] for part in seen[slot]) > 1 << 21:
+                        seen[slot] = [merged(seen[slot])]
+        names = ["slot", "cell", "context", "toxic", "ordinary"]
+        for slot, parts in enumerate(seen):
+            keys, toxic, ordinary = merged(parts)
+            columns = [np.full(len(keys), slot), keys >> CELL_BITS, keys & ((1 << CELL_BITS) - 1), toxic, ordinary]
+            yield from pa.table(dict(zip(names, columns, strict=True))).to_batches(max_chunksize=100_000)
 
     schema = "slot bigint, cell bigint, context bigint, toxic bigint, ordinary bigint"
     counts = texts.select("text", "toxic").mapInArrow(each, schema)
@@ -127,6 +132,9 @@ def _tables(counts: DataFrame) -> list[list[tuple[np.ndarray, np.ndarray]]]:
         for slot, order in enumerate(ORDERS):
             own, near = get(cells, "slot") == slot, get(contexts, "slot") == slot
             shared = order <= SHARED
+            if shared and out:
+                levels.append(out[0][slot])
+                continue
             names = list(seen) if shared else [c]
             total = np.zeros(size)
             total[get(contexts, "context")[near]] = sum(get(contexts, n)[near] for n in names)
@@ -138,7 +146,7 @@ def _tables(counts: DataFrame) -> list[list[tuple[np.ndarray, np.ndarray]]]:
             share[get(cells, "cell")[own]] = np.maximum(count - _DISCOUNT, 0) / np.maximum(above, 1)
             known = total > 0
             rest[known] = _DISCOUNT * follow[known] / total[known]
-            levels.append((share, rest))
+            levels.append((share.astype(np.float16), rest.astype(np.float16)))
         out.append(levels)
     return out
 
@@ -151,7 +159,7 @@ def _evidence(words: Words, chosen: np.ndarray, tables: list) -> np.ndarray:
         cell, context = _cells(data, place, begin, order)
         for k, levels in enumerate(tables):
             share, rest = levels[slot]
-            chance[k] = np.minimum(1.0, share[cell] + rest[context] * chance[k])
+            chance[k] = np.clip(share[cell] + rest[context] * chance[k], 1e-12, 1.0)
     ends = np.cumsum(words.end[chosen] - words.start[chosen] + 1)
     sums = np.append(0, np.cumsum(np.log(chance[0] / chance[1])))
     return sums[ends] - sums[np.append(0, ends[:-1])] if len(chosen) else np.zeros(0)
