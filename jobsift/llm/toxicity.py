@@ -143,7 +143,7 @@ def _tables(counts: DataFrame) -> list[list[tuple[np.ndarray, np.ndarray]]]:
             share, rest = np.zeros(size, np.float32), np.ones(size, np.float32)
             count = sum(get(cells, n)[own] for n in names)
             above = total[get(cells, "context")[own]]
-            share[get(cells, "cell")[own]] = np.maximum(count - _DISCOUNT, 0) / np.maximum(above, 1)
+            share[get(cells, "cell")[own]] = np.clip((count - _DISCOUNT) / np.maximum(above, 1), 0, 1)
             known = total > 0
             rest[known] = _DISCOUNT * follow[known] / total[known]
             levels.append((share.astype(np.float16), rest.astype(np.float16)))
