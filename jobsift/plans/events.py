@@ -10,7 +10,7 @@ distributed order instead of a window per posting, for the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions import round_half_up
@@ -180,6 +180,42 @@ def first_seen_postings_by_day(events: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("new_postings"))
 
 
+def daily_open_postings(events: DataFrame) -> DataFrame:
+    """Postings opened, closed and open at the end of each UTC day, per job_name.
+
+    A posting belongs to the job of its latest event so far, unless that is a
+    delete; moving to another job closes it in the old one.  Days and jobs with
+    only zeros are left out.
+    """
+    day = utc_date("event_time").alias("day")
+    ends = events.groupBy("posting_id", day).agg(F.max(F.struct("event_time", "event_id", "op", "job_name")).alias("last"))
+    # One row per posting and day from here on, however many events it had.
+    job = F.when(F.col("last.op") == "upsert", F.struct("last.job_name")).alias("job")
+    states = ends.select("posting_id", "day", job)
+    states = states.withColumn("before", F.lag("job").over(Window.partitionBy("posting_id").orderBy("day")))
+    change = lambda side, opened, closed: F.struct(
+        F.col(side).alias("job"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed")
+    )
+    changes = (
+        states.where(~F.col("job").eqNullSafe(F.col("before")))
+        .select("day", F.inline(F.array(change("job", 1, 0), change("before", 0, 1))))
+        .where(F.col("job").isNotNull())
+        .groupBy("day", F.col("job.job_name").alias("job_name"))
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    )
+    # Days without changes carry the stock on, up to the last day of the events.
+    by_job = Window.partitionBy("job_name").orderBy("day")
+    last_day = events.agg(F.max(utc_date("event_time"))).first()[0]
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_job), 1), F.lit(last_day).cast("date"))
+    stock = changes.withColumns({"open_at_end": F.sum(F.col("opened") - F.col("closed")).over(by_job), "until": until})
+    days = stock.select(
+        F.explode(F.sequence("day", "until")).alias("on"), "day", "job_name", "opened", "closed", "open_at_end"
+    )
+    first = lambda name: F.when(F.col("on") == F.col("day"), F.col(name)).otherwise(0).alias(name)
+    counts = days.select(F.col("on").alias("day"), "job_name", first("opened"), first("closed"), "open_at_end")
+    return counts.where("opened > 0 OR closed > 0 OR open_at_end > 0")
+
+
 def week_start(date_column: Column) -> Column:
     """Monday of the ISO week holding a date (pure date arithmetic, no time zone)."""
     return F.date_sub(date_column, (F.dayofweek(date_column) + F.lit(5)) % F.lit(7))
@@ -246,6 +282,11 @@ def run_first_seen_postings_by_day(spark: SparkSession, data_dir: str) -> DataFr
     return first_seen_postings_by_day(read_events(spark, data_dir))
 
 
+def run_daily_open_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacancies opened, closed and open per day and job."""
+    return daily_open_postings(read_events(spark, data_dir))
+
+
 def run_salary_trend_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly upserts and salary mean and median per job category."""
     return salary_trend_by_week(read_events(spark, data_dir))

@@ -93,6 +93,48 @@ SELECT date_trunc('day', event_time) AS window_start, date_trunc('day', event_ti
 FROM ({DISTINCT_EVENTS}) WHERE op = 'upsert' GROUP BY 1, 2, 3
 """
 
+# Every posting's state at the end of every day, from all its events up to then.
+DAILY_OPEN_POSTINGS_SQL = f"""
+WITH e AS ({DISTINCT_EVENTS}),
+days AS (SELECT CAST(unnest(generate_series(min(CAST(event_time AS DATE)), max(CAST(event_time AS DATE)),
+                                            INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+live AS (
+  SELECT day, posting_id, job_name FROM days JOIN e ON CAST(event_time AS DATE) <= day
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY day, posting_id ORDER BY event_time DESC, event_id DESC) = 1
+          AND op = 'upsert')
+SELECT day, job_name, CAST(SUM(opened) AS BIGINT) AS opened, CAST(SUM(closed) AS BIGINT) AS closed,
+       CAST(SUM(is_open) AS BIGINT) AS open_at_end
+FROM (
+  SELECT n.day, n.job_name, CASE WHEN p.day IS NULL THEN 1 ELSE 0 END AS opened, 0 AS closed, 1 AS is_open
+  FROM live n LEFT JOIN live p
+    ON p.day = n.day - 1 AND p.posting_id = n.posting_id AND p.job_name IS NOT DISTINCT FROM n.job_name
+  UNION ALL
+  SELECT p.day + 1, p.job_name, 0, 1, 0
+  FROM live p LEFT JOIN live n
+    ON n.day = p.day + 1 AND p.posting_id = n.posting_id AND p.job_name IS NOT DISTINCT FROM n.job_name
+  WHERE n.day IS NULL AND p.day < (SELECT max(day) FROM days))
+GROUP BY day, job_name
+"""
+
+STREAM_JOB_COUNT_CHANGES_SQL = f"""
+WITH e AS ({DISTINCT_EVENTS}),
+days AS (SELECT CAST(unnest(generate_series(min(CAST(arrival_time AS DATE)), max(CAST(arrival_time AS DATE)),
+                                            INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+live AS (
+  SELECT day, posting_id, company_local, job_name FROM days JOIN e ON CAST(arrival_time AS DATE) <= day
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY day, posting_id ORDER BY event_time DESC, event_id DESC) = 1
+          AND op = 'upsert')
+SELECT n.day AS batch_date, n.posting_id, n.company_local, n.job_name, 1 AS change
+FROM live n LEFT JOIN live p ON p.day = n.day - 1 AND p.posting_id = n.posting_id
+  AND p.job_name IS NOT DISTINCT FROM n.job_name AND p.company_local IS NOT DISTINCT FROM n.company_local
+WHERE p.day IS NULL
+UNION ALL
+SELECT p.day + 1, p.posting_id, p.company_local, p.job_name, -1
+FROM live p LEFT JOIN live n ON n.day = p.day + 1 AND p.posting_id = n.posting_id
+  AND p.job_name IS NOT DISTINCT FROM n.job_name AND p.company_local IS NOT DISTINCT FROM n.company_local
+WHERE n.day IS NULL AND p.day < (SELECT max(day) FROM days)
+"""
+
 _NUMERIC_SALARY = "CASE WHEN NOT isnan(job_salary) THEN job_salary END"
 
 SALARY_TREND_BY_WEEK_SQL = f"""

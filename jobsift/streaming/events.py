@@ -10,23 +10,22 @@ read as they arrive.  Messages may be delivered twice and arrive late:
   promises that delivery order follows arrival_time, so no watermark may cut
   this state: it holds one key per distinct message (use the RocksDB state
   store for large topics);
-* counts over the current state need retractions when a posting changes, so a
-  per-posting state (``applyInPandasWithState``) emits signed changes.
+* counts over the current state are taken from a table of each posting's newest
+  values, so a changed or deleted posting stops counting under its old ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from jobsift.plans.events import delay_seconds
+from jobsift.operators.aggregates import group_count, salary_summary_columns
+from jobsift.plans.events import delay_seconds, utc_date
 from jobsift.schema import EVENT_SCHEMA, PAYLOAD_COLUMNS
+from jobsift.session import DEFAULT_DATABASE
+from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import table_path
 from jobsift.streaming.runner import job_paths, run_available, stream_table
 from jobsift.streaming.sinks import read_batches, read_latest, write_batch_partition
@@ -41,19 +40,46 @@ def event_stream(spark: SparkSession, topic: str, max_files_per_trigger: int | N
 
 # --- current postings ---------------------------------------------------------
 
-LATEST_FIELDS = ["event_time", "event_id", "op", *PAYLOAD_COLUMNS]
-
-
-def latest_per_posting(events: DataFrame) -> DataFrame:
-    """Streaming maximum of (event_time, event_id, ...) per posting_id."""
-    return events.groupBy("posting_id").agg(F.max(F.struct(*LATEST_FIELDS)).alias("latest")).select(
+def latest_per_posting(events: DataFrame, values: Sequence[str] = PAYLOAD_COLUMNS) -> DataFrame:
+    """Streaming maximum of (event_time, event_id, ...) per posting_id, with the
+    payload columns ``values``."""
+    latest = F.max(F.struct("event_time", "event_id", "op", *values)).alias("latest")
+    return events.groupBy("posting_id").agg(latest).select(
         "posting_id",
         F.col("latest.op").alias("op"),
-        *[F.col(f"latest.{c}").alias(c) for c in PAYLOAD_COLUMNS],
+        *[F.col(f"latest.{c}").alias(c) for c in values],
         F.col("latest.event_time").alias("last_event_time"),
     )
 
 
+def _keep_latest(
+    spark: SparkSession,
+    topic: str,
+    values: Sequence[str],
+    name: str,
+    target: str | None,
+    checkpoint: str | None,
+    max_files_per_trigger: int | None,
+) -> str:
+    """Append, batch by batch, the new state of the postings that the topic's
+    messages touched; returns the folder of that table."""
+    target, checkpoint = job_paths(spark, name, target, checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.withColumn("live", F.col("op") == "upsert"), batch_id, target)
+
+    latest = latest_per_posting(event_stream(spark, topic, max_files_per_trigger), values)
+    run_available(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    return target
+
+
+def _read_current(spark: SparkSession, target: str, values: Sequence[str]) -> DataFrame:
+    """Live postings of a table kept by :func:`_keep_latest`."""
+    payload = ", ".join(f"{c} {EVENT_SCHEMA[c].dataType.simpleString()}" for c in values)
+    schema = f"posting_id string, {payload}, last_event_time timestamp, live boolean"
+    return read_latest(spark, target, ["posting_id"], schema).select("posting_id", *values, "last_event_time")
+
+
 def stream_current_postings(
     spark: SparkSession,
     topic: str,
@@ -64,21 +90,14 @@ def stream_current_postings(
     """Maintain the current posting table at ``target`` from the change topic
     and return its live rows.  Each micro-batch appends the new state of
     the postings it touched; readers take the newest and skip deleted ones."""
-    target, checkpoint = job_paths(spark, "current-postings", target, checkpoint)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.withColumn("live", F.col("op") == "upsert"), batch_id, target)
-
-    latest = latest_per_posting(event_stream(spark, topic, max_files_per_trigger))
-    run_available(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    target = _keep_latest(
+        spark, topic, PAYLOAD_COLUMNS, "current-postings", target, checkpoint, max_files_per_trigger
+    )
     return read_current_postings(spark, target)
 
 
 def read_current_postings(spark: SparkSession, target: str) -> DataFrame:
-    payload = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA if f.name in PAYLOAD_COLUMNS)
-    schema = f"posting_id string, {payload}, last_event_time timestamp, live boolean"
-    current = read_latest(spark, target, ["posting_id"], schema)
-    return current.select("posting_id", *PAYLOAD_COLUMNS, "last_event_time")
+    return _read_current(spark, target, PAYLOAD_COLUMNS)
 
 
 # --- append-only logs ---------------------------------------------------------
@@ -189,107 +208,7 @@ def stream_windowed_counts_watermark(
     return _append_to_parquet(counts, target, checkpoint)
 
 
-# --- counts over the current state (with retractions) --------------------------
-
-# Pandas cannot tell a NULL float from NaN, so salaries cross into Python as
-# a kind ('value', 'nan' or NULL) plus the value.
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("posting_id", T.StringType()),
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("company_local", T.StringType()),
-        T.StructField("job_name", T.StringType()),
-        T.StructField("salary_kind", T.StringType()),
-        T.StructField("salary_value", T.DoubleType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("event_us", T.LongType()),
-        T.StructField("event_id", T.LongType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("company_local", T.StringType()),
-        T.StructField("job_name", T.StringType()),
-        T.StructField("salary_kind", T.StringType()),
-        T.StructField("salary_value", T.DoubleType()),
-    ]
-)
-_VALUES = ["company_local", "job_name", "salary_kind", "salary_value"]
-_CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
-
-
-def _cell(value):
-    """A pandas cell as a plain Python value (missing as None)."""
-    if value is None or value is pd.NA or (isinstance(value, float) and value != value):
-        return None
-    return value
-
-
-def _event_key(row) -> tuple[int, int]:
-    return int(row["event_us"]), int(row["event_id"])
-
-
-def _posting_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterable[pd.DataFrame]:
-    """Per posting: keep its latest (event_time, event_id) event; when a batch
-    brings a newer one, retract the old upsert's values and add the new ones."""
-    (posting_id,) = key
-    best = None
-    for pdf in batches:
-        last = int(np.lexsort((pdf["event_id"].to_numpy(), pdf["event_us"].to_numpy()))[-1])
-        top = pdf.iloc[last]
-        if best is None or _event_key(top) > _event_key(best):
-            best = top
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= _event_key(best):
-        return
-    new_values = tuple(_cell(best[c]) for c in _VALUES)
-    rows = []
-    if old is not None and old[2] == "upsert":
-        rows.append((posting_id, -1, *old[3:]))
-    if best["op"] == "upsert":
-        rows.append((posting_id, 1, *new_values))
-    state.update((int(best["event_us"]), int(best["event_id"]), best["op"], *new_values))
-    if rows:
-        yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
-
-
-def posting_changes(events: DataFrame) -> DataFrame:
-    """Signed changes of the current posting state: +1 rows for a posting's new
-    values, -1 rows retracting the values it had before.  Salaries come back
-    as 32-bit floats with NULL and NaN kept apart."""
-    salary = F.col("job_salary")
-    kind = F.when(F.isnan(salary), "nan").when(salary.isNotNull(), "value")
-    staged = events.select(
-        "posting_id",
-        F.unix_micros("event_time").alias("event_us"),
-        "event_id",
-        "op",
-        "company_local",
-        "job_name",
-        kind.alias("salary_kind"),
-        F.when(kind == "value", salary.cast("double")).alias("salary_value"),
-    )
-    changes = staged.groupBy("posting_id").applyInPandasWithState(
-        _posting_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    restored = (
-        F.when(F.col("salary_kind") == "nan", F.lit(float("nan")))
-        .when(F.col("salary_kind") == "value", F.col("salary_value"))
-        .cast("float")
-    )
-    return changes.select("posting_id", "sign", "company_local", "job_name", restored.alias("job_salary"))
-
-
-def _stream_changes(
-    spark: SparkSession, topic: str, keys: list[str], target: str, checkpoint: str, max_files_per_trigger: int | None
-) -> None:
-    changes = posting_changes(event_stream(spark, topic, max_files_per_trigger))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        net = batch.groupBy(*keys).agg(F.sum("sign").cast("long").alias("delta")).where(F.col("delta") != 0)
-        write_batch_partition(net, batch_id, target)
-
-    run_available(changes.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
+# --- counts over the current state ----------------------------------------------
 
 
 def stream_job_count(
@@ -299,20 +218,17 @@ def stream_job_count(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Current postings per (company_local, job_name), maintained from the
-    stream: each micro-batch logs net count changes per pair; the table is
-    their sum."""
-    target, checkpoint = job_paths(spark, "job-count-changes", target, checkpoint)
-    keys = ["company_local", "job_name"]
-    _stream_changes(spark, topic, keys, target, checkpoint, max_files_per_trigger)
+    """Current postings per (company_local, job_name).  Each micro-batch appends
+    the new pair of the postings it touched, which replaces their old one."""
+    target = _keep_latest(
+        spark, topic, ["company_local", "job_name"], "posting-pairs", target, checkpoint, max_files_per_trigger
+    )
     return read_job_count(spark, target)
 
 
 def read_job_count(spark: SparkSession, target: str) -> DataFrame:
-    schema = "company_local string, job_name string, delta long"
-    log = read_batches(spark, target, schema)
-    counts = log.groupBy("company_local", "job_name").agg(F.sum("delta").alias("job_count"))
-    return counts.where(F.col("job_count") > 0)
+    current = _read_current(spark, target, ["company_local", "job_name"])
+    return group_count(current, ["company_local", "job_name"])
 
 
 def stream_salary_stats(
@@ -322,26 +238,59 @@ def stream_salary_stats(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Salary statistics per job_name over current postings: each micro-batch
-    logs net changes per (job_name, salary); statistics come from the salary
-    multiset, so changed and deleted postings stop counting."""
-    target, checkpoint = job_paths(spark, "salary-changes", target, checkpoint)
-    _stream_changes(spark, topic, ["job_name", "job_salary"], target, checkpoint, max_files_per_trigger)
+    """Salary statistics per job_name over current postings.  Each micro-batch
+    appends the new job and salary of the postings it touched, so changed and
+    deleted postings stop counting under their old values."""
+    target = _keep_latest(
+        spark, topic, ["job_name", "job_salary"], "posting-salaries", target, checkpoint, max_files_per_trigger
+    )
     return read_salary_stats(spark, target)
 
 
 def read_salary_stats(spark: SparkSession, target: str) -> DataFrame:
-    log = read_batches(spark, target, "job_name string, job_salary float, delta long")
-    multiset = log.groupBy("job_name", "job_salary").agg(F.sum("delta").alias("n")).where(F.col("n") > 0)
-    salary = F.col("job_salary").cast("double")
-    salaried = F.sum(F.when(salary.isNotNull(), F.col("n")))
-    mean = F.sum(salary * F.col("n")) / salaried
-    return multiset.groupBy("job_name").agg(
-        F.sum("n").cast("long").alias("postings"),
-        F.round(mean, 2).alias("avg_salary"),
-        F.max("job_salary").alias("max_salary"),
-        F.min("job_salary").alias("min_salary"),
-    )
+    summary = _read_current(spark, target, ["job_name", "job_salary"]).groupBy("job_name").agg(*salary_summary_columns())
+    return summary.drop("salaried")
+
+
+def stream_job_count_changes(
+    spark: SparkSession,
+    topic: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Signed changes behind the posting counts, per UTC day of arrival: -1 for the
+    (company_local, job_name) pair a posting leaves and +1 for the one it enters.
+
+    The stream keeps the latest message of each posting and day; a posting's
+    state at the end of a day is the latest of those up to then.
+    """
+    target, checkpoint = job_paths(spark, "job-count-changes", target, checkpoint)
+    events = event_stream(spark, topic, max_files_per_trigger)
+    state = F.struct("event_time", "event_id", "op", "company_local", "job_name")
+    daily = events.groupBy(utc_date("arrival_time").alias("batch_date"), "posting_id").agg(F.max(state).alias("state"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.withColumn("live", F.lit(True)), batch_id, target)
+
+    run_available(daily.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    return read_job_count_changes(spark, target)
+
+
+def read_job_count_changes(spark: SparkSession, target: str) -> DataFrame:
+    state = "struct<event_time: timestamp, event_id: bigint, op: string, company_local: string, job_name: string>"
+    schema = f"batch_date date, posting_id string, state {state}, live boolean"
+    daily = read_latest(spark, target, ["batch_date", "posting_id"], schema)
+    # A posting has one row a day here, however many messages it got.
+    by_day = Window.partitionBy("posting_id").orderBy("batch_date")
+    now = F.max("state").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    states = daily.select("batch_date", "posting_id", now.alias("now"))
+    states = states.withColumn("before", F.lag("now").over(by_day))
+    pair = lambda side: F.when(F.col(f"{side}.op") == "upsert", F.struct(f"{side}.company_local", f"{side}.job_name"))
+    change = lambda side, sign: F.struct(pair(side).alias("pair"), F.lit(sign).alias("change"))
+    changed = states.where(~pair("before").eqNullSafe(pair("now")))
+    rows = changed.select("batch_date", "posting_id", F.inline(F.array(change("before", -1), change("now", 1))))
+    return rows.where(F.col("pair").isNotNull()).select("batch_date", "posting_id", "pair.*", "change")
 
 
 def run_stream_current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,3 +326,11 @@ def run_stream_job_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary statistics per job over current postings from the stream."""
     return stream_salary_stats(spark, table_path(data_dir, "posting_events"))
+
+
+def run_stream_job_count_changes(
+    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, table: str = "job_count_changes"
+) -> DataFrame:
+    """Daily signed changes of the posting counts from the stream, saved as a table."""
+    save_table(stream_job_count_changes(spark, table_path(data_dir, "posting_events")), table, database)
+    return load_table(spark, table, database)

@@ -20,6 +20,7 @@ CASES = [
     ("late_event_report", events.run_late_event_report, events_sql.LATE_EVENT_REPORT_SQL),
     ("first_seen_postings_by_day", events.run_first_seen_postings_by_day, events_sql.FIRST_SEEN_POSTINGS_BY_DAY_SQL),
     ("job_count_current", events.run_job_count_current, events_sql.JOB_COUNT_CURRENT_SQL),
+    ("daily_open_postings", events.run_daily_open_postings, events_sql.DAILY_OPEN_POSTINGS_SQL),
     ("salary_trend_by_week", events.run_salary_trend_by_week, events_sql.SALARY_TREND_BY_WEEK_SQL),
 ]
 

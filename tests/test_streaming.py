@@ -67,6 +67,24 @@ def test_job_count_with_restart(spark, topic, batch_events, tmp_path):
     _same(out, want)
 
 
+def test_count_changes_with_restart_add_up_to_the_counts(spark, topic, batch_events, tmp_path):
+    out = _restartable(tmp_path, topic, lambda d, t, c: streams.stream_job_count_changes(spark, d, t, c))
+    _same(out, streams.stream_job_count_changes(spark, topic))
+    sums = out.groupBy("company_local", "job_name").agg(F.sum("change").alias("job_count")).where("job_count <> 0")
+    _same(sums, streams.stream_job_count(spark, topic))
+
+
+def test_one_posting_with_a_third_of_the_messages(spark, batch_events, tmp_path):
+    hot = F.when(F.col("event_id") % 3 == 0, F.lit("hot")).otherwise(F.col("posting_id"))
+    skewed = batch_events.withColumn("posting_id", hot)
+    skewed.repartition(3).write.parquet(str(tmp_path / "topic"))
+    out = streams.stream_job_count(spark, str(tmp_path / "topic"), max_files_per_trigger=1)
+    want = events.current_postings(skewed).groupBy("company_local", "job_name").agg(
+        F.count(F.lit(1)).alias("job_count")
+    )
+    _same(out, want)
+
+
 def test_salary_stats_follow_current_state(spark, topic, batch_events):
     out = streams.stream_salary_stats(spark, topic)
     want = analytics.salary_stats(events.current_postings(batch_events), "job_name").drop("salaried")
@@ -146,6 +164,7 @@ def test_landed_files_load_once_across_restart(spark, data_root, tmp_path):
         (streams.run_stream_current_postings, "STREAM_CURRENT_POSTINGS_SQL"),
         (streams.run_stream_job_count, "STREAM_JOB_COUNT_SQL"),
         (streams.run_stream_salary_stats, "STREAM_SALARY_STATS_SQL"),
+        (streams.run_stream_job_count_changes, "STREAM_JOB_COUNT_CHANGES_SQL"),
         (streams.run_stream_category_extract, "STREAM_CATEGORY_EXTRACT_SQL"),
         (streams.run_stream_late_event_log, "STREAM_LATE_EVENT_LOG_SQL"),
         (streams.run_stream_daily_job_counts, "STREAM_DAILY_JOB_COUNTS_SQL"),
@@ -194,6 +213,7 @@ STREAMS = {
     "extract": streams.run_stream_category_extract,
     "count": streams.run_stream_job_count,
     "daily": streams.run_stream_daily_job_counts,
+    "changes": lambda spark, folder: streams.stream_job_count_changes(spark, f"{folder}/posting_events.parquet"),
     "stats": streams.run_stream_salary_stats,
     "late": streams.run_stream_late_event_log,
     "windows": streams.run_stream_windowed_counts_watermark,
