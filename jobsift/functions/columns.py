@@ -41,6 +41,21 @@ def row_digest(columns: list[str], schema) -> Column:
     return F.sha2(F.to_json(F.struct(*parts)), 256)
 
 
+@F.pandas_udf(T.StringType())
+def _nfkc_udf(values: pd.Series) -> pd.Series:
+    return values.map(lambda text: unicodedata.normalize("NFKC", text), na_action="ignore")
+
+
+def nfkc(column: Column | str) -> Column:
+    """Unicode NFKC form of a text, which Spark has no function for (Arrow-batched)."""
+    return _nfkc_udf(F.col(column) if isinstance(column, str) else column)
+
+
+def strip_space(column: Column) -> Column:
+    """A text without outer white space of any kind."""
+    return F.regexp_replace(column, r"(?U)^\s+|\s+$", "")
+
+
 def normalise_text(value: str | None) -> str | None:
     """Matching key of one text, as :func:`text_key` computes it; None stays None."""
     if value is None:
