@@ -30,9 +30,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 
+def count_independent_lines(docs: DataFrame) -> DataFrame:
+    """In how many groups of near-duplicates each line key occurs: ``key, n_docs``.
+
+    One text speaks for its group, so copies don't make their own lines look
+    shared.  Lines that only other members have are listed with 0.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    kept = near_dedup.group_near_duplicates(texts).filter("kept").select("doc_id").distinct()
+    independent = texts.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    every = line_dedup.count_lines(docs).withColumn("n_docs", F.lit(0).cast("bigint"))
+    counts = line_dedup.count_lines(independent).unionByName(every)
+    return counts.groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that many documents share, and documents of which nothing is left."""
-    short = line_dedup.drop_repeated_lines(docs)
+    """Drop lines that many independent documents share, and documents of which
+    nothing is left."""
+    counts = materialize(count_independent_lines(docs), "independent-line-counts")
+    short = line_dedup.drop_repeated_lines(docs, counts=counts)
     emptied = (F.col("lines_dropped") > 0) & (F.trim("text") == "")
     short = short.filter(~F.coalesce(emptied, F.lit(False)))
     if "n_chars" in docs.columns:

@@ -21,3 +21,19 @@ def test_no_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).count() == 0, name
+
+
+def test_copies_keep_a_survivor(spark):
+    # Made-up texts: copies, near copies, and independent texts with a common last line.
+    line = lambda name, i: " ".join(f"{name}{i}w{k}" for k in range(12))
+    copied = "\n".join(line("copy", i) for i in range(8))
+    near = ["\n".join([*(line("near", i) for i in range(20)), f"version {v}"]) for v in range(12)]
+    apart = [f"{line('own', i)}\n{line('also', i)}\nAll rights reserved" for i in range(12)]
+    texts = [copied] * 15 + near + apart
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    short = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert [r.text for r in short.orderBy("doc_id").collect()] == [
+        *texts[:27], *(t.removesuffix("\nAll rights reserved") for t in apart)
+    ]
+    left = corpus_pipeline.drop_near_duplicates(spark, short, "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 15, *range(27, 39)]
