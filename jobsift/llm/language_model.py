@@ -2,13 +2,15 @@
 
 The model predicts a text byte by byte from the bytes before.  Training counts
 fill a trie of byte contexts: the last four bytes, and beyond that everything
-since the start of the word where the word is a frequent one.  A byte that has
+since the start of the word.  A byte that has
 followed the whole context is predicted from its count; otherwise the model
 escapes to the next shorter context, with a chance that grows with the number
 of different bytes seen (method D), and leaves out the bytes that the longer
 context would have predicted.  In the four-byte contexts the bytes outside the
 most frequent 31 share one node and are told apart by their overall frequency.
-This bounds the trie, so every task can hold it.
+This bounds the part of up to four bytes, so every task can hold it.  The longer
+contexts are a table that grows with the training texts; it is joined with the
+distinct words to score, whose frequent ones are spelled in advance.
 
 Texts are read as their words, split at ASCII white space and with A-Z
 lower-cased, a blank after each, and an end mark.  Beside the model's score
@@ -17,6 +19,7 @@ every text gets that of an add-one word unigram model over the same tokens.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -32,7 +35,7 @@ from jobsift.sources.tables import read_table
 
 # Bytes of context, and bits that tell bytes apart within it.
 ORDER, CLASS_BITS = 4, 5
-# Frequent words whose counts and spelling are sent to every task; the counts of
+# Frequent words whose counts and spelling scores are sent to every task; those of
 # the others are joined.
 FREQUENT_WORDS = 1 << 19
 
@@ -42,13 +45,29 @@ _END = 10  # a line break, which no word holds
 _END_KEY = 0  # no word has this hash
 
 
+class _Packed:
+    """An array that is sent compressed; tasks receive the plain array."""
+
+    def __init__(self, array: np.ndarray):
+        self.array = array
+
+    def __reduce__(self) -> tuple:
+        return _unpacked, (zlib.compress(self.array, 1), self.array.dtype.str)
+
+
+def _unpacked(raw: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(raw), kind)
+
+
 @dataclass
 class LanguageModel:
     words: DataFrame  # key (hash), word, n: all training words
     tokens: int
     distinct: int
     frequent_from: int  # least count of a frequent word
-    tables: Any  # broadcast: frequent words, classes, code lengths
+    contexts: DataFrame  # context (hash), escape, chances: contexts beyond four bytes
+    near: Any  # broadcast: classes, code lengths
+    frequent: Any  # broadcast: frequent words
 
 
 def _stream(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,45 +219,50 @@ def _code_lengths(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _word_trie(spelled: list[bytes], n: np.ndarray, least: int, tables: tuple) -> tuple[np.ndarray, ...]:
-    """Contexts longer than four bytes from the frequent words.
+def _long_bytes(words: DataFrame, near: Any) -> DataFrame:
+    """``id, context, byte, near`` for every byte after a word's fourth.
 
-    These have counts of at least ``least``.  Rarer words were left out, so the
-    discount for what was not seen grows with it.
-    Returns sorted context hashes with the log10 weight of escaping, and sorted
-    hashes of contexts with a next byte and its log10 chance.
+    ``words`` has a number, handed on as ``id``, and the ``word``.  ``near`` is
+    the byte's log10 chance after the four bytes before.
     """
-    classes, apart, lengths = tables
-    data = np.frombuffer(b"".join(spelled), np.uint8)
-    sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    end = np.cumsum(sizes)
-    word, place, context, byte = _long_contexts(data, end - sizes, end)
-    nexts, at, inverse = np.unique(_with_byte(context, byte), return_index=True, return_inverse=True)
-    count = np.bincount(inverse, n[word], len(nexts))
-    near = 10.0 ** -(lengths[_near_cells(data, place[at], byte[at], classes)] + apart[byte[at]])
-    contexts, inverse = np.unique(context[at], return_inverse=True)
-    total = np.bincount(inverse, count, len(contexts))
-    kinds = np.bincount(inverse, minlength=len(contexts))
-    left = np.maximum(1 - np.bincount(inverse, near, len(contexts)), 1e-6)
-    cut = 0.5 * least
-    return contexts, np.log10(cut * kinds / total / left), nexts, np.log10((count - cut) / total[inverse])
-
-
-def _spelling(words: Words, chosen: np.ndarray, trie: tuple, tables: tuple) -> np.ndarray:
-    """log10 chance of what follows the fourth byte of each chosen word."""
-    (contexts, escape, nexts, chance), (classes, apart, lengths) = trie, tables
-    if not len(words.data):
-        return np.zeros(len(chosen))
-    word, place, context, byte = _long_contexts(words.data, words.start[chosen], words.end[chosen])
-    value = -(lengths[_near_cells(words.data, place, byte, classes)] + apart[byte])
-    if len(contexts):
-        at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        known = contexts[at] == context
-        value[known] += escape[at[known]]
-        own = _with_byte(context[known], byte[known])
-        at = np.minimum(np.searchsorted(nexts, own), len(nexts) - 1)
-        value[known] = np.where(nexts[at] == own, chance[at], value[known])
-    return np.bincount(word, value, len(chosen))
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, apart, lengths = near.value
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for row, offsets, data in text_slices(batch.column(1)):
+                word, place, context, byte = _long_contexts(data, offsets[:-1], offsets[1:])
+                chance = -(lengths[_near_cells(data, place, byte, classes)] + apart[byte])
+                columns = [ids[row + word], context.view(np.int64), byte.astype(np.int32), chance]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "context", "byte", "near"])
+
+    return words.mapInArrow(each, "id bigint, context bigint, byte int, near double")
+
+
+def _long_contexts_of(words: DataFrame, near: Any) -> DataFrame:
+    """``context, escape, chances`` for all contexts longer than four bytes: the
+    log10 weight of escaping, and the log10 chance of each next byte seen."""
+    nexts = _long_bytes(words.select("n", "word"), near).groupBy("context", "byte")
+    nexts = nexts.agg(F.sum("id").alias("n"), F.min("near").alias("near"))
+    contexts = nexts.groupBy("context").agg(
+        F.sum("n").alias("total"),
+        F.count(F.lit(1)).alias("kinds"),
+        F.greatest(1 - F.sum(F.pow(F.lit(10.0), "near")), F.lit(1e-6)).alias("left"),
+        F.map_from_entries(F.collect_list(F.struct("byte", "n"))).alias("counts"),
+    )
+    return contexts.select(
+        "context",
+        F.log10(0.5 * F.col("kinds") / F.col("total") / F.col("left")).alias("escape"),
+        F.transform_values("counts", lambda _, n: F.log10((n - 0.5) / F.col("total"))).alias("chances"),
+    )
+
+
+def _spelled(words: DataFrame, contexts: DataFrame, near: Any) -> DataFrame:
+    """``key, spelling``: log10 chance of what follows the fourth byte of each
+    word of ``words`` (``key, word``); shorter words have no row."""
+    chance = F.coalesce(F.col("chances")[F.col("byte")], F.col("near") + F.coalesce("escape", F.lit(0.0)))
+    wanted = _long_bytes(words.select("key", "word"), near).join(contexts, "context", "left")
+    return wanted.groupBy(F.col("id").alias("key")).agg(F.sum(chance).alias("spelling"))
 
 
 def train(texts: DataFrame) -> LanguageModel:
@@ -271,35 +295,38 @@ def train(texts: DataFrame) -> LanguageModel:
         if room < 0:
             break
         frequent_from = row["least"]
-    frequent = words.filter(F.col("n") >= int(frequent_from)).toArrow()
+    near = spark.sparkContext.broadcast((classes, apart, _Packed(lengths)))
+    contexts = materialize(_long_contexts_of(words, near), "language-model-contexts")
+    frequent = words.filter(F.col("n") >= int(frequent_from))
+    frequent = frequent.join(_spelled(frequent, contexts, near), "key", "left")
+    frequent = frequent.select("key", "n", F.coalesce("spelling", F.lit(0.0)).alias("spelling")).toArrow()
     keys = frequent.column("key").to_numpy().view(np.uint64)
     order, n = np.argsort(keys), frequent.column("n").to_numpy()
-    tables = (classes, apart, lengths)
-    trie = _word_trie(frequent.column("word").to_pylist(), n, int(n.min()) if len(n) else 1, tables)
+    spelling = frequent.column("spelling").to_numpy()
     return LanguageModel(
         words=words,
         tokens=sum(r["tokens"] for r in rows),
         distinct=sum(r["words"] for r in rows),
         frequent_from=int(frequent_from),
-        tables=spark.sparkContext.broadcast(
-            (keys[order], np.log10(n[order] + 1.0), trie, tables)
-        ),
+        contexts=contexts,
+        near=near,
+        frequent=spark.sparkContext.broadcast((keys[order], np.log10(n[order] + 1.0), spelling[order])),
     )
 
 
-def _measure(column: pa.Array, tables: tuple) -> Iterator[tuple[np.ndarray, ...]]:
+def _measure(column: pa.Array, near_tables: tuple, frequent_words: tuple) -> Iterator[tuple]:
     """Per text: tokens, frequent tokens, their summed log10 counts, the model's
-    score, and the other words with the first of each text."""
-    known, logs, trie, tables = tables
-    classes, apart, lengths = tables
-    known, logs = np.append(known, np.uint64(2**64 - 1)), np.append(logs, 0.0)
+    score without the spelling of other words, and these with the first of each
+    text."""
+    (classes, apart, lengths), (known, logs, spelling) = near_tables, frequent_words
+    known, logs, spelling = np.append(known, np.uint64(2**64 - 1)), np.append(logs, 0.0), np.append(spelling, 0.0)
     end = np.searchsorted(known, np.uint64(_END_KEY))
     end_known = known[end] == _END_KEY
     for _, offsets, data in text_slices(column):
         words = split_words(offsets, data, NOT_SPACE)
         n = len(offsets) - 1
         text = np.repeat(np.arange(n), words.counts())
-        distinct, chosen, at = np.unique(words.hash, return_index=True, return_inverse=True)
+        distinct, at = np.unique(words.hash, return_inverse=True)
         place = np.searchsorted(known, distinct)
         frequent = (known[place] == distinct)[at]
         value = logs[place][at]
@@ -308,15 +335,18 @@ def _measure(column: pa.Array, tables: tuple) -> Iterator[tuple[np.ndarray, ...]
         sizes = np.minimum(words.end - words.start + 1, ORDER)
         places = np.repeat(begin, sizes) + np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         near = lambda at: lengths[_near_cells(stream, at, stream[at], classes)] + apart[stream[at]]
-        score = _spelling(words, chosen, trie, tables)[at]
-        score = np.bincount(text, score, n) - np.bincount(np.repeat(text, sizes), near(places), n) - near(last)
+        score = np.bincount(text[frequent], spelling[place][at][frequent], n)
+        score = score - np.bincount(np.repeat(text, sizes), near(places), n) - near(last)
+        raw, other = words.data.tobytes(), np.flatnonzero(~frequent)
+        others = [raw[a:b] for a, b in zip(words.start[other].tolist(), words.end[other].tolist(), strict=True)]
+        others = [pa.array(words.hash[other].view(np.int64)), pa.array(others, pa.binary())]
         yield (
             words.counts() + 1,
             np.bincount(text[frequent], minlength=n) + end_known,
             np.bincount(text[frequent], value[frequent], n) + (logs[end] if end_known else 0.0),
             score,
-            words.hash[~frequent].view(np.int64),
-            np.searchsorted(text[~frequent], np.arange(n + 1)),
+            pa.StructArray.from_arrays(others, ["key", "word"]),
+            np.searchsorted(text[other], np.arange(n + 1)),
         )
 
 
@@ -333,23 +363,31 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for *columns, others, starts in _measure(batch.column(1), model_tables.value):
+            for *columns, others, starts in _measure(batch.column(1), near.value, frequent.value):
                 n = len(columns[0])
-                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(others))
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), others)
                 arrays = [batch.column(0).slice(row, n), *map(pa.array, columns), lists]
                 row += n
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
-    model_tables = model.tables
+    near, frequent = model.near, model.frequent
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens bigint, n_frequent bigint, logs double, score double, others array<bigint>"
+    schema = f"doc_id {kind}, n_tokens bigint, n_frequent bigint, logs double, score double"
+    schema += ", others array<struct<key: bigint, word: binary>>"
     measured = docs.select("doc_id", "text").mapInArrow(each, schema)
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()), "language-model-scores")
+    others = measured.select("row", F.explode("others").alias("other")).select("row", "other.*")
+    distinct = others.groupBy("key").agg(F.min("word").alias("word"))
+    judged = (
+        distinct.select("key")
+        .join(model.words.filter(F.col("n") < model.frequent_from).select("key", "n"), "key", "left")
+        .join(_spelled(distinct, model.contexts, near), "key", "left")
+    )
     rare = (
-        measured.select("row", F.explode("others").alias("key"))
-        .join(model.words.filter(F.col("n") < model.frequent_from).select("key", "n"), "key")
+        others.select("row", "key")
+        .join(judged, "key")
         .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+        .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.sum("spelling").alias("spelling"))
     )
     space = float(np.log10(model.tokens + model.distinct + 1))
     return (
@@ -360,7 +398,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "n_tokens",
             (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
             (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * space).alias("base_score"),
-            "score",
+            (F.col("score") + F.coalesce("spelling", F.lit(0.0))).alias("score"),
         )
     )
 

@@ -94,10 +94,11 @@ def test_odd_rows(spark, monkeypatch):
     assert np.allclose(got.base_score, [w[2] for w in want])
     for text, score, plain in zip(texts, got.score, plain_scores(train, texts)):
         assert abs(score - plain) < 0.002 - plain / 500, (text, score, plain)
-    # With few words at hand the joined counts give the same base scores.
+    # With few words at hand the joined counts and contexts give the same scores.
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 3)
     few = language_model.score_texts(frame(texts), language_model.train(frame(train))).toPandas().sort_values("doc_id")
     assert np.allclose(few.base_score, got.base_score) and list(few.n_known) == list(got.n_known)
+    assert np.allclose(few.score, got.score)
     empty = frame(texts).limit(0)
     assert language_model.score_texts(empty, language_model.train(empty)).count() == 0
     assert language_model.score_texts(frame(texts), language_model.train(empty)).count() == len(texts)
