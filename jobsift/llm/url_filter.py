@@ -7,7 +7,8 @@ domain's share, that one on its suffix's (``net``), and that one on the share
 over all labelled pages.  How strongly each level follows its parent is
 estimated from the spread of the labelled shares (beta-binomial moments).
 A page is blocked only if even the upper bound of its host's posterior share
-stays below ``min_good``; hosts without evidence are kept.
+stays below ``min_good``.  The bound includes how uncertain the shares of the
+levels above are, and hosts whose suffix has no labelled page are kept.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     ``outcomes`` has ``host`` and ``good`` (1, 0 or NULL where a page has no
     label).  Returns one row per host: ``host``, ``labelled``, ``reputation``
     (posterior mean) and ``reputation_high`` (mean plus ``z`` posterior
-    deviations).  Hosts without labels inherit their domain's prior; with no
+    deviations; 1 where the suffix has no labels).  Hosts without labels inherit their domain's prior; with no
     labels at all the share is one half.  NULL hosts count as the empty host.
     """
     labels = F.split(F.regexp_replace("host", ":[0-9]*$", ""), r"\.")
@@ -122,17 +123,28 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     def posterior(prior: Column, weight: float) -> Column:
         return (prior * weight + F.col("good")) / (F.col("n") + weight)
 
-    suffixes = suffixes.select("suffix", posterior(F.lit(mean), weights[0]).alias("suffix_mean"))
+    def variance(share: Column, weight: float, above: Column) -> Column:
+        """Of a posterior share whose prior mean has the variance ``above``."""
+        n = F.col("n")
+        return share * (1 - share) / (n + weight + 1) + F.pow(weight / (n + weight), 2) * above
+
+    share = posterior(F.lit(mean), weights[0])
+    spread = variance(share, weights[0], F.lit(mean * (1 - mean) / (overall.n + 1 if overall.n else 1)))
+    suffixes = suffixes.select(
+        "suffix", share.alias("suffix_mean"), spread.alias("suffix_variance"), (F.col("n") > 0).alias("any_labels")
+    )
+    share = posterior(F.col("suffix_mean"), weights[1])
+    spread = variance(share, weights[1], F.col("suffix_variance"))
     domains = domains.join(suffixes, "suffix").select(
-        "domain", posterior(F.col("suffix_mean"), weights[1]).alias("domain_mean")
+        "domain", "any_labels", share.alias("domain_mean"), spread.alias("domain_variance")
     )
     share = posterior(F.col("domain_mean"), weights[2])
-    deviation = F.sqrt(share * (1 - share) / (F.col("n") + weights[2] + 1))
+    high = F.least(F.lit(1.0), share + z * F.sqrt(variance(share, weights[2], F.col("domain_variance"))))
     return hosts.join(domains, "domain").select(
         "host",
         F.col("n").alias("labelled"),
         share.alias("reputation"),
-        F.least(F.lit(1.0), share + z * deviation).alias("reputation_high"),
+        F.when(F.col("any_labels"), high).otherwise(1.0).alias("reputation_high"),
     )
 
 

@@ -66,3 +66,14 @@ def test_reputation_follows_the_evidence(spark):
     assert got["bad.a.net"].reputation < got["new.a.net"].reputation < got["good.a.net"].reputation
     # One bad page alone doesn't condemn a host.
     assert got["one.b.net"].reputation_high > 0.5
+
+
+def test_hosts_without_evidence_stay(spark):
+    # Made-up hosts: all of .net is bad, nothing is known about .xyz, and each
+    # domain of .org has 47 good pages of 100 on two hosts that agree.
+    rows = [(f"h{i % 4}.d{i % 8}.net", 0) for i in range(800)] + [("new.a.xyz", None), ("new.d0.org", None)]
+    rows += [(f"h{i % 2}.d{d}.org", int(i < 94 // 2)) for d in range(2) for i in range(100)]
+    got = {r.host: r for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, good int")).collect()}
+    assert got["new.a.xyz"].reputation < 0.5 and got["new.a.xyz"].reputation_high == 1
+    assert got["new.d0.org"].reputation < 0.5 < got["new.d0.org"].reputation_high
+    assert got["h0.d0.net"].reputation_high < 0.5
