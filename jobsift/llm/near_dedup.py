@@ -12,9 +12,9 @@ Two documents are linked if the distinct word shingles they share are at least
    candidates, a star instead of all pairs.  Each text's first candidate edge
    is verified on the full sets.
 3. A star can miss a link between two members that don't resemble its centre.
-   Buckets whose members are still in different components are therefore
-   gathered into families, and the members of a family compared exactly
-   through an index of their shingles, in blocks of bounded size.
+   Members of buckets that are still in different components are therefore
+   joined exactly, by the rarest of their shingles: two similar sets share one
+   of them, and pages that only have a template in common don't.
 
 Texts with equal shingle sets are one node throughout, so copies cost nothing
 beyond the first pass however many there are.
@@ -25,41 +25,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.words import NOT_SPACE, mix, shingles, split_words, text_slices
+from jobsift.llm import shingle_sets as ss
+from jobsift.llm.words import mix
 from jobsift.session import materialize
 from jobsift.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS, ROWS = 40, 5
-# Texts of a family that one task compares with as many others.
-BLOCK = 2000
 
 _BINS = BANDS * ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(2**64 - 1)
-# Shingles are stored with 40 of their 64 bits: within a pair of texts, two
-# different ones are taken for equal less than once in a million pairs.
-_BYTES = 5
 # Bins that an empty bin tries in turn.
 _TRIES = np.random.default_rng(7).integers(0, _BINS, (500, _BINS))
 
 
-def _pack(hashes: np.ndarray) -> bytes:
-    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :_BYTES]).tobytes()
-
-
-def _unpack(raw: bytes) -> np.ndarray:
-    out = np.zeros((len(raw) // _BYTES, 8), np.uint8)
-    out[:, :_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, _BYTES)
-    return out.view(np.uint64).ravel()
-
-
 def _bands(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """Bucket of each of ``n`` texts in each band, from its shingle hashes."""
     bins = np.full(n * _BINS, _EMPTY)
@@ -84,117 +69,27 @@ def _bands(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return mix(key)
 
 
-def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, n_shingles, node`` (hash of the set) ``, bands, shingles``."""
+def _banded(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, n_shingles, node`` (hash of the set) ``, bands``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, offsets, data in text_slices(batch.column(1)):
-                hashes, first = shingles(split_words(offsets, data, NOT_SPACE), shingle_words)
-                n = len(first) - 1
-                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-                sizes = np.fromiter(map(len, sets), np.int64, n)
-                hashes = np.concatenate([np.zeros(0, np.uint64), *sets])
-                text = np.repeat(np.arange(n), sizes)
-                sums = np.zeros(n, np.uint64)
-                np.add.at(sums, text, mix(hashes))
-                bands = _bands(hashes, text, n).view(np.int64)
-                bands[sizes == 0] = 0
+            for row, sets in ss.sets_of(batch.column(1), shingle_words):
+                n = len(sets.sizes)
+                bands = pa.array(_bands(sets.hashes, sets.text, n).view(np.int64).ravel())
                 arrays = [
                     batch.column(0).slice(row, n),
-                    pa.array(sizes),
-                    pa.array(mix(sums + sizes.astype(np.uint64)).view(np.int64)),
-                    pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel()), BANDS).cast(pa.list_(pa.int64())),
-                    pa.array([_pack(s) for s in sets], pa.binary()),
+                    pa.array(sets.sizes),
+                    pa.array(sets.nodes),
+                    pa.FixedSizeListArray.from_arrays(bands, BANDS).cast(pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "node", "bands", "shingles"])
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "node", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles bigint, node bigint, bands array<bigint>, shingles binary"
+    schema = f"doc_id {kind}, n_shingles bigint, node bigint, bands array<bigint>"
     return docs.select("doc_id", "text").mapInArrow(each, schema)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``edges`` (``a``, ``b``) but the least
-    one of each component, which names it.
-
-    Alternates between linking every node's larger neighbours and its smaller
-    ones to its least neighbour, until nothing changes: a number of rounds
-    that grows with the logarithm of the nodes.
-    """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
-    edges, before = materialize(edges, "component-edges"), None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(least, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = smaller.union(least).distinct()
-        edges = materialize(edges, "component-edges")
-
-
-def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    common = len(a) + len(b) - len(np.union1d(a, b))
-    return 100 * common >= percent * (len(a) + len(b) - common)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            keep = [_linked(_unpack(x.as_py()), _unpack(y.as_py()), percent) for x, y in zip(left, right, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    # Sets that differ too much in size can't be similar.
-    close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    side = lambda x: sets.select(
-        F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"), F.length("shingles").alias(f"size_{x}")
-    )
-    both = pairs.join(side("a"), "a").join(side("b"), "b").filter(close)
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(each, "a bigint, b bigint")
-
-
-def _compare_blocks(percent: int):
-    """Links that connect the components among up to two blocks of a family."""
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [_unpack(s) for s in rows["shingles"]]
-        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        component, node = rows["component"].to_numpy(copy=True), rows["node"].to_numpy()
-        block, both = rows["block"].to_numpy(), rows["low"].iloc[0] != rows["high"].iloc[0]
-        # Where each shingle occurs: texts sorted by shingle.
-        flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(flat, kind="stable")
-        _, shingle, df = np.unique(flat, return_inverse=True, return_counts=True)
-        owner, first = owner[order], np.cumsum(df) - df
-        ends, found = np.cumsum(sizes), []
-        for i in range(len(sets)):
-            own = shingle[ends[i] - sizes[i] : ends[i]]
-            own = own[df[own] > 1]
-            n = df[own]
-            at = np.repeat(first[own] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-            common = np.bincount(owner[at], minlength=len(sets))
-            similar = (100 * common >= percent * (sizes[i] + sizes - common)) & (component != component[i])
-            similar[:i] = False
-            if both:
-                similar &= block != block[i]
-            # One link to each other component is enough, and joins them here too.
-            others, place = np.unique(component[similar], return_index=True)
-            if len(others):
-                found += [(node[i], b) for b in node[similar][place]]
-                component[np.isin(component, others)] = component[i]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return compare
-
-
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -204,59 +99,13 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     ``doc_id`` of the group, and ``kept`` marks it; repeated ids of a group
     are kept or not together.  A NULL id is never the least unless all are.
     """
-    texts = materialize(_shingle_sets(docs, shingle_words), "shingle-sets")
-    filled = texts.filter("n_shingles > 0")
-    members = filled.select("node", F.explode("bands").alias("bucket"))
+    texts = materialize(_banded(docs, shingle_words), "banded-texts")
+    members = texts.filter("n_shingles > 0").select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
     stars = members.join(buckets.filter("centre <> last").drop("last"), "bucket").distinct()
-    stars = materialize(stars, "bucket-members")
-    sets = texts.select("node", "shingles").join(stars.select("node").distinct(), "node").dropDuplicates(["node"])
-    sets = materialize(sets, "candidate-sets")
-
-    first_edges = stars.filter("node <> centre").groupBy("node").agg(F.min("centre").alias("b"))
-    links = _verified(first_edges.select(F.col("node").alias("a"), "b"), sets, min_percent)
-    links = materialize(links, "near-duplicate-links")
-    groups = connected_components(links)
-
-    # What the stars leave open: buckets with members of several components.
-    labelled = stars.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    # A bucket of two whose only pair has been looked at is settled.
-    looked_at = first_edges.select("node", F.col("b").alias("centre"), F.lit(True).alias("seen"))
-    settled = (
-        stars.filter("node <> centre").join(looked_at, ["node", "centre"], "left")
-        .groupBy("bucket").agg((F.count(F.lit(1)) == F.lit(1)).alias("pair"), F.every(F.coalesce("seen", F.lit(False))).alias("all_seen"))
-        .filter("pair AND all_seen").select("bucket")
-    )
-    open_members = materialize(
-        labelled.join(mixed.filter("low <> high").select("bucket", "low"), "bucket").join(settled, "bucket", "left_anti"),
-        "open-buckets",
-    )
-    # Components that share a bucket form a family.
-    families = connected_components(open_members.select(F.col("component").alias("a"), F.col("low").alias("b")))
-    families = families.select(F.col("node").alias("component"), F.col("component").alias("family"))
-    members = open_members.select("node", "component").distinct().join(families, "component", "left")
-    members = members.withColumn("family", F.coalesce("family", "component"))
-    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = (
-        members.join(blocks, "family")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .join(sets, "node")
-        .select("family", "low", "high", "block", "node", "component", "shingles")
-    )
-    more = dealt.groupBy("family", "low", "high").applyInPandas(_compare_blocks(min_percent), "a bigint, b bigint")
-    groups = connected_components(links.union(more))
-
-    rows = texts.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
-    least = rows.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    alone = F.col("n_shingles") == 0
-    component_id = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(least, "component", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
-    )
+    groups = ss.group_nodes(docs, materialize(stars, "bucket-members"), shingle_words, min_percent)
+    rows = ss.with_components(texts, groups)
+    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def run_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

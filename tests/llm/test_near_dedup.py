@@ -7,7 +7,7 @@ import re
 
 import pandas as pd
 
-from jobsift.llm import near_dedup
+from jobsift.llm import near_dedup, shingle_sets, similarity_join
 
 
 def shingle_set(text, size):
@@ -50,14 +50,36 @@ def edited(rng, words, share):
 
 
 def test_large_group_with_links_around_the_limit(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 60)
+    monkeypatch.setattr(shingle_sets, "BLOCK_SHINGLES", 6000)
     rng = random.Random(3)
     base = [f"w{i}" for i in range(150)]
     texts = [edited(rng, base, rng.random() * 0.08) for _ in range(250)] + [" ".join(base)] * 100
     texts += [edited(rng, [f"v{i}" for i in range(n)], 0.02) for n in (6, 9, 14, 30) for _ in range(25)]
     docs = pd.DataFrame({"doc_id": rng.sample(range(10**6), len(texts)), "text": texts})
+    df, want = spark.createDataFrame(docs), expected(docs, 5)
+    assert sorted(map(tuple, near_dedup.group_near_duplicates(df).collect())) == want
+    assert sorted(map(tuple, similarity_join.join_similar(df).collect())) == [w[:3] for w in want]
+
+
+def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
+    """Pages that share a template but are no near-duplicates stay out of the exact comparison."""
+    rng = random.Random(4)
+    template = [f"t{i}" for i in range(120)]
+    pages = [" ".join(template[:60] + [f"p{rng.random()}" for _ in range(30)] + template[60:]) for _ in range(400)]
+    pages += [pages[0] + " more words", pages[1] + " more"]
+    docs, compared = pd.DataFrame({"doc_id": range(len(pages)), "text": pages}), []
+    deal = shingle_sets.deal_open
+
+    def counted(sets, percent):
+        dealt = deal(sets, percent)
+        compared.append((sets.count(), dealt.count()))
+        return dealt
+
+    monkeypatch.setattr(shingle_sets, "deal_open", counted)
     got = near_dedup.group_near_duplicates(spark.createDataFrame(docs))
     assert sorted(map(tuple, got.collect())) == expected(docs, 5)
+    [(left, dealt)] = compared
+    assert left > 300 and dealt < 10
 
 
 def test_odd_rows(spark):
@@ -75,5 +97,5 @@ def test_odd_rows(spark):
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(1000), 300)
     edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
-    got = dict(near_dedup.connected_components(edges).collect())
+    got = dict(shingle_sets.connected_components(edges).collect())
     assert got == {n: min(order) for n in order if n != min(order)}
