@@ -93,25 +93,31 @@ def least_common(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
 
+def common_shingles(sizes: np.ndarray) -> np.ndarray:
+    """How many of the shingles that :func:`rare_prefixes` gives for each of two
+    similar sets of these sizes are common to them; the smaller number counts."""
+    return 1 + sizes // 16
+
+
 def rare_prefixes(
-    hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, frequency: np.ndarray, percent: int, common: int = 1
+    hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, frequency: np.ndarray, percent: int, least: int = 1
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rarest shingles of each set: (hash, text, place in the set).
+    """The rarest shingles of each set: (hash, text, share).
 
-    Two similar sets share ``common`` shingles (or all they have) among those
-    returned, because all sets are ordered alike: by frequency, then by hash.
+    All sets are ordered alike, by frequency and then by hash, so two similar
+    sets have several of them in common (and at least ``least``, or all they
+    have).  The shares of those add up to 1 or more.
     """
     order = np.lexsort((hashes, frequency[cell(hashes)], text))
     hashes, text = hashes[order], text[order]
     place = np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[text]
-    keep = place < (sizes - least_common(sizes, percent) + common)[text]
-    return hashes[keep], text[keep], place[keep]
+    fewest = least_common(sizes, percent)
+    keep = place < (sizes - fewest + np.maximum(common_shingles(sizes), least))[text]
+    return hashes[keep], text[keep], (1 / common_shingles(fewest))[text[keep]]
 
 
-def leads(place: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Whether a shingle's place allows a link with a set of the same size.  Of two
-    similar sets, at least one has the first shingle they share at such a place."""
-    return place * (100 + percent) <= sizes * (100 - percent)
+# Sums of shares round.
+ENOUGH = 1 - 1e-6
 
 
 def fetch_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -211,7 +217,7 @@ def _compare_blocks(percent: int):
 
 
 def _rare_members(sets: DataFrame, percent: int) -> DataFrame:
-    """``bucket, node, component, leads``: the sets by each of their rarest shingles."""
+    """``bucket, node, component, share``: the sets by each of their rarest shingles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int64)
@@ -228,13 +234,12 @@ def _rare_members(sets: DataFrame, percent: int) -> DataFrame:
             own = [np.frombuffer(raw.as_py(), np.uint64) for raw in batch.column(2)]
             sizes = np.fromiter(map(len, own), np.int64, len(own))
             text = np.repeat(np.arange(len(own)), sizes)
-            hashes, text, place = rare_prefixes(np.concatenate([np.zeros(0, np.uint64), *own]), text, sizes, held.value, percent)
+            hashes, text, share = rare_prefixes(np.concatenate([np.zeros(0, np.uint64), *own]), text, sizes, held.value, percent)
             row = pa.array(text)
-            columns = [pa.array(hashes.view(np.int64)), batch.column(0).take(row), batch.column(1).take(row)]
-            columns.append(pa.array(leads(place, sizes[text], percent)))
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "node", "component", "leads"])
+            columns = [pa.array(hashes.view(np.int64)), batch.column(0).take(row), batch.column(1).take(row), pa.array(share)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "node", "component", "share"])
 
-    schema = "bucket bigint, node bigint, component bigint, leads boolean"
+    schema = "bucket bigint, node bigint, component bigint, share double"
     return sets.select("node", "component", "shingles").mapInArrow(each, schema)
 
 
@@ -242,16 +247,16 @@ def deal_open(sets: DataFrame, percent: int) -> DataFrame:
     """The sets still to be compared: ``family, one, two`` (blocks) ``, node,
     component, shingles``.
 
-    Only sets that share a rare shingle with another component are left.
-    Components that such shingles connect form a family, which is dealt to
-    blocks; each pair of blocks is one task's work.
+    Only sets that have enough of their rare shingles in common with other
+    components are left.  Components that such shingles connect form a family,
+    which is dealt to blocks; each pair of blocks is one task's work.
     """
     members = materialize(_rare_members(sets, percent), "rare-shingles")
-    buckets = members.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.max("leads").alias("leads")
-    )
-    members = members.join(buckets.filter("low <> high AND leads").select("bucket", "low"), "bucket")
-    members = materialize(members.select("node", "component", "low").distinct(), "open-sets")
+    for _ in range(2):  # again without the sets that the first turn leaves out
+        buckets = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = members.drop("low").join(buckets.filter("low <> high").select("bucket", "low"), "bucket")
+        enough = members.groupBy("node").agg(F.sum("share").alias("share")).filter(F.col("share") >= ENOUGH)
+        members = materialize(members.join(enough.select("node"), "node", "left_semi"), "open-members")
     families = connected_components(members.select(F.col("component").alias("a"), F.col("low").alias("b")))
     families = families.select(F.col("node").alias("component"), F.col("component").alias("family"))
     found = sets.join(members.select("node").distinct(), "node", "left_semi").join(families, "component", "left")
@@ -278,12 +283,13 @@ def group_nodes(docs: DataFrame, members: DataFrame, shingle_words: int, percent
 
     ``members`` (``bucket, node, centre``) puts every two nodes that may be
     similar into a common bucket.  First each node is compared with one centre,
-    a star instead of all pairs.  What is left are buckets with members of
+    that of most of its buckets: a star instead of all pairs.  What is left are buckets with members of
     several components, and only those are compared further.
     """
     sets = fetch_sets(docs, members.select("node"), shingle_words)
-    edges = members.filter("node <> centre").groupBy("node").agg(F.min("centre").alias("b"))
-    links = materialize(verified(edges.select(F.col("node").alias("a"), "b"), sets, percent), "similar-pairs")
+    shared = members.filter("node <> centre").groupBy("node", "centre").agg(F.count(F.lit(1)).alias("n"))
+    edges = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("centre", F.struct("n", "centre")).alias("b"))
+    links = materialize(verified(edges, sets, percent), "similar-pairs")
     groups = connected_components(links)
     labelled = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))

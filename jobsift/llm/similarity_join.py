@@ -6,8 +6,9 @@ Two documents are linked if the distinct shingles they share are at least
 * A small ("light") set is listed under every pair of its rarest shingles.  Two
   light sets that are similar have such a pair in common, and few others do.
 * A large ("heavy") set has too many pairs.  It is listed under each of its
-  rarest shingles instead, and the lists of those are scanned.  Light sets close
-  enough in size to a heavy one are listed there as well.
+  rarest shingles instead, and a scan of those lists counts how many of them it
+  has in common with others.  Light sets close enough in size to a heavy one are
+  listed there as well.
 
 The boundary is the size at which both ways together cost least, reckoned from
 the numbers of sets of each size and the lengths of their lists.  Lists of
@@ -56,7 +57,7 @@ def _prefixes(docs: DataFrame, shingle_words: int, percent: int, frequency: np.n
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sets in ss.sets_of(batch.column(1), shingle_words):
-                hashes, text, _ = ss.rare_prefixes(sets.hashes, sets.text, sets.sizes, held.value, percent, common=2)
+                hashes, text, _ = ss.rare_prefixes(sets.hashes, sets.text, sets.sizes, held.value, percent, least=2)
                 n = len(sets.sizes)
                 ends = np.cumsum(np.bincount(text, minlength=n))
                 raw = [hashes[a:b].tobytes() for a, b in zip(np.concatenate([[0], ends]), ends, strict=False)]
@@ -80,39 +81,47 @@ def choose_boundary(sets: np.ndarray, list_length: np.ndarray, percent: int) ->
     length of their lists for each size from 0 on."""
     sizes = np.arange(len(sets))
     pairs = sets * _pairs_of(sizes, percent)
-    lists = sets * (sizes - ss.least_common(sizes, percent) + 1) + list_length
+    lists = sets * (sizes - ss.least_common(sizes, percent) + ss.common_shingles(sizes)) + list_length
     # Sets above the boundary, and those they can be similar to, use the lists.
     costs = [pairs[: b + 1].sum() + lists[-(-(b + 1) * percent // 100) :].sum() for b in sizes]
     return int(np.argmin(costs))
 
 
 def _lists(prefixes: DataFrame, percent: int, boundary: int, wanted: ss.BitFilter | None = None) -> DataFrame:
-    """``bucket, node, leads``: each set under its pairs or single shingles."""
+    """``bucket, node, share``: each set under its pairs or single shingles.  Lists
+    that a set has in common with a similar one have shares of 1 or more in all."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            buckets, nodes, leads = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            buckets, nodes, shares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+
+            def add(own: np.ndarray, node: int, share: float, buckets=buckets, nodes=nodes, shares=shares) -> None:
+                buckets.append(own)
+                nodes.append(np.full(len(own), node))
+                shares.append(np.full(len(own), share))
+
             for size, node, raw in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 if not size or node in seen:
                     continue
                 seen.add(node)
-                rarest, least = np.frombuffer(raw, np.uint64), -(-size * percent // 100)
-                before = sum(map(len, buckets))
+                rarest, fewest = np.frombuffer(raw, np.uint64), -(-size * percent // 100)
                 if size <= boundary:
-                    a, b = np.triu_indices(len(rarest), 1)
-                    buckets.append(mix(rarest[a] * _FACTOR + rarest[b]))
-                    leads.append(np.ones(len(a), bool))
-                if size * 100 >= (boundary + 1) * percent or least < 2:
-                    single = rarest[: size - least + 1]
-                    buckets.append(single)
-                    leads.append(ss.leads(np.arange(len(single)), np.int64(size), percent))
-                nodes.append(np.full(sum(map(len, buckets)) - before, node))
-            columns = [np.concatenate(buckets).view(np.int64), np.concatenate(nodes), np.concatenate(leads)]
+                    a, b = np.triu_indices(min(size, size - fewest + 2), 1)
+                    add(mix(rarest[a] * _FACTOR + rarest[b]), node, 1.0)
+                if size * 100 >= (boundary + 1) * percent or fewest < 2:
+                    add(rarest[: size - fewest + ss.common_shingles(size)], node, 1 / ss.common_shingles(fewest))
+            columns = [np.concatenate(buckets).view(np.int64), np.concatenate(nodes), np.concatenate(shares)]
             keep = slice(None) if wanted is None else wanted.may_hold(columns[0])
-            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["bucket", "node", "leads"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["bucket", "node", "share"])
+
+    return prefixes.select("n_shingles", "node", "rarest").mapInArrow(each, "bucket bigint, node bigint, share double")
+
 
-    return prefixes.select("n_shingles", "node", "rarest").mapInArrow(each, "bucket bigint, node bigint, leads boolean")
+def _centres(members: DataFrame) -> DataFrame:
+    """``bucket, centre`` of the buckets with several nodes."""
+    ends = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+    return ends.filter("centre <> last").drop("last")
 
 
 def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -131,12 +140,13 @@ def join_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percen
     counts[by_size["n_shingles"]], lengths[by_size["n_shingles"]] = by_size["sets"], by_size["length"]
     boundary = choose_boundary(counts, lengths, min_percent)
 
-    centre = F.min(F.when(F.col("leads"), F.col("node"))).alias("centre")
-    lists = _lists(prefixes, min_percent, boundary).groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), centre)
-    shared = materialize(lists.filter("low <> high AND centre IS NOT NULL").select("bucket", "centre"), "shared-lists")
-    wanted = ss.BitFilter(shared.select("bucket"))
-    members = _lists(prefixes, min_percent, boundary, wanted).join(shared, "bucket").select("bucket", "node", "centre").distinct()
-    groups = ss.group_nodes(docs, materialize(members, "shared-lists"), shingle_words, min_percent)
+    shared = materialize(_centres(_lists(prefixes, min_percent, boundary)).select("bucket"), "shared-lists")
+    members = _lists(prefixes, min_percent, boundary, ss.BitFilter(shared)).join(shared, "bucket")
+    members = materialize(members.dropDuplicates(["bucket", "node"]), "list-members")
+    enough = members.groupBy("node").agg(F.sum("share").alias("share")).filter(F.col("share") >= ss.ENOUGH)
+    members = members.join(enough.select("node"), "node", "left_semi").select("bucket", "node")
+    members = materialize(members.join(_centres(members), "bucket"), "list-members")
+    groups = ss.group_nodes(docs, members, shingle_words, min_percent)
     return ss.with_components(prefixes, groups)
 
 
