@@ -1,6 +1,7 @@
 """Scores against a plain unigram model and a plain partial-matching model."""
 
 import collections
+import dataclasses
 import math
 import os
 import re
@@ -26,41 +27,27 @@ def base_scores(train, texts):
         yield len(own), sum(w in counts for w in own), sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own)
 
 
-def plain_scores(train, texts):
-    """Escape by method D with exclusion, straight from the tries' counts."""
-    streams = lambda ts: [b"\n" * 4 + "".join(w + " " for w in words(t)).encode() + b"\n" for t in ts]
-    frequency = collections.Counter(b for t in train for b in re.sub(r"\s", " ", t or "", flags=re.A).encode().lower())
-    frequency[10] = len(train)
-    common = sorted(range(256), key=lambda b: (-frequency[b], b))[:31]
-    kind = {b: i for i, b in enumerate(common)}
-    total = sum(frequency[b] + 1 for b in range(256) if b not in kind)
-    near, far = collections.defaultdict(collections.Counter), collections.defaultdict(collections.Counter)
+def plain_scores(train, texts, order=language_model.ORDER):
+    """Escape by method D with exclusion, straight from the counts of a trie of bytes."""
+    streams = lambda ts: [b"\n" * order + "".join(w + " " for w in words(t)).encode() + b"\n" for t in ts]
+    trie = collections.defaultdict(collections.Counter)
     for s in streams(train):
-        for i in range(4, len(s)):
-            for k in range(5):
-                near[tuple(kind.get(b, 31) for b in s[i - k : i])][kind.get(s[i], 31)] += 1
-            begin = s.rfind(b" ", 0, i) + 1 if b" " in s[:i] else 4
-            if i - begin >= 4:
-                far[s[begin:i]][s[i]] += 1
-
-    def mixed(seen, shorter):
+        for i in range(order, len(s)):
+            for k in range(order + 1):
+                trie[s[i - k : i]][s[i]] += 1
+
+    def chances(context):
+        shorter = chances(context[1:]) if context else [1 / 256] * 256
+        seen = trie.get(context)
         if not seen:
             return shorter
-        n, left = sum(seen.values()), sum(p for c, p in enumerate(shorter) if c not in seen)
-        cut = 0.5 if left > 0 else 0
-        return [(seen[c] - cut) / n if c in seen else cut * len(seen) / n * p / left for c, p in enumerate(shorter)]
-
-    def classes(context):
-        return mixed(near.get(context), classes(context[1:]) if context else [1 / 32] * 32)
+        n, left = sum(seen.values()), sum(p for b, p in enumerate(shorter) if b not in seen)
+        return [(seen[b] - 0.5) / n if b in seen else 0.5 * len(seen) / n * p / left for b, p in enumerate(shorter)]
 
     for s in streams(texts):
         score = 0
-        for i in range(4, len(s)):
-            p = classes(tuple(kind.get(b, 31) for b in s[i - 4 : i]))
-            p = [p[kind[b]] if b in kind else p[31] * (frequency[b] + 1) / total for b in range(256)]
-            begin = s.rfind(b" ", 0, i) + 1 if b" " in s[:i] else 4
-            if i - begin >= 4:
-                p = mixed(far.get(s[begin:i]), p)
+        for i in range(order, len(s)):
+            p = chances(s[i - order : i])
             assert abs(sum(p) - 1) < 1e-9
             score += math.log10(p[s[i]])
         yield score
@@ -77,9 +64,7 @@ def test_documents(spark, data_root):
     assert np.allclose(got.base_score, want[2], rtol=1e-9)
     assert (got.train_tokens == want[0][~held_out].sum()).all()
     unseen = got[got.held_out]
-    # The unigram model gives all unseen words together no more than one share
-    # each, so it isn't a fair limit; the byte model must come close all the same.
-    assert unseen.score.sum() > 1.05 * unseen.base_score.sum()
+    assert unseen.score.sum() > unseen.base_score.sum()
     seen = got[~got.held_out]
     assert seen.score.sum() / seen.n_tokens.sum() > unseen.score.sum() / unseen.n_tokens.sum()
 
@@ -93,12 +78,15 @@ def test_odd_rows(spark, monkeypatch):
     assert list(zip(got.n_tokens, got.n_known)) == [w[:2] for w in want]
     assert np.allclose(got.base_score, [w[2] for w in want])
     for text, score, plain in zip(texts, got.score, plain_scores(train, texts)):
-        assert abs(score - plain) < 0.002 - plain / 500, (text, score, plain)
-    # With few words at hand the joined counts and contexts give the same scores.
+        assert abs(score - plain) < 1e-5 - plain * 1e-6, (text, score, plain)
+    # With few words and grams at hand the joined counts and contexts give the same scores.
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 3)
-    few = language_model.score_texts(frame(texts), language_model.train(frame(train))).toPandas().sort_values("doc_id")
+    model = language_model.train(frame(train))
+    none = [np.zeros_like(held) for held in model.slots.value]
+    model = dataclasses.replace(model, slots=spark.sparkContext.broadcast(none))
+    few = language_model.score_texts(frame(texts), model).toPandas().sort_values("doc_id")
     assert np.allclose(few.base_score, got.base_score) and list(few.n_known) == list(got.n_known)
-    assert np.allclose(few.score, got.score)
+    assert np.allclose(few.score, got.score, rtol=1e-5)
     empty = frame(texts).limit(0)
     assert language_model.score_texts(empty, language_model.train(empty)).count() == 0
     assert language_model.score_texts(frame(texts), language_model.train(empty)).count() == len(texts)
