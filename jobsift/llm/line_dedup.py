@@ -152,15 +152,47 @@ def build_filters(counts: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame
     repeated = counts.filter(F.col("n_docs") >= min_docs).select("key")
     shards = 1 + repeated.count() // SHARD_KEYS
 
+    return _filters_of(repeated.withColumn("shard", F.pmod("key", F.lit(shards))), shards)
+
+
+def _filters_of(keys: DataFrame, shards: int) -> DataFrame:
+    """One filter for the ``key``s of each ``shard``."""
+
     def build(keys: pd.DataFrame) -> pd.DataFrame:
         table = CuckooFilter.of(keys["key"].to_numpy().view(np.uint64)).table
         return pd.DataFrame({"shard": keys["shard"].iloc[:1], "shards": shards, "filter": [table.tobytes()]})
 
-    return (
-        repeated.withColumn("shard", F.pmod("key", F.lit(shards)))
-        .groupBy("shard")
-        .applyInPandas(build, "shard bigint, shards bigint, filter binary")
-    )
+    return keys.groupBy("shard").applyInPandas(build, "shard bigint, shards bigint, filter binary")
+
+
+def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
+    """The filters of the counts ``before``, changed into those of ``after``.
+
+    Only keys whose count crossed the limit are inserted or deleted, each in its
+    own shard.  A shard that has become too full is built anew.
+    """
+    often = lambda counts, name: counts.filter(F.col("n_docs") >= min_docs).select("key", F.lit(True).alias(name))
+    crossed = often(before, "was").join(often(after, "now"), "key", "full").filter("was IS NULL OR now IS NULL")
+    shards = filters.agg(F.max("shards")).first()[0]
+    if shards is None:
+        return build_filters(after, min_docs)
+    crossed = crossed.select(F.pmod("key", F.lit(shards)).alias("shard"), "key", F.col("now").isNotNull().alias("new"))
+
+    def change(held: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
+        raw = held["filter"].iloc[0] if len(held) else b""
+        own = CuckooFilter(np.frombuffer(raw, np.uint32).reshape(-1, _SLOTS).copy()) if raw else CuckooFilter.of(np.zeros(0, np.uint64))
+        values, new = keys["key"].to_numpy(np.int64).view(np.uint64), keys["new"].to_numpy(bool)
+        own.delete(values[~new])
+        # A failed insertion loses keys, so the shard can't be used any more.
+        raw = own.table.tobytes() if own.insert(values[new]) else None
+        return pd.DataFrame({"shard": [(held if len(held) else keys)["shard"].iloc[0]], "shards": shards, "filter": [raw]})
+
+    changed = filters.groupBy("shard").cogroup(crossed.groupBy("shard"))
+    changed = materialize(changed.applyInPandas(change, "shard bigint, shards bigint, filter binary"), "line-filters")
+    full = changed.filter("filter IS NULL").select("shard")
+    keys = after.filter(F.col("n_docs") >= min_docs).select(F.pmod("key", F.lit(shards)).alias("shard"), "key")
+    rebuilt = _filters_of(keys.join(full, "shard", "left_semi"), shards)
+    return changed.filter("filter IS NOT NULL").unionByName(rebuilt)
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -212,12 +244,14 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCUMENTS, counts:
         def each(batches: Iterator[pa.RecordBatch], held=held, wrong=wrong) -> Iterator[pa.RecordBatch]:
             loaded = _load(held.value)
             for batch in batches:
-                texts, n_lines, n_dropped = _without(batch.column(at), loaded, shards, wrong)
-                columns = batch.columns
-                columns[at] = texts.cast(batch.schema.field(at).type)
-                columns[-2] = pc.coalesce(columns[-2], n_lines)
-                columns[-1] = pc.add(columns[-1], n_dropped)
-                yield pa.RecordBatch.from_arrays(columns, names)
+                row = 0
+                for texts, n_lines, n_dropped in _without(batch.column(at), loaded, shards, wrong):
+                    columns = batch.slice(row, len(texts)).columns
+                    columns[at] = texts.cast(batch.schema.field(at).type)
+                    columns[-2] = pc.coalesce(columns[-2], n_lines)
+                    columns[-1] = pc.add(columns[-1], n_dropped)
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    row += len(texts)
 
         if i:
             out = materialize(out, "line-pass")
@@ -244,10 +278,9 @@ def _false_reports(others: DataFrame, held, shards: int) -> np.ndarray:
 
 def _without(
     column: pa.Array, filters: dict[int, CuckooFilter], shards: int, wrong: np.ndarray
-) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """The texts without the lines that the filters hold; lines before, lines dropped."""
-    texts: list[bytes] = []
-    n_lines, n_dropped = [], []
+) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+    """For runs of texts: the texts without the lines that the filters hold, lines
+    before, lines dropped."""
     for data, offsets, text, start, end, keys in _lines(column):
         drop = _reported(keys, filters, shards) & ~np.isin(keys, wrong)
         raw = data.tobytes()
@@ -258,15 +291,7 @@ def _without(
         for i in np.flatnonzero(dropped):
             lines = np.flatnonzero(~drop[first[i] : first[i + 1]]) + first[i]
             whole[i] = b"\n".join([raw[start[j] : end[j]] for j in lines])
-        texts += whole
-        n_lines.append(counts)
-        n_dropped.append(dropped)
-    empty = [np.zeros(0, np.int64)]
-    return (
-        pa.array(texts, pa.binary()).cast(pa.string()),
-        pa.array(np.concatenate(empty + n_lines)),
-        pa.array(np.concatenate(empty + n_dropped)),
-    )
+        yield pa.array(whole, pa.binary()).cast(pa.string()), pa.array(counts), pa.array(dropped)
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

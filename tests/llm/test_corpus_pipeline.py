@@ -37,3 +37,20 @@ def test_copies_keep_a_survivor(spark):
     ]
     left = corpus_pipeline.drop_near_duplicates(spark, short, "")
     assert sorted(r.doc_id for r in left.collect()) == [0, 15, *range(27, 39)]
+
+
+def test_rows_with_repeated_and_missing_ids(spark, sf001):
+    # Made-up texts.
+    text = lambda name: " ".join(f"{name}{k}" for k in range(30))
+    passage = spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).filter("length(text) > 200").first().text
+    rows = [(1, text("a"))] * 3 + [(2, text("b")), (3, text("b")), (3, text("c")), (None, text("c")), (None, text("d")), (None, None)]
+    rows += [(None, f"{text('e')} {passage}"), (7, text("f")), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' toxicity", "1 lines_dropped", "2 kept")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, sf001)
+    assert sorted(r.text or "" for r in left.collect()) == sorted([*{t for _, t in rows if t}, "", ""])
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, sf001)
+    assert clean.count() == len(rows) - 1
+    for name, stage in corpus_pipeline.STAGES[:2]:
+        after = stage(spark, docs, sf001)
+        assert after.dtypes == docs.dtypes and after.count() == len(rows), name
+        assert {(r.toxicity, r.lines_dropped, r.kept) for r in after.collect()} == {("x", 1, 2)}

@@ -63,6 +63,19 @@ def test_counts_after_deleting_documents(spark, sf01):
     assert sorted(back.collect()) == sorted(line_dedup.count_lines(docs).collect())
 
 
+def test_filters_follow_the_counts(spark):
+    rng = np.random.default_rng(3)
+    frame = lambda counts: spark.createDataFrame([(int(k) - 2**62, int(n)) for k, n in counts.items()], "key long, n_docs long")
+    before = {k: n for k, n in zip(rng.integers(0, 2**63, 3000), rng.integers(1, 20, 3000))}
+    after = {k: max(1, n + d) for (k, n), d in zip(before.items(), rng.integers(-9, 9, 3000))}
+    after |= {k: 12 for k in rng.integers(0, 2**63, 4000)}  # more than the old filter can hold
+    for old, new in ((before, after), (after, before), ({}, before), (before, {1: 1})):
+        filters = line_dedup.build_filters(frame(old))
+        held = line_dedup._load({r.shard: bytes(r.filter) for r in line_dedup.update_filters(filters, frame(old), frame(new)).collect()})
+        keys = np.array([int(k) - 2**62 for k in new], np.int64).view(np.uint64)
+        assert line_dedup._reported(keys, held, 1).tolist() == [n >= 10 for n in new.values()]
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(0).integers(1, 2**63, 200_000, dtype=np.uint64)
     held = line_dedup.CuckooFilter.of(keys[:100_000])
