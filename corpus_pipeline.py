@@ -4,12 +4,13 @@ Every stage is a function of ``(spark, docs, data_dir)`` that returns a
 DataFrame; all but the last return documents with the columns they got.
 ``run`` stores each stage's result before the next one reads it, so a lost
 executor costs at most one stage, and the last stage's result is returned.
+Rows are told apart by their id and text, so repeated and missing ids are fine.
 ``data_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm import decontamination, line_dedup, near_dedup, sentencepiece_bpe, toxicity
@@ -17,17 +18,33 @@ from jobsift.session import materialize
 from jobsift.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but those with a rejected ``doc_id``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+# Whole documents go to Python; fewer at a time keep its memory low.
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
+def _set_aside(docs: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with other names for those of the columns ``names`` it has, and the
+    way back."""
+    taken = {n: f"__{i}_{n}" for i, n in enumerate(names) if n in docs.columns}
+    return docs.withColumnsRenamed(taken), {new: old for old, new in taken.items()}
+
+
+def _digest(column: str) -> Column:
+    return F.unhex(F.md5(F.col(column).cast("binary")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score as toxic.  A quarter of the labels stays unused,
     for judging the scores."""
+    _small_batches(spark)
     labels = read_table(spark, data_dir, "labels").filter(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.score_texts(docs, labels)
-    return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    apart, back = _set_aside(docs, ["toxicity"])
+    scored = toxicity.score_texts(apart, labels)
+    return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).drop("toxicity").withColumnsRenamed(back).select(docs.columns)
 
 
 def count_independent_lines(docs: DataFrame) -> DataFrame:
@@ -47,29 +64,45 @@ def count_independent_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that many independent documents share, and documents of which
     nothing is left."""
+    _small_batches(spark)
     counts = materialize(count_independent_lines(docs), "independent-line-counts")
-    short = line_dedup.drop_repeated_lines(docs, counts=counts)
+    apart, back = _set_aside(docs, ["lines_before", "lines_dropped"])
+    short = line_dedup.drop_repeated_lines(apart, counts=counts)
     emptied = (F.col("lines_dropped") > 0) & (F.trim("text") == "")
     short = short.filter(~F.coalesce(emptied, F.lit(False)))
     if "n_chars" in docs.columns:
         changed = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
         short = short.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return short.select(docs.columns)
+    return short.drop("lines_before", "lines_dropped").withColumnsRenamed(back).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_dedup.group_near_duplicates(docs).filter("NOT kept"))
+    """Keep one document of each group of near-duplicates, that of the least id."""
+    _small_batches(spark)
+    row = F.struct(F.col("doc_id").alias("id"), _digest("text").alias("text"))
+    groups = near_dedup.group_near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    # Rows with the same id and text are kept or dropped together, so one has to be picked.
+    rows = materialize(groups.groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")), "near-duplicates")
+    rows = rows.select(F.col("doc_id.id").alias("__id"), F.col("doc_id.text").alias("__digest"), "kept", "n")
+    dropped, repeated = (rows.filter(f).select("__id", "__digest") for f in ("NOT kept OR n > 1", "kept AND n > 1"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & _digest("text").eqNullSafe(F.col("__digest"))
+    single = docs.join(dropped, same, "left_anti")
+    picked = docs.join(repeated, same).dropDuplicates(["__id", "__digest"])
+    return single.unionByName(picked.select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    benchmark = read_table(spark, data_dir, "benchmark")
-    return _without(docs, decontamination.find_benchmark_passages(docs, benchmark).filter("contaminated"))
+    _small_batches(spark)
+    texts = docs.select(_digest("text").alias("doc_id"), "text")
+    found = decontamination.find_benchmark_passages(texts, read_table(spark, data_dir, "benchmark")).filter("contaminated")
+    found = found.select(F.col("doc_id").alias("__digest")).distinct()
+    return docs.join(found, _digest("text") == F.col("__digest"), "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, the token ids of the text, and their number."""
+    _small_batches(spark)
     coded = sentencepiece_bpe.encode_texts(docs.select("doc_id", "text"))
     return coded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
 
