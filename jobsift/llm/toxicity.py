@@ -3,17 +3,19 @@
 One model learns how toxic labelled texts spell their words, the other how
 ordinary ones do: each predicts a word byte by byte from up to seven bytes
 before, so inflected and compounded insults share evidence with their stems.
-Both discount what they have seen and back off to shorter contexts, the
-shortest of which are continuation counts that the two models share; a rare
-expression then gets nearly the same probability from both and says little.
+Both discount what they have seen and back off to shorter contexts.  Those count
+continuations: in how many different longer contexts a byte was seen, not how
+often.  The two models share the shortest contexts, so a rare expression gets
+nearly the same probability from both and says little.
 
 A word's evidence is the difference of its two log-likelihoods.  A text is
 judged by the evidence of its words relative to its length, at several levels
 of strength, through a logistic scale fitted on labelled texts that the
 language models did not count.
 
-Counts are kept by hash in tables of a fixed size, so the model is equally
-large whatever it learns from.
+What a task needs of the models are tables of hashed contexts, as large as the
+bounded sample of labelled texts requires and no larger than ``2**MAX_CELL_BITS``
+cells each.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.words import LETTERS, Words, span_hashes, split_words, text_slices
+from jobsift.llm.words import LETTERS, Words, mix, split_words, text_slices
+from jobsift.session import materialize
 from jobsift.sources.tables import read_table
 
 THRESHOLD = 0.3
@@ -34,7 +37,7 @@ SAMPLE_TEXTS = 20_000
 # Context lengths in bytes; those up to SHARED are shared by both classes.
 ORDERS = (0, 1, 2, 3, 5, 7)
 SHARED = 1
-CELL_BITS = 19
+MAX_CELL_BITS = 20
 
 _DISCOUNT = 0.75
 _LEVELS = (1, 2, 3, 4, 5)
@@ -57,19 +60,25 @@ def _spelled(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return data, place[predicted], begin[predicted]
 
 
-def _cells(data: np.ndarray, place: np.ndarray, begin: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Table cells of each byte with its context, and of the context alone."""
-    start = np.maximum(begin, place - order)
-    shift = np.uint64(64 - CELL_BITS)
-    return (
-        (span_hashes(data, start, place + 1) >> shift).astype(np.int64),
-        (span_hashes(data, start, place) >> shift).astype(np.int64),
-    )
+def _grams(data: np.ndarray, place: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Each byte to predict with up to seven before it in its word, as one number."""
+    out = data[place].astype(np.uint64)
+    for k in range(1, ORDERS[-1] + 1):
+        out |= np.where(place - k >= begin, data[np.maximum(place - k, 0)], 0).astype(np.uint64) << np.uint64(8 * k)
+    return out
+
+
+def _shorter(grams: np.ndarray, order: int) -> np.ndarray:
+    return grams & np.uint64(2 ** (8 * (order + 1)) - 1)
+
+
+def _cells(grams: np.ndarray, bits: int) -> np.ndarray:
+    return (mix(grams + np.uint64(1)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _spelling_counts(texts: DataFrame) -> DataFrame:
-    """``slot, cell, context, toxic, ordinary``: in how many words of how many
-    texts each byte follows each context; a word counts once per text."""
+    """``gram, toxic, ordinary``: in how many words of how many texts each byte
+    follows the seven before; a word counts once per text."""
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         keys, toxic, ordinary = np.concatenate(parts, axis=1)
@@ -77,7 +86,7 @@ def _spelling_counts(texts: DataFrame) -> DataFrame:
         return np.stack([keys, *(np.bincount(at, n, len(keys)).astype(np.int64) for n in (toxic, ordinary))])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [[np.zeros((3, 0), np.int64)] for _ in ORDERS]
+        seen = [np.zeros((3, 0), np.int64)]
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
             for row, offsets, data in text_slices(batch.column(0)):
@@ -86,77 +95,70 @@ def _spelling_counts(texts: DataFrame) -> DataFrame:
                 order = np.lexsort((words.hash, text))
                 new = np.append(True, np.diff(text[order]) + np.diff(words.hash[order]).astype(bool) > 0)[: len(order)]
                 chosen = order[new]
-                bytes_, place, begin = _spelled(words, chosen)
                 label = np.repeat(labels[row + text[chosen]], words.end[chosen] - words.start[chosen] + 1)
-                for slot, size in enumerate(ORDERS):
-                    cell, context = _cells(bytes_, place, begin, size)
-                    keys, at = np.unique(cell << CELL_BITS | context, return_inverse=True)
-                    toxic = np.bincount(at, label, len(keys)).astype(np.int64)
-                    seen[slot].append(np.stack([keys, toxic, np.bincount(at, minlength=len(keys)) - toxic]))
-                    if sum(part.shape[1] for part in seen[slot]) > 1 << 21:
-                        seen[slot] = [merged(seen[slot])]
-        names = ["slot", "cell", "context", "toxic", "ordinary"]
-        for slot, parts in enumerate(seen):
-            keys, toxic, ordinary = merged(parts)
-            columns = [np.full(len(keys), slot), keys >> CELL_BITS, keys & ((1 << CELL_BITS) - 1), toxic, ordinary]
-            yield from pa.table(dict(zip(names, columns, strict=True))).to_batches(max_chunksize=100_000)
-
-    schema = "slot bigint, cell bigint, context bigint, toxic bigint, ordinary bigint"
-    counts = texts.select("text", "toxic").mapInArrow(each, schema)
-    return counts.groupBy("slot", "cell", "context").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+                keys, at = np.unique(_grams(*_spelled(words, chosen)).view(np.int64), return_inverse=True)
+                toxic = np.bincount(at, label, len(keys)).astype(np.int64)
+                seen.append(np.stack([keys, toxic, np.bincount(at, minlength=len(keys)) - toxic]))
+                if sum(part.shape[1] for part in seen) > 1 << 21:
+                    seen = [merged(seen)]
+        table = pa.table(dict(zip(["gram", "toxic", "ordinary"], merged(seen), strict=True)))
+        yield from table.to_batches(max_chunksize=100_000)
+
+    counts = texts.select("text", "toxic").mapInArrow(each, "gram bigint, toxic bigint, ordinary bigint")
+    return counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def _continuations(longer: DataFrame, order: int, shared: bool, was_shared: bool) -> DataFrame:
+    """Counts of a shorter context's grams: in how many different longer contexts
+    each was seen.  At the start of a word nothing is longer, so the count stays."""
+    short = F.col("gram").bitwiseAND(F.lit(2 ** (8 * (order + 1)) - 1))
+    times = lambda c: F.sum(F.when(F.col("gram") == short, F.col(c)).otherwise((F.col(c) > 0).cast("bigint")))
+    toxic, ordinary = times("toxic"), times("ordinary")
+    if shared:
+        toxic = ordinary = toxic if was_shared else toxic + ordinary
+    return longer.groupBy(short.alias("short")).agg(toxic.alias("toxic"), ordinary.alias("ordinary")).withColumnRenamed("short", "gram")
 
 
 def _tables(counts: DataFrame) -> list[list[tuple[np.ndarray, np.ndarray]]]:
     """Per class and order: the discounted share of each cell, and the weight
     that each context leaves to shorter ones.
 
-    The driver gets at most one row per slot and cell.
+    The driver gets the different grams of the sample, whose texts are bounded.
     """
-    seen = {c: (F.col(c) > 0).cast("bigint") for c in ("toxic", "ordinary")}
-    either = ((F.col("toxic") + F.col("ordinary")) > 0).cast("bigint")
-    # For shared contexts a byte counts once for each longer context it is in.
-    cells = counts.groupBy("slot", "cell").agg(
-        F.max("context").alias("context"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
-    )
-    contexts = counts.groupBy("slot", "context").agg(
-        *[F.sum(c).alias(c) for c in seen],
-        *[F.sum(s).alias(f"next_{c}") for c, s in seen.items()],
-        F.sum(either).alias("next_either"),
-    )
-    cells, contexts = cells.toArrow(), contexts.toArrow()
-    size = 1 << CELL_BITS
-    get = lambda table, name: table.column(name).to_numpy()
-    out = []
-    for c in seen:
-        levels = []
-        for slot, order in enumerate(ORDERS):
-            own, near = get(cells, "slot") == slot, get(contexts, "slot") == slot
-            shared = order <= SHARED
-            if shared and out:
-                levels.append(out[0][slot])
-                continue
-            names = list(seen) if shared else [c]
-            total = np.zeros(size)
-            total[get(contexts, "context")[near]] = sum(get(contexts, n)[near] for n in names)
-            follow = np.zeros(size)
-            follow[get(contexts, "context")[near]] = get(contexts, "next_either" if shared else f"next_{c}")[near]
-            share, rest = np.zeros(size, np.float32), np.ones(size, np.float32)
-            count = sum(get(cells, n)[own] for n in names)
-            above = total[get(cells, "context")[own]]
-            share[get(cells, "cell")[own]] = np.clip((count - _DISCOUNT) / np.maximum(above, 1), 0, 1)
-            known = total > 0
-            rest[known] = _DISCOUNT * follow[known] / total[known]
-            levels.append((share.astype(np.float16), rest.astype(np.float16)))
-        out.append(levels)
+    out: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+    held = counts
+    for slot in reversed(range(len(ORDERS))):
+        order = ORDERS[slot]
+        if order < ORDERS[-1]:
+            held = _continuations(held, order, order <= SHARED, ORDERS[slot + 1] <= SHARED)
+        held = materialize(held, "spelling-counts")
+        table = held.toArrow()
+        grams = table.column("gram").to_numpy().view(np.uint64)
+        contexts, at = np.unique(grams >> np.uint64(8), return_inverse=True)
+        bits = min(MAX_CELL_BITS, max(16, int(np.ceil(np.log2(4 * len(grams) + 1)))))
+        for k, name in enumerate(("toxic", "ordinary")):
+            n = table.column(name).to_numpy()
+            total, follow = np.bincount(at, n, len(contexts)), np.bincount(at, n > 0, len(contexts))
+            share, rest = np.zeros(1 << bits, np.float16), np.ones(1 << bits, np.float16)
+            # Where contexts collide, the most frequent one stays.
+            rising = np.argsort(n, kind="stable")
+            value = np.maximum(n - _DISCOUNT, 0) / np.maximum(total[at], 1)
+            share[_cells(grams[rising], bits)] = value[rising]
+            known = np.argsort(total, kind="stable")
+            known = known[total[known] > 0]
+            rest[_cells(contexts[known], bits)] = _DISCOUNT * follow[known] / total[known]
+            out[k].insert(0, (share, rest))
     return out
 
 
 def _evidence(words: Words, chosen: np.ndarray, tables: list) -> np.ndarray:
     """Toxic minus ordinary log-likelihood of each chosen word."""
-    data, place, begin = _spelled(words, chosen)
-    chance = [np.full(len(place), 1 / 256), np.full(len(place), 1 / 256)]
+    grams = _grams(*_spelled(words, chosen))
+    chance = [np.full(len(grams), 1 / 256), np.full(len(grams), 1 / 256)]
     for slot, order in enumerate(ORDERS):
-        cell, context = _cells(data, place, begin, order)
+        own = _shorter(grams, order)
+        bits = len(tables[0][slot][0]).bit_length() - 1
+        cell, context = _cells(own, bits), _cells(own >> np.uint64(8), bits)
         for k, levels in enumerate(tables):
             share, rest = levels[slot]
             chance[k] = np.clip(share[cell] + rest[context] * chance[k], 1e-12, 1.0)
