@@ -138,6 +138,10 @@ def merge_fingerprints(prints: DataFrame, key: str) -> DataFrame:
     return local.repartition("key").mapInArrow(each, schema).withColumnRenamed("key", key)
 
 
+# Rows that one block holds at most, about.
+BLOCK_ROWS = 50_000
+
+
 def compare_with_edited(docs: DataFrame) -> DataFrame:
     """Fingerprint every text, the next document and an edited text.
 
@@ -152,7 +156,7 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     gets the first document of the block after it, so texts move once.
     """
     spark = docs.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // BLOCK_ROWS)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     cuts = rows.select("doc_id").approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.5 / parts)
     splits = [-np.inf, *sorted({0.0, *cuts}), np.inf]
@@ -160,7 +164,7 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
 
     def in_blocks(df: DataFrame) -> DataFrame:
         return blocks.transform(df.withColumn("__id", F.col("doc_id").cast("double"))).withColumn(
-            "__block", F.col("__block").cast("int")
+            "__block", F.coalesce(F.col("__block").cast("int"), F.lit(2**31 - 1))
         )
 
     # One row per block: the block before each, in a circle.

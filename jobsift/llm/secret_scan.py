@@ -29,7 +29,9 @@ LEAST_VALUE = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = "[0-9a-f]{16,}"
 
-ENCODED = "[A-Za-z0-9+/_-]{20,}"
+# Runs of all characters that encodings use, and their parts between slashes and
+# between any signs: a path can end in a secret.
+ENCODED = ["[A-Za-z0-9+/_-]{20,}", "[A-Za-z0-9+_-]{20,}", "[A-Za-z0-9]{20,}"]
 FALSE_DISMISSALS = 0.05
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -141,13 +143,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         )
 
     base = F.concat(*[ranked(spans, kind, i) for i, (kind, spans) in enumerate(kinds.items())])
-    found = docs.select("doc_id", base.alias("spans"), pattern_spans(text, ENCODED).alias("strings"))
+    strings = F.array_distinct(F.concat(*[pattern_spans(text, pattern) for pattern in ENCODED]))
+    found = docs.select("doc_id", base.alias("spans"), strings.alias("strings"))
     apart = lambda s: ~F.exists("spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     found = found.withColumn("strings", F.filter("strings", apart))
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()), "secret-spans")
     random = random_strings(found.select("row", F.explode("strings").alias("string")).select("row", "string.*"))
     span = F.struct("start", F.lit(len(kinds)).alias("rank"), "end", F.lit("random").alias("kind"))
     more = random.groupBy("row").agg(F.collect_list(span).alias("more"))
+    size = lambda s: s["end"] - s["start"]
+    inside = lambda s: F.exists("more", lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (size(o) > size(s)))
+    more = more.select("row", F.filter("more", lambda s: ~inside(s)).alias("more"))
     spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more"))
     return found.join(more, "row", "left").select("doc_id", F.array_sort(spans).alias("spans"))
 

@@ -68,6 +68,23 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> tuple
     return text, verdict
 
 
+# Labels under which registries of country domains sell names, as in co.uk.
+REGISTRY_LABELS = ["ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "nom", "or", "org"]
+
+
+def registered_domain(host: Column) -> tuple[Column, Column]:
+    """The domain that someone registered, and the public suffix it lies under.  An
+    IPv4 address is its own domain."""
+    host = F.regexp_replace(host, ":[0-9]*$", "")
+    labels = F.split(host, r"\.")
+    under_country = (F.size(labels) > 2) & (F.length(F.element_at(labels, -1)) == 2)
+    second = F.coalesce(F.try_element_at(labels, F.lit(-2)).isin(REGISTRY_LABELS), F.lit(False))
+    length = F.when(under_country & second, 2).otherwise(1)
+    last = lambda n: F.array_join(F.slice(labels, -F.least(F.size(labels), n), n), ".")
+    address = host.rlike(r"^[0-9]+(\.[0-9]+){3}$")
+    return F.when(address, host).otherwise(last(length + 1)), F.when(address, "").otherwise(last(length))
+
+
 def _concentration(children: DataFrame, parents: DataFrame, key: str | None) -> float:
     """Prior weight, in pages, that a child gives its parent's share.
 
@@ -97,16 +114,16 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     ``outcomes`` has ``host`` and ``good`` (1, 0 or NULL where a page has no
     label).  Returns one row per host: ``host``, ``labelled``, ``reputation``
     (posterior mean) and ``reputation_high`` (mean plus ``z`` posterior
-    deviations; 1 where the suffix has no labels).  Hosts without labels inherit their domain's prior; with no
-    labels at all the share is one half.  NULL hosts count as the empty host.
+    deviations; 1 where the registered domain has no labels, so nobody answers
+    for what others did under the same suffix).  Hosts without labels inherit
+    their domain's prior; with no labels at all the share is one half.  NULL hosts count as the empty host.
     """
-    labels = F.split(F.regexp_replace("host", ":[0-9]*$", ""), r"\.")
+    domain, suffix = registered_domain(F.col("host"))
     hosts = (
         outcomes.select(F.coalesce("host", F.lit("")).alias("host"), F.col("good").cast("double").alias("good"))
         .groupBy("host")
         .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good"))
-        .withColumn("suffix", F.element_at(labels, -1))
-        .withColumn("domain", F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), "."))
+        .withColumns({"suffix": suffix, "domain": domain})
     )
     total = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     domains = hosts.groupBy("domain", "suffix").agg(*total)
@@ -130,13 +147,11 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
 
     share = posterior(F.lit(mean), weights[0])
     spread = variance(share, weights[0], F.lit(mean * (1 - mean) / (overall.n + 1 if overall.n else 1)))
-    suffixes = suffixes.select(
-        "suffix", share.alias("suffix_mean"), spread.alias("suffix_variance"), (F.col("n") > 0).alias("any_labels")
-    )
+    suffixes = suffixes.select("suffix", share.alias("suffix_mean"), spread.alias("suffix_variance"))
     share = posterior(F.col("suffix_mean"), weights[1])
     spread = variance(share, weights[1], F.col("suffix_variance"))
     domains = domains.join(suffixes, "suffix").select(
-        "domain", "any_labels", share.alias("domain_mean"), spread.alias("domain_variance")
+        "domain", (F.col("n") > 0).alias("any_labels"), share.alias("domain_mean"), spread.alias("domain_variance")
     )
     share = posterior(F.col("domain_mean"), weights[2])
     high = F.least(F.lit(1.0), share + z * F.sqrt(variance(share, weights[2], F.col("domain_variance"))))

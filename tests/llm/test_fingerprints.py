@@ -52,6 +52,9 @@ def test_odd_rows(spark):
     assert fp.compare_with_edited(df.limit(1)).count() == 1
     assert fp.compare_with_edited(df.limit(0)).count() == 0
     assert fp.compare_with_edited(spark.createDataFrame([(None, "a"), (None, None)], "doc_id long, text string")).count() == 2
+    mixed = spark.createDataFrame([(None, "a b"), (2, "c"), (None, "d"), (1, "e")], "doc_id long, text string")
+    got = sorted((r.doc_id or 9, r.n_chars) for r in fp.compare_with_edited(mixed).collect())
+    assert got == [(1, 1), (2, 1), (9, 1), (9, 3)]
 
 
 def test_merged_parts_equal_the_whole(spark):

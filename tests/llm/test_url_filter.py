@@ -77,3 +77,12 @@ def test_hosts_without_evidence_stay(spark):
     assert got["new.a.xyz"].reputation < 0.5 and got["new.a.xyz"].reputation_high == 1
     assert got["new.d0.org"].reputation < 0.5 < got["new.d0.org"].reputation_high
     assert got["h0.d0.net"].reputation_high < 0.5
+
+
+def test_domains_under_a_common_suffix_are_apart(spark):
+    # Made-up hosts.
+    rows = [(f"h{i % 3}.spam.co.uk", 0) for i in range(300)] + [("news.co.uk", None), ("www.other.co.uk", None)]
+    rows += [("10.0.0.1", 0)] * 90 + [("10.9.0.1:80", None), ("x.spam.co.uk", None)]
+    got = {r.host: r for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, good int")).collect()}
+    assert [got[h].reputation_high for h in ("news.co.uk", "www.other.co.uk", "10.9.0.1:80")] == [1, 1, 1]
+    assert got["h0.spam.co.uk"].reputation_high < 0.5 and got["x.spam.co.uk"].reputation_high < 0.5
