@@ -19,6 +19,9 @@ DataFrame functions.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,24 +30,42 @@ from jobsift.sources.tables import read_table
 
 # Given names by script and gender.
 GIVEN_NAMES = {
-    ("latin", "f"): "Maria Anna Laura Sophie Emma Julia Elena Claire Ingrid Carmen Alice Helen".split(),
-    ("latin", "m"): "Peter Thomas Martin Pablo Lucas Henri Stefan Carlos David Robert Oliver James".split(),
+    ("latin", "f"): (
+        "Maria Anna Laura Sophie Emma Julia Elena Claire Ingrid Carmen Alice Helen Mary Patricia Jennifer Linda Elizabeth "
+        "Barbara Susan Jessica Sarah Karen Nancy Lisa Margaret Sandra Ashley Emily Michelle Amanda Rachel Olivia Isabella "
+        "Charlotte Amelia Lucia Marta Camille Chloe Hannah Lena Petra Monika Katharina"
+    ).split(),
+    ("latin", "m"): (
+        "Peter Thomas Martin Pablo Lucas Henri Stefan Carlos David Robert Oliver James John Michael William Richard Joseph "
+        "Charles Daniel Matthew Anthony Mark Steven Paul Andrew Joshua Kevin Brian George Edward Jacob Ryan Eric Noah Liam "
+        "Benjamin Samuel Henry Jose Juan Luis Miguel Pierre Antoine Hans Klaus Wolfgang"
+    ).split(),
     ("cyrillic", "f"): "Мария Анна Елена Ольга Наталья Ирина Татьяна Светлана".split(),
     ("cyrillic", "m"): "Иван Пётр Сергей Алексей Дмитрий Андрей Михаил Николай".split(),
     ("greek", "f"): "Μαρία Ελένη Κατερίνα Σοφία Άννα Ιωάννα".split(),
     ("greek", "m"): "Γιώργος Νίκος Δημήτρης Κώστας Γιάννης Παύλος".split(),
 }
 _ANY_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+# Forms of address, which stay as they are.
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora"]
+_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
+_SURNAME = r"\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+# Draws that keep a value's format; once it is full, surrogates get longer.
+FORMAT_DRAWS = 8
 
 # Kinds of personal data in the order in which they are tried at each place.
 # Each starts where no longer word or number goes on, and is bounded in length.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "phone": (
+        r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+        r"|(?<![\w+])\+\d{8,15}(?!\d)"
+        r"|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]|\.\d)"
+    ),
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "card": r"(?<![\w.-])(?:\d{4}[ -]?){3}\d{4}(?![\w-]|\.\d)",
     "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-]|\.\d)",
-    "name": rf"(?<![\p{{L}}\d])(?:{_ANY_NAME}) \p{{Lu}}\p{{Ll}}{{1,30}}(?![\p{{L}}\d])",
+    "name": rf"(?<![\p{{L}}\d])(?:{_ANY_NAME}|{_TITLE}) {_SURNAME}(?![\p{{L}}\d])",
 }
 ENTITY = "|".join(PATTERNS.values())
 
@@ -101,13 +122,18 @@ def _draw(values: DataFrame, key: str) -> DataFrame:
         others = F.array_remove(F.array(*map(F.lit, names)), F.substring_index(value, " ", 1))
         at = F.pmod(F.xxhash64("seed", F.lit("given")), F.size(others)).cast("int")
         given = F.when(F.substring_index(value, " ", 1).isin(names), F.get(others, at)).otherwise(given)
-    name = F.concat_ws(" ", given, F.substring_index(drawn, " ", -1))
+    title = F.when(value.rlike(f"^{_TITLE} "), F.substring_index(value, " ", 1))
+    name = F.concat_ws(" ", F.coalesce(given, title), F.substring_index(drawn, " ", -1))
 
     kinds = {"email": email, "phone": phone, "ip": ip, "card": card, "name": name}
     surrogate = drawn
     for kind, column in kinds.items():
         surrogate = F.when(F.col("kind") == kind, column).otherwise(surrogate)
-    return values.withColumn("surrogate", surrogate).drop("seed", "drawn")
+    # Where so many draws have clashed, the format has no free values left.
+    extra = F.expr(f"left(seed, greatest(0, attempt - {FORMAT_DRAWS - 1}))")
+    letters, digits = F.translate(extra, "0123456789", "ghijklmnop"), F.translate(extra, "abcdef", "123456")
+    extra = F.when(F.col("kind") == "email", "").when(F.col("kind") == "name", letters).otherwise(digits)
+    return values.withColumn("surrogate", F.concat(surrogate, extra)).drop("seed", "drawn")
 
 
 def entity_kind(value: Column) -> Column:
@@ -123,6 +149,8 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 
     Surrogates are distinct and none is a value itself.  Values that clash are
     drawn again; of two with the same surrogate the smaller value keeps it.
+    After ``FORMAT_DRAWS`` draws surrogates get longer with each, so this ends
+    however few values a format has.
     """
     values = values.select("value").distinct().withColumn("kind", entity_kind(F.col("value")))
     done = materialize(_draw(values.withColumn("attempt", F.lit(0)), key), "surrogates")
@@ -142,8 +170,9 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and last ``n_replaced``.
 
-    Texts without personal data, NULL and empty ones included, stay as they
-    are.  Repeated rows are changed alike.  Only the texts with personal data
+    A surname that a text mentions again by itself is replaced by that of the
+    surrogate.  Texts without personal data, NULL and empty ones included, stay
+    as they are.  Repeated rows are changed alike.  Only the texts with personal data
     are stored and joined with the surrogates.
     """
     docs = docs.drop("n_replaced")
@@ -160,15 +189,28 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     pairs = mentions.join(assign_surrogates(mentions, key), "value")
     known = pairs.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("known"))
     # The gaps are one more than the values, so the last value is NULL.
-    parts = F.zip_with("gaps", "values", lambda gap, v: F.concat(gap, F.coalesce(F.col("known")[v], F.lit(""))))
+    surname = lambda name: F.substring_index(name, " ", -1)
+    names = F.filter(F.map_entries("known"), lambda e: e["key"].rlike(f"^(?:{PATTERNS['name']})$"))
+
+    def renamed(gap: Column, entry: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![\p{L}\d])"), surname(entry["key"]), F.lit(r"(?![\p{L}\d])"))
+        return F.regexp_replace(gap, alone, surname(entry["value"]))
+
+    gaps = F.transform("gaps", lambda gap: F.aggregate("names", gap, renamed))
+    parts = F.zip_with(gaps, "values", lambda gap, v: F.concat(gap, F.coalesce(F.col("known")[v], F.lit(""))))
     text = F.array_join(parts, "")
-    changed = marked.join(known, "row").select(
+    changed = marked.join(known.withColumn("names", names), "row").select(
         *[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
         F.size("values").alias("n_replaced"),
     )
     return clean.unionByName(changed)
 
 
-def run_surrogates(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
-    """Every document with surrogates for personal data."""
+def run_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates for personal data.
+
+    Without a ``key``, that of the environment variable ``SURROGATE_KEY`` is
+    taken, or a random one that nobody can use to link this run with others.
+    """
+    key = key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return replace_personal_data(read_table(spark, data_dir, "documents"), key)

@@ -76,3 +76,26 @@ def test_clashes_are_drawn_again(spark):
     got = surrogates.assign_surrogates(spark.createDataFrame([(v,) for v in values * 2], "value string"), "k").collect()
     assert {r.value for r in got} == set(values) and len(got) == len(values)
     assert len({r.surrogate for r in got} | set(values)) == 2 * len(values)
+
+
+def test_names_and_numbers_in_running_text(spark):
+    # Made-up people and numbers.
+    text = "John Smith called Maria Lopez. Lopez agreed, said Dr. Weber. Call (555) 555-0100 or 555-555-0100 or +15555550100. Weber will."
+    df = spark.createDataFrame([(1, text), (2, "The Old River ran past.")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(df, "key").collect()}
+    changed = rows[1].text
+    for old in ("John", "Smith", "Maria", "Lopez", "Weber", "555-0100", "5555550100"):
+        assert old not in changed, (old, changed)
+    found = re.fullmatch(
+        r"\w+ \w+ called \w+ (\w+)\. (\w+) agreed, said Dr\. (\w+)\. Call \(\d{3}\) \d{3}-\d{4} or \d{3}-\d{3}-\d{4} or \+\d{11}\. (\w+) will\.", changed
+    )
+    assert found and found[1] == found[2] and found[3] == found[4]
+    assert rows[2].text == "The Old River ran past."
+
+
+def test_full_formats_end(spark):
+    # Made-up people who share a surname that few letters can replace.
+    names = [f"{given} Łł" for given in surrogates.GIVEN_NAMES["latin", "f"]]
+    df = spark.createDataFrame([(n,) for n in names], "value string")
+    got = surrogates.assign_surrogates(df, "key").collect()
+    assert len({r.surrogate for r in got}) == len(names) and not {r.surrogate for r in got} & set(names)
