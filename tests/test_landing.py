@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import re
+import os
 import shutil
 
 import pandas as pd
@@ -226,6 +227,9 @@ def test_save_after_an_interrupted_one(spark, sf001, tmp_path):
     shutil.copytree(folder, kept)
     spark.sql("DROP TABLE test_interrupted.interrupted")
     shutil.copytree(kept, folder)  # files without a catalog entry
-    for n in (5, 4):
+    for n in (5, 4, 0, 2):
         save_table(spark.range(n), "interrupted", "test_interrupted")
         assert spark.table("test_interrupted.interrupted").count() == n
+    # One copy beside the files that were there before, however many saves.
+    copies = [f for f in os.listdir(os.path.dirname(folder)) if f.startswith("interrupted")]
+    assert len(copies) == 2
