@@ -2,8 +2,8 @@
 
 A full ranking sorts the whole table once, globally, on (group, order) with
 range partitioning, so a group holding a third of the rows is spread over many
-tasks; a row's position is its global row number minus its group's first
-number.  Top-k per group uses ``row_number`` with a ``<= k`` filter, which
+tasks; rows are counted within each partition, and a group that goes on in the
+next one takes its count along.  Top-k per group uses ``row_number`` with a ``<= k`` filter, which
 Spark plans as a partial WindowGroupLimit before the shuffle: each map task
 forwards at most k rows per group.
 """
@@ -15,21 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.operators.joins import join_on_keys
-from jobsift.operators.row_ids import with_row_id
+from jobsift.operators.row_ids import with_running_totals
 
 
 def position_within_groups(
     df: DataFrame, group: str, order: Sequence[Column], name: str = "position"
 ) -> DataFrame:
     """Number each group's rows 1..n in ``order`` (NULL group included)."""
-    numbered = with_row_id(df, [F.col(group).asc_nulls_first(), *order], "__gid")
-    starts = numbered.groupBy(group).agg(F.min("__gid").alias("__start"))
-    joined = join_on_keys(numbered, starts, [group])
-    return joined.select(
-        *df.columns,
-        (F.col("__gid") - F.col("__start") + 1).cast("bigint").alias(name),
-    )
+    keys = [F.col(group).asc_nulls_first(), *order]
+    return with_running_totals(df, keys, {name: F.lit(1).cast("bigint")}, group)
 
 
 def top_k_per_group(

@@ -8,7 +8,7 @@ is stored once as Parquet in the shared checkpoint folder (see
 ``jobsift.session.materialize``), which fixes every row's position and lets
 the counting pass read only the position column.  Per-partition row counts
 (one row per range partition, a proven size bound) become running offsets
-that are joined back.
+that are broadcast, so the rows aren't shuffled again.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.operators.joins import join_on_keys
 from jobsift.session import materialize
 
 # The position tag is monotonically_increasing_id(): partition index in the
@@ -54,7 +55,7 @@ def with_row_id(
         "__first",
         F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
     )
-    numbered = tagged.join(offsets, part == F.col("__part")).withColumn(
+    numbered = tagged.join(F.broadcast(offsets), part == F.col("__part")).withColumn(
         name, (F.col("__offset") + F.col(pos) - F.col("__first") + 1).cast("bigint")
     )
     rest = [c for c in df.columns if c != name]
@@ -66,10 +67,16 @@ def with_running_totals(
     df: DataFrame,
     order: Sequence[Column],
     weights: dict[str, Column | str],
+    group: str | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``weights``: the sum of that weight over all
     rows up to and including this one in the global ``order``.
 
+    With a ``group`` column, which ``order`` has to start with, the sums restart
+    with every group.  Only the group that a range partition begins with can have
+    earlier rows elsewhere, so at most one sum per partition is carried over, and a
+    group with most of the rows stays spread over its partitions.
+
     Same plan as :func:`with_row_id`: range partitions sorted on the order and
     stored once, running sums inside each partition (one range partition per
     task), and per-partition totals turned into offsets.  ``order``
@@ -91,17 +98,21 @@ def with_running_totals(
         .withColumn("__part", F.shiftright(F.col(pos), _ROW_BITS)),
         "running-totals",
     )
-    in_part = Window.partitionBy("__part").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    groups = [] if group is None else [group]
+    in_part = Window.partitionBy("__part", *groups).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumns({f"__local{c}": F.sum(c).over(in_part) for c in w_cols.values()})
-    totals = tagged.groupBy("__part").agg(*[F.sum(c).alias(f"__total{c}") for c in w_cols.values()])
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("__part", *groups).agg(*[F.sum(c).alias(f"__total{c}") for c in w_cols.values()])
+    before = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "__part",
-        *[F.coalesce(F.sum(f"__total{c}").over(before), F.lit(0)).alias(f"__offset{c}") for c in w_cols.values()],
-    )
-    out = local.join(offsets, "__part")
+        *groups,
+        F.row_number().over(before.rowsBetween(Window.unboundedPreceding, 0)).alias("__nth"),
+        *[F.sum(f"__total{c}").over(before).alias(f"__offset{c}") for c in w_cols.values()],
+    ).where("__nth > 1")
+    out = join_on_keys(local, F.broadcast(offsets), ["__part", *groups], "left")
     return out.select(
-        *df.columns, *[(F.col(f"__offset{c}") + F.col(f"__local{c}")).alias(n) for n, c in w_cols.items()]
+        *df.columns,
+        *[(F.coalesce(f"__offset{c}", F.lit(0)) + F.col(f"__local{c}")).alias(n) for n, c in w_cols.items()],
     )
 
 

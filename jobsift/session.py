@@ -89,10 +89,10 @@ class scratch_scope:
     def __exit__(self, *exc) -> None:
         _scopes().remove(self.paths)
         for path in self.paths:
-            _delete_folder(self.spark, path)
+            delete_folder(self.spark, path)
 
 
-def _delete_folder(spark: SparkSession, path: str) -> None:
+def delete_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder through the Hadoop file system of its URI (local, HDFS,
     object stores).  Without a local JVM (Spark Connect) the folder is left to
     the checkpoint folder's retention."""

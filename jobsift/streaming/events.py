@@ -10,8 +10,11 @@ read as they arrive.  Messages may be delivered twice and arrive late:
   promises that delivery order follows arrival_time, so no watermark may cut
   this state: it holds one key per distinct message (use the RocksDB state
   store for large topics);
-* counts over the current state are taken from a table of each posting's newest
-  values, so a changed or deleted posting stops counting under its old ones.
+* statistics over the current state are taken from a table of each posting's newest
+  values, so a changed or deleted posting stops counting under its old ones;
+* posting counts are stored, and every micro-batch adds its changes to them.
+
+``jobsift.streaming.compaction`` folds the stored batches of these tables together.
 """
 
 from __future__ import annotations
@@ -21,14 +24,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.operators.aggregates import group_count, salary_summary_columns
+from jobsift.operators.aggregates import salary_summary_columns
+from jobsift.operators.joins import join_on_keys
 from jobsift.plans.events import delay_seconds, utc_date
 from jobsift.schema import EVENT_SCHEMA, PAYLOAD_COLUMNS
 from jobsift.session import DEFAULT_DATABASE
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import table_path
 from jobsift.streaming.runner import job_paths, run_available, stream_table
-from jobsift.streaming.sinks import read_batches, read_latest, write_batch_partition
+from jobsift.streaming.sinks import folded_until, read_batch, read_batches, read_latest, write_batch_partition
 
 DEFAULT_CATEGORIES = ("web", "Java")
 
@@ -73,11 +77,13 @@ def _keep_latest(
     return target
 
 
-def _read_current(spark: SparkSession, target: str, values: Sequence[str]) -> DataFrame:
-    """Live postings of a table kept by :func:`_keep_latest`."""
+def _read_current(
+    spark: SparkSession, target: str, values: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """Live postings of a table of newest states, as of the batch before ``before``."""
     payload = ", ".join(f"{c} {EVENT_SCHEMA[c].dataType.simpleString()}" for c in values)
     schema = f"posting_id string, {payload}, last_event_time timestamp, live boolean"
-    return read_latest(spark, target, ["posting_id"], schema).select("posting_id", *values, "last_event_time")
+    return read_latest(spark, target, ["posting_id"], schema, before).select("posting_id", *values, "last_event_time")
 
 
 def stream_current_postings(
@@ -188,6 +194,10 @@ def stream_daily_job_counts(
         write_batch_partition(batch.withColumn("live", F.lit(True)), batch_id, target)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    return read_daily_job_counts(spark, target)
+
+
+def read_daily_job_counts(spark: SparkSession, target: str) -> DataFrame:
     schema = "window_start timestamp, window_end timestamp, job_name string, upserts bigint, live boolean"
     return read_latest(spark, target, ["window_start", "job_name"], schema)
 
@@ -211,6 +221,10 @@ def stream_windowed_counts_watermark(
 # --- counts over the current state ----------------------------------------------
 
 
+_PAIR = ["company_local", "job_name"]
+_COUNT_SCHEMA = "company_local string, job_name string, job_count bigint, live boolean"
+
+
 def stream_job_count(
     spark: SparkSession,
     topic: str,
@@ -218,17 +232,47 @@ def stream_job_count(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Current postings per (company_local, job_name).  Each micro-batch appends
-    the new pair of the postings it touched, which replaces their old one."""
-    target = _keep_latest(
-        spark, topic, ["company_local", "job_name"], "posting-pairs", target, checkpoint, max_files_per_trigger
-    )
+    """Current postings per (company_local, job_name).
+
+    ``target`` holds two tables: each posting's newest pair (``postings``) and the
+    counts (``counts``).  A micro-batch takes the postings it touched out of the
+    pair they were in and adds them to their new one, so reading doesn't count.
+    """
+    target, checkpoint = job_paths(spark, "job-count", target, checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.withColumn("live", F.col("op") == "upsert"), batch_id, f"{target}/postings")
+        _add_to_counts(spark, target, batch_id)
+
+    latest = latest_per_posting(event_stream(spark, topic, max_files_per_trigger), _PAIR)
+    run_available(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return read_job_count(spark, target)
 
 
+def _add_to_counts(spark: SparkSession, target: str, batch_id: int) -> None:
+    """Store the new counts of the pairs that batch ``batch_id`` of the postings
+    changed.  Only earlier batches are read besides it, so a repeat gives the same."""
+    postings, counts = f"{target}/postings", f"{target}/counts"
+    if batch_id <= folded_until(spark, counts):
+        return
+    touched = read_batch(spark, postings, batch_id)
+    if touched is None:
+        return
+    before = _read_current(spark, postings, _PAIR, batch_id)
+    left = join_on_keys(before, touched.select("posting_id"), ["posting_id"], "left_semi")
+    moves = touched.where("live").select(*_PAIR, F.lit(1).alias("change")).unionByName(
+        left.select(*_PAIR, F.lit(-1).alias("change"))
+    )
+    changes = moves.groupBy(*_PAIR).agg(F.sum("change").alias("change")).where("change <> 0")
+    old = read_latest(spark, counts, _PAIR, _COUNT_SCHEMA, batch_id)
+    new = join_on_keys(changes, old, _PAIR, "left").select(
+        *_PAIR, (F.coalesce("job_count", F.lit(0)) + F.col("change")).alias("job_count")
+    )
+    write_batch_partition(new.withColumn("live", F.col("job_count") > 0), batch_id, counts)
+
+
 def read_job_count(spark: SparkSession, target: str) -> DataFrame:
-    current = _read_current(spark, target, ["company_local", "job_name"])
-    return group_count(current, ["company_local", "job_name"])
+    return read_latest(spark, f"{target}/counts", _PAIR, _COUNT_SCHEMA)
 
 
 def stream_salary_stats(
