@@ -10,7 +10,7 @@ from jobsift.functions.columns import nfkc, strip_space, text_key
 from jobsift.operators.joins import join_on_keys
 from jobsift.plans.quality import dedup_postings
 from jobsift.schema import POSTING_COLUMNS
-from jobsift.session import DEFAULT_DATABASE
+from jobsift.session import DEFAULT_DATABASE, materialize, scratch_scope
 from jobsift.sources.catalog import load_table, save_table
 from jobsift.sources.tables import read_postings
 
@@ -36,15 +36,17 @@ def standardise_postings(postings: DataFrame) -> DataFrame:
     """Each distinct row of ``postings`` with comparable values beside its own:
     ``job_key``, ``city`` and ``district``, and the limits of company size and
     years of experience.  Texts of another form give NULL limits."""
-    distinct = dedup_postings(postings)
     texts = {"__place": "company_local", "__size": "guimo", "__years": "work_demand"}
-    clean = distinct.withColumns({"job_key": text_key("job_name")} | {k: nfkc(c) for k, c in texts.items()})
+    named = ["job_name", *texts.values()]
+    # Only distinct combinations of the four texts go through Python.
+    clean = postings.select(*named).distinct()
+    clean = clean.withColumns({"job_key": text_key("job_name")} | {k: nfkc(c) for k, c in texts.items()})
     clean = clean.withColumns({k: strip_space(F.col(k)) for k in texts})
     place, size, years = map(F.col, texts)
     city = F.regexp_replace(strip_space(F.substring_index(place, "·", 1)), "市$", "")
     district = F.when(F.contains(place, F.lit("·")), strip_space(F.regexp_replace(place, "(?s)^[^·]*·", "")))
-    return clean.select(
-        *POSTING_COLUMNS,
+    values = clean.select(
+        *named,
         "job_key",
         _or_null(city).alias("city"),
         _or_null(district).alias("district"),
@@ -53,6 +55,10 @@ def standardise_postings(postings: DataFrame) -> DataFrame:
         _limit(years, _LOWER, 2).alias("years_min"),
         _limit(years, _UPPER, 3).alias("years_max"),
     )
+    added = [c for c in values.columns if c not in named]
+    # Stored first: its size then tells Spark whether it can be broadcast.
+    joined = join_on_keys(dedup_postings(postings), materialize(values, "standard-values"), named)
+    return joined.select(*POSTING_COLUMNS, *added)
 
 
 def skill_demand_by_job(postings: DataFrame) -> DataFrame:
@@ -75,7 +81,8 @@ def run_standardised_postings(
 ) -> DataFrame:
     """Distinct postings of both inputs with comparable values, saved as a table."""
     both = read_postings(spark, data_dir, "all").unionByName(read_postings(spark, data_dir, "demo"))
-    save_table(standardise_postings(both), table, database)
+    with scratch_scope(spark):
+        save_table(standardise_postings(both), table, database)
     return load_table(spark, table, database)
 
 

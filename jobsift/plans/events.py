@@ -82,68 +82,50 @@ def merge_events(postings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _numbered_events(distinct: DataFrame) -> DataFrame:
-    """Distinct events' keys in global (posting_id, event_time, event_id) order
-    with ``__n`` (row number) and ``__ups`` (upserts so far, this row
-    included).  Only the narrow key columns are sorted and stored."""
+    """Distinct events' keys with ``__n``, their number within the posting by
+    (event_time, event_id), and ``version``, the posting's upserts so far.  Only
+    the narrow key columns are sorted and stored."""
     order = [F.col("posting_id").asc(), F.col("event_time").asc(), F.col("event_id").asc()]
     is_upsert = (F.col("op") == "upsert").cast("long")
     keys = distinct.select("event_id", "posting_id", "event_time", "op")
-    return with_running_totals(keys, order, {"__n": F.lit(1).cast("long"), "__ups": is_upsert})
+    return with_running_totals(keys, order, {"__n": F.lit(1).cast("long"), "version": is_upsert}, "posting_id")
 
 
-def _history(events: DataFrame) -> DataFrame:
-    """posting_history rows plus ``__ups``, the global upsert number: two
-    versions of one posting are consecutive exactly when their numbers are.
+def posting_history(events: DataFrame) -> DataFrame:
+    """One row per distinct upsert: version 1..k within its posting, the time
+    range it was valid (closed by the posting's next event of any kind) and
+    its payload.
 
-    The payload joins back on event_id at the end; the de-duplicated events
-    are already partitioned by event_id, so the wide columns move only once.
+    An event finds its next one by posting and number, a key of one row each, so a
+    long history is no hot key.  The payload joins back on event_id at the end;
+    the de-duplicated events are already partitioned by it, so the wide columns
+    move only once.
     """
     distinct = distinct_events(events)
     numbered = _numbered_events(distinct)
-    nxt = numbered.select(
-        (F.col("__n") - 1).alias("__n"),
-        F.col("posting_id").alias("__next_posting"),
-        F.col("event_time").alias("__next_time"),
-    )
-    starts = numbered.groupBy("posting_id").agg(
-        F.min(F.col("__ups") - (F.col("op") == "upsert").cast("long")).alias("__base")
-    )
+    following = numbered.select("posting_id", (F.col("__n") - 1).alias("__n"), F.col("event_time").alias("valid_to"))
     upserts = numbered.where(F.col("op") == "upsert")
-    with_next = upserts.join(nxt, "__n", "left")
-    valid_to = F.when(F.col("__next_posting") == F.col("posting_id"), F.col("__next_time"))
-    versions = with_next.join(starts, "posting_id").select(
+    versions = join_on_keys(upserts, following, ["posting_id", "__n"], "left").select(
         "event_id",
         "posting_id",
-        (F.col("__ups") - F.col("__base")).cast("bigint").alias("version"),
+        "version",
         F.col("event_time").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        "__ups",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
     payload = distinct.where(F.col("op") == "upsert").select("event_id", *PAYLOAD_COLUMNS)
     return versions.join(payload, "event_id").select(
-        "posting_id", "version", "valid_from", "valid_to", "is_current", *PAYLOAD_COLUMNS, "__ups"
+        "posting_id", "version", "valid_from", "valid_to", "is_current", *PAYLOAD_COLUMNS
     )
 
 
-def posting_history(events: DataFrame) -> DataFrame:
-    """One row per distinct upsert: version 1..k within its posting, the time
-    range it was valid (closed by the posting's next event of any kind) and
-    its payload."""
-    return _history(events).drop("__ups")
-
-
 def salary_change_log(events: DataFrame) -> DataFrame:
     """Consecutive upsert versions of a posting whose salary differs (NULL vs a
     value differs; NULL vs NULL and NaN vs NaN do not).  Pairs are joined on
-    the global upsert number, a unique key, so a long history is no hot key."""
-    history = _history(events)
-    prev = history.select(
-        (F.col("__ups") + 1).alias("__ups"),
-        F.col("posting_id").alias("__prev_posting"),
-        F.col("job_salary").alias("old_salary"),
-    )
-    pairs = history.join(prev, "__ups").where(F.col("__prev_posting") == F.col("posting_id"))
+    posting and version, a unique key, so a long history is no hot key."""
+    history = posting_history(events)
+    previous = history.select("posting_id", (F.col("version") + 1).alias("version"), F.col("job_salary").alias("old_salary"))
+    pairs = join_on_keys(history, previous, ["posting_id", "version"])
     return pairs.where(~F.col("old_salary").eqNullSafe(F.col("job_salary"))).select(
         "posting_id",
         "version",

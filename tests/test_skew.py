@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from jobsift.operators.ranking import position_within_groups
-from jobsift.operators.row_ids import with_row_id
+from jobsift.operators.row_ids import with_row_id, with_running_totals
 
 ROWS = 30_000
 
@@ -42,3 +42,19 @@ def test_positions_within_a_hot_group(spark):
     for r in per_group.collect():
         assert (r.lo, r.hi, r.distinct) == (1, r.n, r.n)
     assert per_group.where(F.col("grp") == "hot").first().n == ROWS // 3
+
+
+def test_numbering_joins_no_rows_on_the_group(spark, capsys):
+    position_within_groups(_skewed(spark), "grp", [F.col("value").desc()]).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_sums_within_groups_over_many_partitions(spark):
+    rows = [(None, i, 1) for i in range(50)] + [("a", i, 2) for i in range(400)] + [("b", 1, None), ("b", 2, 3)]
+    df = spark.createDataFrame(rows, "g string, i int, w long")
+    got = with_running_totals(df, [F.col("g").asc(), F.col("i").asc()], {"sum": "w"}, "g").collect()
+    assert {(r.g, r.i): r["sum"] for r in got if r.g != "b"} == (
+        {(None, i): i + 1 for i in range(50)} | {("a", i): 2 * i + 2 for i in range(400)}
+    )
+    assert {r["sum"] for r in got if r.g == "b" and r.i == 2} == {3}
