@@ -32,6 +32,25 @@ def _or_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def _city(place: Column) -> Column:
+    """The city of a place in NFKC form, such as '北京' of '北京市·海淀区'."""
+    return _or_null(F.regexp_replace(strip_space(F.substring_index(place, "·", 1)), "市$", ""))
+
+
+def with_job_and_city(postings: DataFrame) -> DataFrame:
+    """Every row of ``postings`` with its comparable ``job_key`` and ``city``."""
+    named = ["job_name", "company_local"]
+    values = postings.select(*named).distinct()
+    values = values.select(*named, text_key("job_name").alias("job_key"), _city(strip_space(nfkc("company_local"))).alias("city"))
+    return join_on_keys(postings, materialize(values, "jobs-and-cities"), named)
+
+
+def requirement_terms(demand: str = "demand") -> Column:
+    """The different skills and requirements that a posting's text lists."""
+    pieces = F.transform(F.split(F.lower(nfkc(demand)), _SEPARATOR), strip_space)
+    return F.array_distinct(F.filter(pieces, lambda t: ~t.rlike(r"(?U)^\d*$")))
+
+
 def standardise_postings(postings: DataFrame) -> DataFrame:
     """Each distinct row of ``postings`` with comparable values beside its own:
     ``job_key``, ``city`` and ``district``, and the limits of company size and
@@ -43,12 +62,11 @@ def standardise_postings(postings: DataFrame) -> DataFrame:
     clean = clean.withColumns({"job_key": text_key("job_name")} | {k: nfkc(c) for k, c in texts.items()})
     clean = clean.withColumns({k: strip_space(F.col(k)) for k in texts})
     place, size, years = map(F.col, texts)
-    city = F.regexp_replace(strip_space(F.substring_index(place, "·", 1)), "市$", "")
     district = F.when(F.contains(place, F.lit("·")), strip_space(F.regexp_replace(place, "(?s)^[^·]*·", "")))
     values = clean.select(
         *named,
         "job_key",
-        _or_null(city).alias("city"),
+        _city(place).alias("city"),
         _or_null(district).alias("district"),
         _limit(size, _LOWER, 2).alias("size_min"),
         _limit(size, _UPPER, 3).alias("size_max"),
@@ -64,10 +82,8 @@ def standardise_postings(postings: DataFrame) -> DataFrame:
 def skill_demand_by_job(postings: DataFrame) -> DataFrame:
     """Per job_name and term of its postings' requirements: the postings that hold
     the term, their share of the job's postings, and their mean salary."""
-    pieces = F.transform(F.split(F.lower(nfkc("demand")), _SEPARATOR), strip_space)
-    terms = F.array_distinct(F.filter(pieces, lambda t: ~t.rlike(r"(?U)^\d*$")))
     counts = (
-        postings.select("job_name", "job_salary", F.explode(terms).alias("term"))
+        postings.select("job_name", "job_salary", F.explode(requirement_terms()).alias("term"))
         .groupBy("job_name", "term")
         .agg(F.count(F.lit(1)).alias("postings"), F.avg(F.col("job_salary").cast("double")).alias("avg_salary"))
     )

@@ -56,8 +56,9 @@ def is_valid_flag(text: Column) -> Column:
 def parse_posting_lines(lines: DataFrame) -> DataFrame:
     """Every landed line with its parse: file_path, line_no, line, ``kind``
     ('header', 'blank' or 'data'), ``input`` ('demo' for files named demo.csv,
-    else 'all'), the nine typed posting columns and ``reason``, the first check
-    a data line fails ('cell_count', 'salary', 'flag') or NULL.
+    else 'all'), the nine typed posting columns, ``salary_text``, a salary cell that
+    gives no number, and ``reason``, the first check a data line fails
+    ('cell_count', 'salary', 'flag') or NULL.
 
     Lines are independent, so this is a narrow, per-partition plan: no shuffle.
     """
@@ -89,6 +90,7 @@ def parse_posting_lines(lines: DataFrame) -> DataFrame:
     return staged.select(
         "file_path", "line_no", "line", "kind", "input",
         *[typed[c].cast(POSTING_SCHEMA[c].dataType).alias(c) for c in POSTING_COLUMNS],
+        F.when(typed["job_salary"].isNull(), salary_text).alias("salary_text"),
         reason.alias("reason"),
     )
 
