@@ -10,6 +10,9 @@ Rows are told apart by their id and text, so repeated and missing ids are fine.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,3 +125,36 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
     return docs
+
+
+def count_dropped(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per source and language: documents and characters, and how many of them are
+    missing in ``after``.  Texts that a stage shortened count by what they lost."""
+    def sizes(docs: DataFrame, sign: int) -> DataFrame:
+        chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
+        counts = docs.groupBy("source", "lang").agg(F.count(F.lit(1)).alias("n"), F.sum(chars).alias("chars"))
+        return counts.withColumn("sign", F.lit(sign))
+
+    had = F.col("sign") == 1
+    return sizes(before, 1).unionByName(sizes(after, -1)).groupBy("source", "lang").agg(
+        F.sum(F.when(had, F.col("n"))).alias("documents"),
+        F.sum(F.col("n") * F.col("sign")).alias("documents_dropped"),
+        F.sum(F.when(had, F.col("chars"))).alias("characters"),
+        F.sum(F.col("chars") * F.col("sign")).alias("characters_dropped"),
+    )
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaning stage drops per source and language, to review a run.
+
+    ``documents`` and ``characters`` are those that the stage got; ``position`` is
+    its place in the pipeline.  Tokenization drops nothing and isn't listed.
+    """
+    steps = [("documents", read_table(spark, data_dir, "documents"))]
+    for name, stage in STAGES[:-1]:
+        steps.append((name, materialize(stage(spark, steps[-1][1], data_dir), f"corpus-{name.replace(' ', '-')}")))
+    parts = [
+        count_dropped(before, after).select(F.lit(i).alias("position"), F.lit(name).alias("stage"), "*")
+        for i, ((_, before), (name, after)) in enumerate(pairwise(steps), 1)
+    ]
+    return reduce(DataFrame.unionByName, parts)

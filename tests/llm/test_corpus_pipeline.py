@@ -17,6 +17,17 @@ def test_all_stages(spark, sf001):
     assert 0.4 * left < tokens.count() < left
 
 
+def test_report_adds_up(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    report = corpus_pipeline.run_report(spark, sf001).toPandas()
+    totals = report.groupby("position")[["documents", "documents_dropped", "characters", "characters_dropped"]].sum()
+    assert totals.documents[1] == docs.count() and totals.characters[1] == docs.selectExpr("sum(length(text))").first()[0]
+    for unit in ("documents", "characters"):  # each stage gets what the one before it left
+        left = totals[unit] - totals[f"{unit}_dropped"]
+        assert list(left[:-1]) == list(totals[unit][1:])
+    assert (report.documents_dropped >= 0).all() and totals.documents_dropped.sum() > 0
+
+
 def test_no_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(0)
     for name, stage in corpus_pipeline.STAGES:
