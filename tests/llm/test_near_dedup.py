@@ -5,7 +5,9 @@ import os
 import random
 import re
 
+import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from jobsift.llm import near_dedup, shingle_sets, similarity_join
 
@@ -82,6 +84,42 @@ def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
     assert left > 300 and dealt < 10
 
 
+def test_common_passage_does_not_make_one_family(spark, monkeypatch):
+    """Groups of near copies that only share a passage are compared apart, and a
+    large group is spread over tasks."""
+    monkeypatch.setattr(shingle_sets, "BLOCK_SHINGLES", 3000)
+    rng = random.Random(5)
+    passage = [f"t{i}" for i in range(12)]
+    texts = []
+    for group in range(120):
+        base = [f"g{group}w{i}" for i in range(150)]
+        texts += [" ".join(edited(rng, base, 0.05).split() + passage) for _ in range(4)]
+    base = [f"v{i}" for i in range(150)]
+    texts += [edited(rng, base, 0.05) for _ in range(150)]
+    docs, families, tasks = pd.DataFrame({"doc_id": range(len(texts)), "text": texts}), [], []
+    deal = shingle_sets.deal_open
+
+    def counted(sets, percent):
+        dealt = deal(sets, percent)
+        families.append(dealt.toPandas().groupby("family").node.nunique())
+        key = ["family", "one", "two"]
+        grouped = dealt.groupBy(*key).applyInPandas(lambda rows: rows[key][:1], "family bigint, one int, two int")
+        tasks.append(grouped.withColumn("task", F.spark_partition_id()).toPandas().groupby("family").task.nunique())
+        return dealt
+
+    monkeypatch.setattr(shingle_sets, "deal_open", counted)
+    # Frequencies tell as little as those of very many texts.
+    monkeypatch.setattr(shingle_sets, "collect_cells", lambda _: np.zeros(shingle_sets.CELLS, np.int64))
+    with_all_tasks = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(with_all_tasks, "false")
+    try:
+        got = near_dedup.group_near_duplicates(spark.createDataFrame(docs))
+        assert sorted(map(tuple, got.collect())) == expected(docs, 5)
+    finally:
+        spark.conf.unset(with_all_tasks)
+    assert sorted(families[0])[-2] <= 4 < families[0].max() <= 150
+
+
 def test_odd_rows(spark):
     texts = [None, "", " \n", "a", "A", "a b", "a b c d e", "a  b\nc d E", "x" * 200_000, "é b c", "a b c d e f"]
     texts += ["word " * 30_000, "word word word word word"]
