@@ -118,6 +118,7 @@ def test_common_passage_does_not_make_one_family(spark, monkeypatch):
     finally:
         spark.conf.unset(with_all_tasks)
     assert sorted(families[0])[-2] <= 4 < families[0].max() <= 150
+    assert tasks[0].max() > 1
 
 
 def test_odd_rows(spark):
