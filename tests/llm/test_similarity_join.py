@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from jobsift.llm import similarity_join
+from jobsift.llm import shingle_sets, similarity_join
 from tests.llm.test_near_dedup import expected
 
 
@@ -43,6 +43,14 @@ def test_boundary_weighs_pairs_against_lists():
     assert 0 <= short < 20 < long
 
 
+def test_filter_grows_with_its_values(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "FILTER_BITS", 1 << 10)
+    values = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 40_000)
+    held = shingle_sets.BitFilter(spark.createDataFrame(pd.DataFrame({"v": values[:20_000]})))
+    assert held.may_hold(values[:20_000]).all()
+    assert held.may_hold(values[20_000:]).mean() < 0.15
+
+
 def test_odd_rows(spark):
     texts = [None, "", " \n", "a", "A", "a b c d e", "a  b\nc d E", "word " * 30_000, "word word word word word"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 node", "2 rarest")
