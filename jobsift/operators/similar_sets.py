@@ -15,7 +15,7 @@ All links that could join two groups are checked on the full sets, so the result
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.operators.components import connected_components
@@ -53,7 +53,7 @@ def _lists(sets: DataFrame) -> DataFrame:
     both = first.where("i <= k").select("*", F.posexplode(F.slice("parts", F.col("i") + 2, F.col("k") + 2)).alias("j", "other"))
     single = parts.where(F.col("k") > MOST_PAIRED).select("node", "key", "k", F.posexplode("parts").alias("i", "one"))
     lists = both.select(F.xxhash64("key", "k", "i", "j", "one", "other").alias("bucket"), "node")
-    return lists.union(single.select(F.xxhash64("key", "k", "i", "one"), "node")).distinct()
+    return lists.union(single.select(F.xxhash64("key", "k", "i", "one"), "node"))
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -65,17 +65,32 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return found.where((F.col("key_a") == F.col("key_b")) & (common * 100 >= either * MIN_PERCENT)).select("a", "b")
 
 
+def _shared_lists(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``bucket, node, first`` of the lists with several nodes, and the sets on them.
+
+    Most sets are alone on their lists, so lists name them by a short hash, and are
+    moved once; only what is left is looked up.
+    """
+    named = F.xxhash64("node").alias("name")
+    every, on_list = _lists(sets).select("bucket", named), Window.partitionBy("bucket")
+    every = every.withColumns({"low": F.min("name").over(on_list), "high": F.max("name").over(on_list)})
+    shared = materialize(every.where("low <> high").select("bucket", "name").distinct(), "similar-set-lists")
+    listed = sets.withColumn("name", named).join(shared.select("name").distinct(), "name", "left_semi")
+    listed = materialize(listed.dropDuplicates(["node"]), "similar-set-members")
+    nodes = shared.join(listed.select("name", "node"), "name").drop("name")
+    firsts = nodes.groupBy("bucket").agg(F.min("node").alias("first"))
+    return materialize(nodes.join(firsts, "bucket"), "similar-set-lists"), listed.drop("name")
+
+
 def group_similar_sets(sets: DataFrame) -> DataFrame:
     """``node, component`` of the sets that links lead from to a lesser node.
 
-    ``sets`` has one row per different ``node``: its ``key``, which alike sets share,
-    and its ``members``, different values without NULL.  Equal sets under one key are
-    expected to be one node.  Nodes without links, and the least one of each group,
-    aren't listed.
+    ``sets`` has for each ``node`` its ``key``, which alike sets share, and its
+    ``members``, different values without NULL; rows may be repeated.  Equal sets under
+    one key are expected to be one node.  Nodes without links, and the least one of each
+    group, aren't listed.
     """
-    lists = _lists(sets)
-    ends = lists.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    shared = materialize(lists.join(ends.drop("last"), "bucket"), "similar-set-lists")
+    shared, sets = _shared_lists(sets)
 
     to_first = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
     links = materialize(_alike(to_first, sets), "similar-set-links")

@@ -10,6 +10,7 @@ from statistics import fmean, median
 
 import pytest
 
+from jobsift.operators import similar_sets
 from jobsift.operators.similar_sets import group_similar_sets
 from jobsift.plans import vacancies
 from jobsift.plans.demand import with_job_and_city
@@ -70,6 +71,15 @@ def test_similar_sets_equal_all_pairs(spark, vocabulary):
     assert links and [int(got.get(f"{i:04}", i)) for i in range(len(sets))] == want
 
 
+def test_only_sets_on_shared_lists_are_moved(spark):
+    rows = [(f"{i:04}", "key", [f"{i}-{v}" for v in range(8)]) for i in range(200)]
+    rows += [("a", "key", list("pqrstuvw")), ("b", "key", list("pqrstuvx")), ("b", "key", list("pqrstuvx"))]
+    sets = spark.createDataFrame(rows, "node string, key string, members array<string>")
+    lists, listed = similar_sets._shared_lists(sets)
+    assert {r.node for r in lists.collect()} == {"a", "b"} and sorted(r.node for r in listed.collect()) == ["a", "b"]
+    assert [tuple(r) for r in group_similar_sets(sets).collect()] == [("b", "a")]
+
+
 def test_same_vacancy_postings(spark, data_root):
     folder = f"{data_root}/odd"
     both = read_postings(spark, folder, "all").unionByName(read_postings(spark, folder, "demo"))
