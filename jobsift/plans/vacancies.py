@@ -37,18 +37,28 @@ def with_vacancies(postings: DataFrame) -> DataFrame:
     known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in place]) & (F.size("terms") > 0)
     offer = F.sha2(F.to_json(F.struct(*place, "terms")), 256)
     rows = with_job_and_city(postings).withColumn("terms", terms)
-    rows = rows.withColumn("node", F.when(known, offer).otherwise(row_digest(POSTING_COLUMNS, POSTING_SCHEMA)))
-    rows = rows.withColumn("key", F.when(known, F.sha2(F.to_json(F.struct(*place)), 256)))
+    # Bytes take half the room of the digest's text.
+    rows = rows.withColumn("node", F.unhex(F.when(known, offer).otherwise(row_digest(POSTING_COLUMNS, POSTING_SCHEMA))))
+    rows = rows.withColumn("key", F.when(known, F.xxhash64(*place))).withColumn("terms", F.when(known, F.col("terms")))
     rows = materialize(rows.drop(*set(POSTING_COLUMNS) - {"id", "job_name", "company_name", "company_local", "job_salary"}), "offers")
 
-    sets = rows.where(F.col("key").isNotNull()).select("node", "key", F.col("terms").alias("members")).dropDuplicates(["node"])
-    groups = group_similar_sets(materialize(sets, "offer-terms"))
+    groups = group_similar_sets(rows.where("key IS NOT NULL").select("node", "key", F.col("terms").alias("members")))
+    least = groups.select(F.col("component").alias("node"), "component").distinct()
     nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
-    nodes = nodes.join(groups, "node", "left").withColumn("vacancy_id", F.coalesce("component", "node"))
-    nodes = materialize(nodes.drop("component"), "offers-of-vacancies")
-    totals = nodes.groupBy("vacancy_id").agg(F.min("least").alias("first_id"), F.sum("n").alias("vacancy_postings"))
-    found = materialize(nodes.select("node", "vacancy_id").join(totals, "vacancy_id"), "vacancies")
-    return rows.drop("terms", "key").join(found, "node").drop("node")
+    nodes = nodes.join(groups.unionByName(least), "node", "left")
+    # Most postings are vacancies of their own and need no looking up.
+    nodes = materialize(nodes.where("n > 1 OR component IS NOT NULL"), "offers-of-vacancies")
+    nodes = nodes.withColumn("vacancy", F.coalesce("component", "node")).drop("component")
+    totals = nodes.groupBy("vacancy").agg(F.min("least").alias("first_id"), F.sum("n").alias("vacancy_postings"))
+    found = materialize(nodes.select("node", "vacancy").join(totals, "vacancy"), "vacancies")
+    placed = rows.drop("terms", "key").join(found, "node", "left")
+    return placed.withColumns(
+        {
+            "vacancy_id": F.lower(F.hex(F.coalesce("vacancy", "node"))),
+            "first_id": F.when(F.col("vacancy").isNull(), F.col("id")).otherwise(F.col("first_id")),
+            "vacancy_postings": F.coalesce("vacancy_postings", F.lit(1).cast("bigint")),
+        }
+    ).drop("node", "vacancy")
 
 
 def same_vacancy_postings(inputs: dict[str, DataFrame]) -> DataFrame:
