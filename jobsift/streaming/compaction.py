@@ -4,6 +4,7 @@ doesn't get slower with every micro-batch."""
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,15 +35,20 @@ def compact_stream_tables(spark: SparkSession, targets: Mapping[str, str]) -> Da
     their checkpoints.  Folders of this process that are no longer needed are
     removed; ``sinks.superseded_folders`` lists what earlier ones left.
     """
-    report = []
-    for name, target in targets.items():
+
+    def compact(name: str) -> tuple[str, int, int, int]:
+        target = targets[name]
         path = f"{target}/counts" if name == "stream_job_count" else target
         before = count_stored(spark, path)
         fold_batches(spark, path, KEYS[name])
         if name == "stream_job_count":
             # A repeated batch needs the postings before it until its counts are folded.
             fold_batches(spark, f"{target}/postings", ["posting_id"], folded_until(spark, path))
-        report.append((name, READERS[name](spark, target).count(), before, count_stored(spark, path)))
+        return name, READERS[name](spark, target).count(), before, count_stored(spark, path)
+
+    # The tables are independent; together they keep the cluster busy.
+    with ThreadPoolExecutor(max(1, len(targets))) as pool:
+        report = list(pool.map(compact, targets))
     return spark.createDataFrame(
         report, "table_name string, row_count bigint, batches_before bigint, batches_after bigint"
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pyarrow.parquet as pq
 import pytest
 
 from jobsift.streaming import events as streams
-from jobsift.streaming import sinks
+from jobsift.streaming import compaction, sinks
 from jobsift.streaming.compaction import READERS, compact_stream_tables
 from tests.conftest import normalise
 
@@ -88,3 +89,16 @@ def test_folders_of_other_processes_stay(spark, tmp_path, monkeypatch):
     assert sinks.superseded_folders(spark, path) == [f"{path}/batch_id=0", f"{path}/batch_id=1"]
     assert all(os.path.isdir(p) for p in sinks.superseded_folders(spark, path))
     assert _rows(sinks.read_latest(spark, path, ["k"], schema)) == [("a", 1.0)]
+
+
+def test_tables_are_folded_together(spark, tmp_path, monkeypatch):
+    # Each table waits for all others before it is folded and after.
+    meeting = threading.Barrier(len(READERS), timeout=60)
+
+    def met(*args, real=compaction.count_stored):
+        meeting.wait()
+        return real(*args)
+
+    monkeypatch.setattr(compaction, "count_stored", met)
+    report = compact_stream_tables(spark, {name: str(tmp_path / name) for name in READERS}).collect()
+    assert [tuple(r) for r in report] == [(name, 0, 0, 0) for name in READERS]
